@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from roadledger.functions import lenient_int, person_key
@@ -95,7 +96,7 @@ def person_key_map(raw: DataFrame) -> DataFrame:
     return per_person.select("person_id", person_key(F.col("person_id")).alias("dead_id"), "raw_spellings")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkc_trimmed(values: pd.Series) -> pd.Series:
     """White space stripped, then Unicode NFKC (so U+0E4D U+0E32 equals U+0E33)."""
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v.strip()))
