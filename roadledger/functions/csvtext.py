@@ -18,8 +18,10 @@ _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 # One record (group 1) and its line terminator.
 RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|$)"
 
-# One field (group 1) with the comma before it.
-FIELD_PATTERN = rf'(?:^|,)({_QUOTED}|[^,]*+)'
+# One field (group 1), starting at the start of the record or right after a
+# comma.  The comma is looked behind, not consumed, so an empty field (a
+# zero-length match) never swallows the delimiter of the next one.
+FIELD_PATTERN = rf"(?:^|(?<=,))({_QUOTED}|[^,]*+)"
 
 
 def split_records(text: Column) -> Column:

@@ -97,13 +97,17 @@ def records(parsed: DataFrame) -> DataFrame:
     field is NULL.
     """
     accepted = parsed.where(F.forall("positions", lambda p: p > 0))
-    lines = accepted.select("file_id", "year_be", "positions", F.explode("lines").alias("line"))
+    # Positions travel as scalar columns: an array computed per delivery and
+    # carried through the explode could be overwritten by the next delivery's.
+    pos = [F.col("positions")[i].alias(f"_p{i}") for i in range(len(RAW_COLUMNS))]
+    lines = accepted.select("file_id", "year_be", *pos, F.explode("lines").alias("line"))
     fields = lines.select(
-        "file_id", "year_be", "positions", F.transform(split_fields(F.col("line")), unquote).alias("f")
+        "file_id", "year_be", *[f"_p{i}" for i in range(len(RAW_COLUMNS))],
+        F.transform(split_fields(F.col("line")), unquote).alias("f"),
     )
 
     def value(i: int) -> Column:
-        v = F.try_element_at(F.col("f"), F.col("positions")[i])
+        v = F.try_element_at(F.col("f"), F.col(f"_p{i}"))
         return F.when(v != "", v)
 
     return fields.select(

@@ -63,8 +63,9 @@ def write_curated(batch: DataFrame, path: str) -> None:
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+    """Read curated batches with the declared schema (``dead_year`` comes from the folder names)."""
+    df = spark.read.schema(FACT_SCHEMA).parquet(path)
+    return df.select(*FACT_COLUMNS)
 
 
 def conform_to_fact_schema(df: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def write_staging(batch: DataFrame, path: str) -> None:
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return conform_to_fact_schema(spark.read.parquet(path))
+    return conform_to_fact_schema(spark.read.schema(FACT_SCHEMA).parquet(path))
 
 
 def write_small(df: DataFrame, path: str, mode: str = "overwrite") -> None:
