@@ -15,7 +15,7 @@ from roadledger.operators.cleaning import clean_records
 from roadledger.plans import loads
 from roadledger.plans.loads import Workspace
 from roadledger.sources import deliveries
-from roadledger.sources.tables import read_table
+from roadledger.sources.tables import read_records, read_table
 from roadledger.sources.workspace import new_run_dir, new_run_id
 
 
@@ -24,7 +24,7 @@ def _ws(spark: SparkSession, job: str) -> Workspace:
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_records(read_table(spark, data_dir, "death_records"))
+    return clean_records(read_records(spark, data_dir, "death_records"))
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode new deliveries and land accepted ones in the raw zone."""
     ws = _ws(spark, "extract_deliveries")
-    return loads.extract_deliveries(spark, read_table(spark, data_dir, "source_files"), ws, new_run_id())
+    return loads.extract_deliveries(spark, read_records(spark, data_dir, "source_files"), ws, new_run_id())
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charset, header variant, missing and extra columns, rows and acceptance per delivery."""
-    return deliveries.audit(deliveries.parse_bodies(read_table(spark, data_dir, "source_files")))
+    return deliveries.audit(deliveries.parse_bodies(read_records(spark, data_dir, "source_files")))
 
 
 def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:

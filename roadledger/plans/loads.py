@@ -31,7 +31,7 @@ from roadledger.schema import BE_OFFSET
 from roadledger.sources import deliveries, zones
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
-from roadledger.sources.tables import read_table, table_path
+from roadledger.sources.tables import read_records, read_table, table_path
 from roadledger.sources.workspace import new_run_id, remove_own_path
 
 
@@ -170,7 +170,7 @@ def yearly_load(spark: SparkSession, data_dir: str, ws: Workspace, year_be: int
     started = _dt.datetime.now(_dt.timezone.utc)
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
-    raw = read_table(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
+    raw = read_records(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
     files = _years_of(raw, "file_id")
     outcome = load_raw_years(spark, raw, store, ws, run_id)
     status = FAILED if outcome.failed_years else SUCCESS
@@ -187,7 +187,7 @@ def reload_republished_years(spark: SparkSession, data_dir: str, ws: Workspace)
     republished = manifest.where(F.col("version") >= 2).select("file_id", "year_be").distinct().collect()
     years = sorted({int(r["year_be"]) for r in republished})
     if years:
-        raw = read_table(spark, data_dir, "death_records").where(F.col("year_be").isin(years))
+        raw = read_records(spark, data_dir, "death_records").where(F.col("year_be").isin(years))
         outcome = load_raw_years(spark, raw, store, ws, run_id)
         failed_be = {y + BE_OFFSET for y in outcome.failed_years}
         rows = [
@@ -202,7 +202,7 @@ def merge_all(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Merge the cleaned batches of the whole raw zone into the fact store, year by year."""
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
-    raw = read_table(spark, data_dir, "death_records")
+    raw = read_records(spark, data_dir, "death_records")
     load_raw_years(spark, raw, store, ws, run_id)
     return store.read()
 
@@ -211,7 +211,7 @@ def rebuild_fact(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     """Rebuild the fact store from the whole raw zone, replacing every year at once."""
     run_id = new_run_id()
     store = FactStore(spark, ws.store)
-    raw = read_table(spark, data_dir, "death_records")
+    raw = read_records(spark, data_dir, "death_records")
     curated = transform_to_curated(spark, raw, ws, run_id)
     new_years = _years_of(curated)
     old_years = store.years()
@@ -261,7 +261,7 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     recover_applied(spark, store, ws, read_logs(spark, given_log, ws.load_log))
     log = read_logs(spark, given_log, ws.load_log)
     manifest = read_table(spark, data_dir, "file_manifest")
-    bodies = read_table(spark, data_dir, "source_files")
+    bodies = read_records(spark, data_dir, "source_files")
     pending = pending_periods(manifest, log).join(bodies.select("file_id"), "file_id", "left_semi")
     pending_rows = pending.select("file_id", "year_be").collect()
     if not pending_rows:

@@ -12,3 +12,22 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table held in a few large row groups (or a few large delivery bodies)
+    would otherwise run its per-row parsing in a handful of tasks.  Large
+    tables already scan in many splits and pass through untouched, so this
+    never adds a shuffle where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows need heavy per-row parsing, spread across the cluster's cores."""
+    return spread(read_table(spark, data_dir, name))

@@ -29,6 +29,7 @@ from roadledger.plans.loads import Workspace, merge_staged
 from roadledger.schema import BE_OFFSET, FACT_COLUMNS
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
+from roadledger.sources.tables import spread
 
 
 def delivery_batches(raw: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def rounds(order: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame, batch_id: int, tag: str) -> None:
     started = _dt.datetime.now(_dt.timezone.utc)
-    raw = raw.persist()
+    raw = spread(raw).persist()
+    cleaned = delivery_batches(raw).persist()
     try:
         done = {int(r["file_id"]) for r in store.applied_files().collect()}
         failed_before = {
@@ -66,7 +68,6 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
             for r in read_logs(spark, ws.load_log).where(F.col("status") == FAILED).select("file_id").collect()
         }
         order = [d for d in delivery_order(raw) if d[0] not in done and d[0] not in failed_before]
-        cleaned = delivery_batches(raw)
         for k, round_ in enumerate(rounds(order)):
             ids = [fid for fid, _ in round_]
             part = cleaned.where(F.col("file_id").isin(ids)).drop("file_id")
@@ -79,6 +80,7 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
             outcomes = spark.createDataFrame(rows, "file_id long, year_be int, status string")
             append_log(spark, ws.load_log, batch_id, outcomes, started)
     finally:
+        cleaned.unpersist()
         raw.unpersist()
 
 
