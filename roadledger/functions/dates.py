@@ -21,12 +21,13 @@ def be_month_first_date(c: Column, offset: int = BE_OFFSET) -> Column:
 
     The offset is subtracted from the year *before* the date is validated,
     so 29 February of a Buddhist-Era leap year maps to the real leap day.
+    The parts are split once and assembled with ``try_make_timestamp_ntz``,
+    which yields NULL for impossible dates.
     """
-    month = F.regexp_extract(c, SLASH_DATE_PATTERN, 1)
-    day = F.regexp_extract(c, SLASH_DATE_PATTERN, 2)
-    year = F.regexp_extract(c, SLASH_DATE_PATTERN, 3).cast("int") - offset
-    iso = F.format_string("%04d-%s-%s", year, month, day)
-    return F.when(c.rlike(SLASH_DATE_PATTERN) & (year > 0), F.try_to_date(iso, "yyyy-M-d"))
+    parts = F.split(c, "/")
+    year = parts[2].cast("int") - offset
+    midnight = F.try_make_timestamp_ntz(year, parts[0].cast("int"), parts[1].cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.rlike(SLASH_DATE_PATTERN) & (year > 0), F.to_date(midnight))
 
 
 def date_key(d: Column) -> Column:
