@@ -125,9 +125,13 @@ def merge_staged(
     run_id: int,
     file_ids: dict[int, list[int]] | None = None,
     batch_tag: str | None = None,
+    years: list[int] | None = None,
 ) -> MergeOutcome:
-    """Merge a staged batch into the store; publish conflict-free years, report failed ones."""
-    years = _years_of(staged)
+    """Merge a staged batch into the store; publish conflict-free years, report failed ones.
+
+    ``years`` lists the batch's years when the caller knows them already.
+    """
+    years = _years_of(staged) if years is None else sorted(years)
     if not years:
         return MergeOutcome([], [])
     target = store.read(years)

@@ -22,10 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     tables already scan in many splits and pass through untouched, so this
     never adds a shuffle where the scan is parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:  # sessions without RDD access keep the scan's own split
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

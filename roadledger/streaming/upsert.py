@@ -73,7 +73,14 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
             part = cleaned.where(F.col("file_id").isin(ids)).drop("file_id")
             by_year = {year - BE_OFFSET: [fid] for fid, year in round_}
             outcome = merge_staged(
-                spark, store, part, ws, run_id=batch_id, file_ids=by_year, batch_tag=f"{tag}:{batch_id}:{k}"
+                spark,
+                store,
+                part,
+                ws,
+                run_id=batch_id,
+                file_ids=by_year,
+                batch_tag=f"{tag}:{batch_id}:{k}",
+                years=sorted(by_year),
             )
             failed = set(outcome.failed_years)
             rows = [(fid, year, FAILED if year - BE_OFFSET in failed else SUCCESS) for fid, year in round_]
