@@ -287,3 +287,18 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
         rows.append((fid, ybe, SUCCESS if ok else FAILED))
     _log_outcomes(spark, ws, run_id, started, rows)
     return store.read()
+
+
+def write_dimensions(spark: SparkSession, ws: Workspace) -> tuple[str, str]:
+    """Create or replace the calendar and clock dimension tables, each ordered by its key.
+
+    Returns their folders.  The tables are small and fixed in size (8,401
+    and 1,440 rows), so each is written as one sorted file that BI tools
+    and the reports can share.
+    """
+    from roadledger.operators.dimensions import build_dim_date, build_dim_time
+
+    date_path, time_path = f"{ws.root}/dim_date", f"{ws.root}/dim_time"
+    build_dim_date(spark).coalesce(1).write.mode("overwrite").parquet(date_path)
+    build_dim_time(spark).coalesce(1).write.mode("overwrite").parquet(time_path)
+    return date_path, time_path

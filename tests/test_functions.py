@@ -132,3 +132,15 @@ def test_dimension_order(spark):
     assert keys == sorted(keys)
     tkeys = [r["time_key"] for r in build_dim_time(spark).select("time_key").collect()]
     assert tkeys == sorted(tkeys)
+
+
+def test_dimension_tables_replace(spark):
+    from roadledger.plans.loads import Workspace, write_dimensions
+    from roadledger.sources.workspace import new_run_dir
+
+    ws = Workspace(new_run_dir(spark, "test_dimensions"))
+    for _ in range(2):
+        date_path, time_path = write_dimensions(spark, ws)
+    dates = spark.read.parquet(date_path).collect()
+    assert len(dates) == 8401 and [r["date_key"] for r in dates] == sorted(r["date_key"] for r in dates)
+    assert spark.read.parquet(time_path).count() == 1440
