@@ -64,6 +64,11 @@ def report_cause_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_cause_year(_fact(spark, data_dir))
 
 
+def report_vehicle_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per vehicle type and year."""
+    return reports.report_vehicle_year(_fact(spark, data_dir))
+
+
 def report_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per sex and ten-year age band."""
     return reports.report_age_sex(_fact(spark, data_dir))

@@ -88,11 +88,12 @@ def merge(target: DataFrame, source: DataFrame, failed: list[int] | None = None)
     if failed is None:
         failed = failed_years(target, source)
     ok_source = source.where(~F.col("dead_year").isin(failed)) if failed else source
-    source_years = ok_source.select("dead_year").distinct()
-    touched_target = target.join(F.broadcast(source_years), "dead_year", "left_semi")
-    untouched_target = target.join(F.broadcast(source_years), "dead_year", "left_anti")
-    merged = apply_merge(touched_target, ok_source)
-    return merged.unionByName(untouched_target.select(*FACT_COLUMNS))
+    # Years are metadata (one value per calendar year): collected, then used as
+    # a literal filter that Parquet pushes down and partitioned stores prune by.
+    years = [int(r["dead_year"]) for r in ok_source.select("dead_year").distinct().collect()]
+    in_years = F.coalesce(F.col("dead_year").isin(years), F.lit(False))
+    merged = apply_merge(target.where(in_years), ok_source)
+    return merged.unionByName(target.where(~in_years).select(*FACT_COLUMNS))
 
 
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -160,6 +160,11 @@ def report_cause_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy("dead_year", "cause").agg(F.count(F.lit(1)).alias("dead_count"))
 
 
+def report_vehicle_year(fact: DataFrame) -> DataFrame:
+    """Deaths per vehicle type (as stored, NULL its own group) and year."""
+    return fact.groupBy("dead_year", "vehicle_merge_final").agg(F.count(F.lit(1)).alias("dead_count"))
+
+
 def report_age_sex(fact: DataFrame, width: int = AGE_BAND_WIDTH) -> DataFrame:
     band = (F.floor(F.col("age") / width) * width).cast("long")
     return fact.groupBy("sex", band.alias("age_band")).agg(F.count(F.lit(1)).alias("dead_count"))
