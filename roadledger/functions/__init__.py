@@ -12,8 +12,10 @@ from roadledger.functions.values import (
 )
 from roadledger.functions.dates import (
     be_month_first_date,
+    be_month_first_key,
     date_key,
     day_first_date,
+    day_first_key,
     key_to_date,
 )
 from roadledger.functions.keys import person_key
@@ -21,8 +23,10 @@ from roadledger.functions.clock import time_key_of_record, time_token
 
 __all__ = [
     "be_month_first_date",
+    "be_month_first_key",
     "date_key",
     "day_first_date",
+    "day_first_key",
     "decimal_double",
     "key_to_date",
     "lenient_int",

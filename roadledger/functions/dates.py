@@ -1,4 +1,11 @@
-"""Calendar rules: day-first and Buddhist-Era month-first dates, date keys."""
+"""Calendar rules: day-first and Buddhist-Era month-first dates, date keys.
+
+Slash dates are validated and turned into ``yyyyMMdd`` keys with integer
+arithmetic only (split once, check the day against the month's length in
+the proleptic Gregorian calendar).  No formatter runs per row and no
+exception is raised and caught for impossible dates.  Every step uses
+``get`` and ``try_cast``, so no input can make the expression fail.
+"""
 
 from __future__ import annotations
 
@@ -10,24 +17,49 @@ from roadledger.schema import BE_OFFSET
 # Whole text d/M/yyyy or M/d/yyyy: one or two digits, one or two, four.
 SLASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
+# Months with thirty days; February is handled by the leap rule; others have 31.
+THIRTY_DAY_MONTHS = (4, 6, 9, 11)
 
-def day_first_date(c: Column) -> Column:
-    """``d/M/yyyy`` text (Common Era) to a date; NULL unless a real date."""
-    return F.when(c.rlike(SLASH_DATE_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
+def is_leap_year(year: Column) -> Column:
+    return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
-def be_month_first_date(c: Column, offset: int = BE_OFFSET) -> Column:
-    """``M/d/yyyy`` text with a Buddhist-Era year to a Common-Era date.
+
+def days_in_month(year: Column, month: Column) -> Column:
+    return (
+        F.when(month == 2, F.when(is_leap_year(year), F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(*THIRTY_DAY_MONTHS), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def _slash_key(c: Column, day_part: int, month_part: int, year_offset: int) -> Column:
+    parts = F.split(c, "/")
+    day = F.get(parts, day_part).try_cast("int")
+    month = F.get(parts, month_part).try_cast("int")
+    year = F.get(parts, 2).try_cast("int") - year_offset
+    valid = (
+        c.rlike(SLASH_DATE_PATTERN)
+        & (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
+    )
+    return F.when(valid, (year * 10000 + month * 100 + day).cast("long"))
+
+
+def day_first_key(c: Column) -> Column:
+    """``d/M/yyyy`` text (Common Era) to its yyyyMMdd key; NULL unless a real date."""
+    return _slash_key(c, day_part=0, month_part=1, year_offset=0)
+
+
+def be_month_first_key(c: Column, offset: int = BE_OFFSET) -> Column:
+    """``M/d/yyyy`` text with a Buddhist-Era year to the Common-Era yyyyMMdd key.
 
     The offset is subtracted from the year *before* the date is validated,
     so 29 February of a Buddhist-Era leap year maps to the real leap day.
-    The parts are split once and assembled with ``try_make_timestamp_ntz``,
-    which yields NULL for impossible dates.
     """
-    parts = F.split(c, "/")
-    year = parts[2].cast("int") - offset
-    midnight = F.try_make_timestamp_ntz(year, parts[0].cast("int"), parts[1].cast("int"), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(SLASH_DATE_PATTERN) & (year > 0), F.to_date(midnight))
+    return _slash_key(c, day_part=1, month_part=0, year_offset=offset)
 
 
 def date_key(d: Column) -> Column:
@@ -37,5 +69,18 @@ def date_key(d: Column) -> Column:
 
 def key_to_date(key: Column) -> Column:
     """A yyyyMMdd number back to a date; NULL unless it names a real date."""
-    text = F.lpad(key.cast("string"), 8, "0")
-    return F.when((key >= 10000101) & (key <= 99991231), F.try_to_date(text, "yyyyMMdd"))
+    year = F.floor(key / 10000).cast("int")
+    month = (F.floor(key / 100) % 100).cast("int")
+    day = (key % 100).cast("int")
+    valid = key.between(10000101, 99991231) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(valid, F.make_date(year, month, day))
+
+
+def day_first_date(c: Column) -> Column:
+    """``d/M/yyyy`` text (Common Era) to a date; NULL unless a real date."""
+    return key_to_date(day_first_key(c))
+
+
+def be_month_first_date(c: Column, offset: int = BE_OFFSET) -> Column:
+    """``M/d/yyyy`` Buddhist-Era text to a Common-Era date; NULL unless a real date."""
+    return key_to_date(be_month_first_key(c, offset))

@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import (
-    be_month_first_date,
-    date_key,
-    day_first_date,
+    be_month_first_key,
+    day_first_key,
     decimal_double,
     lenient_int,
     null_if_missing,
@@ -54,8 +53,8 @@ def typed_columns() -> dict[str, Column]:
         "sex": present("sex"),
         "risk_helmet": tristate(lenient_int(present("risk_helmet"))),
         "risk_safetybelt": tristate(lenient_int(present("risk_safety_belt"))),
-        "dead_date_final": date_key(day_first_date(present("dead_date_final"))),
-        "date_rec": date_key(be_month_first_date(present("date_rec"))),
+        "dead_date_final": day_first_key(present("dead_date_final")),
+        "date_rec": be_month_first_key(present("date_rec")),
         "time_rec": time_token(present("time_rec")),
         "cause": present("ncause"),
         "vehicle_merge_final": present("vehicle_merge_final"),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions import (
-    be_month_first_date,
-    day_first_date,
+    be_month_first_key,
+    day_first_key,
     decimal_double,
     lenient_int,
     null_if_missing,
@@ -103,8 +103,8 @@ def unparsed_rules() -> dict[str, Column]:
         "age": lenient_int(v("age")),
         "risk_helmet": tristate(lenient_int(v("risk_helmet"))),
         "risk_safety_belt": tristate(lenient_int(v("risk_safety_belt"))),
-        "dead_date_final": day_first_date(v("dead_date_final")),
-        "date_rec": be_month_first_date(v("date_rec")),
+        "dead_date_final": day_first_key(v("dead_date_final")),
+        "date_rec": be_month_first_key(v("date_rec")),
         "time_rec": time_token(v("time_rec")),
         "acc_la": decimal_double(v("acc_la")),
         "acclong": decimal_double(v("acclong")),

@@ -144,3 +144,30 @@ def test_dimension_tables_replace(spark):
     dates = spark.read.parquet(date_path).collect()
     assert len(dates) == 8401 and [r["date_key"] for r in dates] == sorted(r["date_key"] for r in dates)
     assert spark.read.parquet(time_path).count() == 1440
+
+
+def _py_key(text, day_i, month_i, offset):
+    import re as _re
+
+    if text is None or not _re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text):
+        return None
+    parts = [int(p) for p in text.split("/")]
+    try:
+        d = _dt.date(parts[2] - offset, parts[month_i], parts[day_i])
+    except ValueError:
+        return None
+    return d.year * 10000 + d.month * 100 + d.day
+
+
+def test_slash_date_keys_against_python(spark):
+    from roadledger.functions import be_month_first_key, day_first_key
+
+    years = ["0000", "0001", "0543", "0544", "1900", "2000", "2012", "2100", "2400", "2443", "2555", "2556", "2643", "9999"]
+    texts = [f"{a}/{b}/{y}" for a in ("0", "1", "01", "28", "29", "30", "31", "32") for b in ("0", "2", "02", "4", "12", "13") for y in years]
+    # Invented junk values, the kind a hand-typed column holds.
+    texts += ["a/b/c", "1/2/99999999999", "5/1/12", " 5/1/2012", "5/1/2012 ", "5-1-2012", "", "1/1", "1/1/2012/3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", day_first_key(F.col("t")).alias("dmy"), be_month_first_key(F.col("t")).alias("mdy")).collect()
+    for r in got:
+        assert r["dmy"] == _py_key(r["t"], 0, 1, 0), r["t"]
+        assert r["mdy"] == _py_key(r["t"], 1, 0, 543), r["t"]
