@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,13 +22,20 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise run its per-row parsing in a handful of tasks.  Large
     tables already scan in many splits and pass through untouched, so this
     never adds a shuffle where the scan is parallel.
+
+    Rows are hash-partitioned on their scan position rather than dealt
+    round-robin: round-robin sorts every row before the shuffle to stay
+    deterministic on retry, while the position is already deterministic
+    (it derives from the split and the row's place in it).
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         narrow = df.rdd.getNumPartitions() < cores
     except Exception:  # sessions without RDD access keep the scan's own split
         return df
-    return df.repartition(cores) if narrow else df
+    if not narrow:
+        return df
+    return df.repartition(cores, F.monotonically_increasing_id())
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

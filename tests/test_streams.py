@@ -66,3 +66,54 @@ def test_upsert_stream_equals_sequential_deliveries(spark, data_root):
     q = upsert.upsert_stream(spark, monitors.table_stream(spark, table_path(d, "death_records")), store, ws, checkpoint + "2")
     q.awaitTermination()
     assert spark_rows(store.read()) == expected
+
+
+def _split_table(data_dir: str, name: str, key: str):
+    """A table's rows in two halves by ``key`` (first and second half of its sorted values)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    keys = sorted(set(table.column(key).to_pylist()))
+    first = pa.array(keys[: len(keys) // 2], type=table.schema.field(key).type)
+    mask = pc.is_in(table.column(key), value_set=first)
+    return table.filter(mask), table.filter(pc.invert(mask))
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    d = f"{data_root}/odd"
+    root = tempfile.mkdtemp(prefix="roadledger-stream-")
+    arrivals = f"{root}/death_records"
+    os.makedirs(arrivals)
+    early, late = _split_table(d, "death_records", "file_id")
+    pq.write_table(early, f"{arrivals}/part-1.parquet")
+    out_counts, ck_counts = f"{root}/daily", f"{root}/ck_daily"
+    out_age, ck_age = f"{root}/age", f"{root}/ck_age"
+
+    def run():
+        stream = monitors.table_stream(spark, arrivals)
+        monitors.daily_counts_stream(stream, out_counts, ck_counts).awaitTermination()
+        stream = monitors.table_stream(spark, arrivals)
+        monitors.age_monitor_stream(stream, out_age, ck_age).awaitTermination()
+
+    run()
+    pq.write_table(late, f"{arrivals}/part-2.parquet")
+    run()
+    run()
+    raw = read_table(spark, d, "death_records")
+    batch = clean_records(raw)
+    expected = spark_rows(batch.where("dead_date_final IS NOT NULL").groupBy("dead_date_final").count())
+    assert spark_rows(spark.read.parquet(out_counts)) == expected
+    ages = {r["file_id"]: r["element_count"] for r in spark.read.parquet(out_age).collect()}
+    per_file = {
+        r["file_id"]: r["count"]
+        for r in raw.select("file_id").distinct().collect()
+        for r in [{"file_id": r["file_id"], "count": clean_records(raw.where(F.col("file_id") == r["file_id"])).count()}]
+    }
+    assert ages == {k: v for k, v in per_file.items() if v > 0}
