@@ -114,7 +114,9 @@ class FactStore:
         """Replace ``years`` with ``rows`` (which must hold exactly those years' new content).
 
         The rows are written to a fresh version folder partitioned by year;
-        then one pointer file switches all ``years`` at once.
+        then one pointer file switches all ``years`` at once.  A rebalance
+        by year lets adaptive execution size the files: a small year gets
+        one file, a large one is split into files of the advisory size.
         """
         if not years:
             return
@@ -122,6 +124,7 @@ class FactStore:
         (
             rows.select(*FACT_COLUMNS)
             .withColumn("year_part", F.col("dead_year"))
+            .hint("rebalance", "year_part")
             .write.mode("errorifexists")
             .partitionBy("year_part")
             .parquet(version)

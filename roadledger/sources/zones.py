@@ -38,6 +38,7 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     """Land records (raw columns, ``year_be``, ``file_id``) as CSV, replacing each delivery's copy."""
     (
         records.select(*RAW_COLUMNS, "year_be", "file_id")
+        .hint("rebalance", "year_be", "file_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
@@ -55,6 +56,7 @@ def write_curated(batch: DataFrame, path: str) -> None:
     """Write cleaned batches partitioned by ``dead_year``, replacing only the years present."""
     (
         batch.select(*FACT_COLUMNS)
+        .hint("rebalance", "dead_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dead_year")

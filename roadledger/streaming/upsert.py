@@ -59,8 +59,9 @@ def rounds(order: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame, batch_id: int, tag: str) -> None:
     started = _dt.datetime.now(_dt.timezone.utc)
-    raw = spread(raw).persist()
-    cleaned = delivery_batches(raw).persist()
+    # The order needs three columns, so it reads only those; the rounds all
+    # reuse the cleaned, deduplicated batch, which is the one copy kept.
+    cleaned = delivery_batches(spread(raw)).persist()
     try:
         done = {int(r["file_id"]) for r in store.applied_files().collect()}
         failed_before = {
@@ -88,7 +89,6 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
             append_log(spark, ws.load_log, batch_id, outcomes, started)
     finally:
         cleaned.unpersist()
-        raw.unpersist()
 
 
 def upsert_stream(spark: SparkSession, raw_stream: DataFrame, store: FactStore, ws: Workspace, checkpoint: str) -> StreamingQuery:
