@@ -120,3 +120,21 @@ def records(parsed: DataFrame) -> DataFrame:
 def rejected(audited: DataFrame) -> DataFrame:
     """Deliveries that lack a source column, with the missing names."""
     return audited.where(~F.col("accepted")).select("file_id", "year_be", "missing_columns")
+
+
+def read_delivery_files(spark, paths, manifest: DataFrame) -> DataFrame:
+    """Delivered CSV files as ``source_files`` rows (``file_id``, ``year_be``, ``file_name``, ``received_at``, ``body``).
+
+    Files are read whole with Spark's ``binaryFile`` source and matched to
+    the manifest by location, so ``file_id`` and ``year_be`` come from the
+    announcement.  ``received_at`` is the file's modification time.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    announced = manifest.select("file_id", "year_be", "uri").dropDuplicates(["file_id"])
+    return files.join(announced, files.path == announced.uri, "inner").select(
+        F.col("file_id").cast("long"),
+        F.col("year_be").cast("int"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").alias("body"),
+    )

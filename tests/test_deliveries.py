@@ -67,3 +67,20 @@ def test_invented_bodies(spark):
     assert audit[4]["data_rows"] == 0 and audit[4]["accepted"]
     assert audit[5]["missing_columns"] == ["Vehicle Merge Final"] and not audit[5]["accepted"]
     assert audit[2]["data_rows"] == 2
+
+
+def test_delivery_files_read_like_bodies(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/sf0.001"
+    bodies = read_table(spark, d, "source_files").collect()
+    rows = []
+    for r in bodies:
+        path = tmp_path / r["file_name"]
+        path.write_bytes(bytes(r["body"]))
+        rows.append((r["file_id"], r["year_be"], f"file:{path}"))
+    manifest = spark.createDataFrame(rows, "file_id long, year_be int, uri string")
+    files = deliveries.read_delivery_files(spark, str(tmp_path), manifest)
+    got = spark_rows(deliveries.records(deliveries.parse_bodies(files)))
+    assert got == _expected(spark, d)
+    assert files.select(F.count("*")).first()[0] == len(bodies)
