@@ -9,7 +9,7 @@ from roadledger.operators import approximate, audits, quality
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans.loads import Workspace, stage_batch as stage_into, transform_to_curated
 from roadledger.sources import zones
-from roadledger.sources.tables import read_records, read_table
+from roadledger.sources.tables import read_records
 from roadledger.sources.workspace import new_run_dir, new_run_id
 
 RAW_TABLE = "death_records"

@@ -112,6 +112,7 @@ def clean_records(raw: DataFrame) -> DataFrame:
     Deduplication is one hash aggregate over all twelve columns with a
     map-side partial step, so repeated lines collapse before the shuffle.
     """
+    require_raw_columns(raw)
     typed = type_records(raw)
     return to_fact(typed.where("passes_filters")).dropDuplicates()
 
