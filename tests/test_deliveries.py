@@ -84,3 +84,48 @@ def test_delivery_files_read_like_bodies(spark, data_root, tmp_path):
     got = spark_rows(deliveries.records(deliveries.parse_bodies(files)))
     assert got == _expected(spark, d)
     assert files.select(F.count("*")).first()[0] == len(bodies)
+
+
+def test_random_deliveries_round_trip(spark):
+    """Invented deliveries written by Python's csv module decode to the same records."""
+    import csv
+    import io
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "Z", "9", " ", ",", '"', "\n", "\r\n", "ก", "ภ", "ำ", ".", "-", "'"]
+
+    def field():
+        if rng.random() < 0.15:
+            return ""
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12)))
+
+    bodies = []
+    for file_id in range(1, 41):
+        header = list(brute.SOURCE_HEADERS)
+        if rng.random() < 0.3:
+            header[header.index("Acc Dist")] = "acc_district_name"
+        if rng.random() < 0.3:
+            header.append("Remark")
+        rng.shuffle(header)
+        out = io.StringIO(newline="")
+        writer = csv.writer(
+            out,
+            lineterminator=rng.choice(["\n", "\r\n"]),
+            quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
+        writer.writerow(header)
+        for _ in range(rng.randint(0, 6)):
+            writer.writerow([field() for _ in header])
+        text = out.getvalue()
+        if rng.random() < 0.3:
+            body = text.encode("tis-620")
+        else:
+            body = (("﻿" if rng.random() < 0.5 else "") + text).encode("utf-8")
+        bodies.append((file_id, 2555, body))
+    df = spark.createDataFrame([(i, y, bytearray(b)) for i, y, b in bodies], "file_id long, year_be int, body binary")
+    got = spark_rows(deliveries.records(deliveries.parse_bodies(df)))
+    expected = Counter()
+    for i, y, b in bodies:
+        expected.update(brute.delivery_records(i, y, b) or [])
+    assert got == expected, diff(got, expected)
