@@ -80,6 +80,11 @@ def age_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned rows each delivery adds, drops and keeps against the year's previous delivery."""
+    return audits.delivery_changes(_raw(spark, data_dir))
+
+
 def approx_distinct_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct people per year in the cleaned data."""
     return approximate.distinct_people(clean_records(_raw(spark, data_dir)))

@@ -59,6 +59,11 @@ def report_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_province_year(_fact(spark, data_dir))
 
 
+def report_district_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per province, district and year."""
+    return reports.report_district_year(_fact(spark, data_dir))
+
+
 def report_cause_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per recorded cause and year."""
     return reports.report_cause_year(_fact(spark, data_dir))

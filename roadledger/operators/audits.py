@@ -120,3 +120,55 @@ def province_name_variants(raw: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("row_count"),
     )
     return grouped.where(F.size("spellings") >= 2)
+
+
+def delivery_changes(raw: DataFrame) -> DataFrame:
+    """What each delivery changes against the previous delivery of the same year.
+
+    Deliveries of a batch year are ordered by their earliest ``landed_at``
+    (ties by ``file_id``).  Each one after the first is compared with its
+    predecessor on distinct cleaned rows: ``rows_added`` are in it and not
+    in the predecessor, ``rows_dropped`` the reverse, ``rows_kept`` in both.
+
+    Rows are compared by a SHA-256 digest of the whole cleaned row; the
+    pairing of deliveries is a window over one row per delivery, and the
+    comparison is one join on (year, pair, digest) of deduplicated rows,
+    so no key can be hot.
+    """
+    from pyspark.sql import Window
+
+    typed = type_records(raw, keep=("year_be", "file_id", "landed_at"))
+    cleaned = typed.where("passes_filters").select(
+        "year_be", "file_id", F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256).alias("digest")
+    ).distinct()
+    order = Window.partitionBy("year_be").orderBy("first_landed", "file_id")
+    deliveries = (
+        raw.groupBy("year_be", "file_id")
+        .agg(F.min("landed_at").alias("first_landed"))
+        .withColumn("previous_file_id", F.lag("file_id").over(order))
+        .where(F.col("previous_file_id").isNotNull())
+    )
+    current = cleaned.join(deliveries.select("year_be", "file_id", "previous_file_id"), ["year_be", "file_id"])
+    previous = cleaned.select(
+        "year_be", F.col("file_id").alias("previous_file_id"), F.col("digest").alias("previous_digest")
+    ).join(deliveries.select("year_be", "file_id", "previous_file_id"), ["year_be", "previous_file_id"])
+    now = current.select("year_be", "file_id", "previous_file_id", "digest", F.lit(1).alias("in_current"), F.lit(0).alias("in_previous"))
+    before = previous.select(
+        "year_be", "file_id", "previous_file_id", F.col("previous_digest").alias("digest"), F.lit(0).alias("in_current"), F.lit(1).alias("in_previous")
+    )
+    per_row = now.unionByName(before).groupBy("year_be", "file_id", "previous_file_id", "digest").agg(
+        F.max("in_current").alias("c"), F.max("in_previous").alias("p")
+    )
+    counts = per_row.groupBy("year_be", "file_id", "previous_file_id").agg(
+        F.count_if((F.col("c") == 1) & (F.col("p") == 0)).alias("rows_added"),
+        F.count_if((F.col("c") == 0) & (F.col("p") == 1)).alias("rows_dropped"),
+        F.count_if((F.col("c") == 1) & (F.col("p") == 1)).alias("rows_kept"),
+    )
+    return deliveries.select("year_be", "file_id", "previous_file_id").join(
+        counts, ["year_be", "file_id", "previous_file_id"], "left"
+    ).select(
+        F.col("year_be").cast("int"),
+        F.col("file_id").cast("long"),
+        F.col("previous_file_id").cast("long"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_added", "rows_dropped", "rows_kept")],
+    )

@@ -156,6 +156,13 @@ def report_province_year(fact: DataFrame) -> DataFrame:
     )
 
 
+def report_district_year(fact: DataFrame) -> DataFrame:
+    """Deaths per province, district and year, names as stored (NULL its own group)."""
+    return fact.groupBy(
+        "dead_year", F.col("location.province").alias("province"), F.col("location.district").alias("district")
+    ).agg(F.count(F.lit(1)).alias("dead_count"))
+
+
 def report_cause_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy("dead_year", "cause").agg(F.count(F.lit(1)).alias("dead_count"))
 

@@ -107,3 +107,23 @@ def test_rejected_rows_are_quarantined(spark, data_root):
     kept = clean_records(raw)
     assert sum(out.values()) + kept.count() <= raw.count()
     assert set(r for _, r in out) <= {"year_mismatch", "negative_age"}
+
+
+def test_delivery_changes_brute_force(spark, data_root):
+    d = f"{data_root}/odd"
+    raw = read_table(spark, d, "death_records")
+    firsts = {}
+    for r in raw.groupBy("year_be", "file_id").agg(F.min("landed_at").alias("t")).collect():
+        firsts.setdefault(r["year_be"], []).append((r["t"], r["file_id"]))
+    rows_of = {}
+    expected = {}
+    for year, items in firsts.items():
+        items.sort()
+        for (_, prev), (_, cur) in zip(items, items[1:]):
+            for fid in (prev, cur):
+                if fid not in rows_of:
+                    rows_of[fid] = {tuple(x) for x in clean_records(raw.where(F.col("file_id") == fid)).collect()}
+            a, b = rows_of[cur], rows_of[prev]
+            expected[(year, cur)] = (prev, len(a - b), len(b - a), len(a & b))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in cleaning.delivery_changes(spark, d).collect()}
+    assert got == expected
