@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators import merge as merge_ops
 from roadledger.operators.cleaning import clean_records
+from roadledger.operators.dimensions import build_dim_date, build_dim_time
 from roadledger.operators.periods import FAILED, SUCCESS, pending_periods
 from roadledger.schema import BE_OFFSET
 from roadledger.sources import deliveries, zones
@@ -78,7 +79,8 @@ def open_store(spark: SparkSession, ws: Workspace, data_dir: str, table: str = "
     return store
 
 
-def _years_of(df: DataFrame, column: str = "dead_year") -> list[int]:
+def _distinct_values(df: DataFrame, column: str = "dead_year") -> list[int]:
+    """Distinct non-NULL integer values of a metadata column (years, delivery ids), sorted."""
     return sorted(int(r[column]) for r in df.select(column).distinct().collect() if r[column] is not None)
 
 
@@ -98,7 +100,7 @@ def batch_counts(raw: DataFrame, curated: DataFrame) -> DataFrame:
 def transform_to_curated(spark: SparkSession, raw: DataFrame, ws: Workspace, run_id: int) -> DataFrame:
     """Clean ``raw`` into curated batches, replacing those years; report counts per batch year."""
     zones.write_curated(clean_records(raw), ws.curated)
-    batch_years = [y - BE_OFFSET for y in _years_of(raw, "year_be")]
+    batch_years = [y - BE_OFFSET for y in _distinct_values(raw, "year_be")]
     curated = zones.read_curated(spark, ws.curated).where(F.col("dead_year").isin(batch_years))
     zones.write_small(batch_counts(raw, curated), ws.report("batch_counts", run_id))
     return curated
@@ -131,12 +133,12 @@ def merge_staged(
 
     ``years`` lists the batch's years when the caller knows them already.
     """
-    years = _years_of(staged) if years is None else sorted(years)
+    years = _distinct_values(staged) if years is None else sorted(years)
     if not years:
         return MergeOutcome([], [])
     target = store.read(years)
     conflicts = merge_ops.key_conflicts(target, staged)
-    failed = _years_of(conflicts)
+    failed = _distinct_values(conflicts)
     if failed:
         zones.write_small(conflicts, ws.report("merge_conflicts", run_id))
     ok = [y for y in years if y not in failed]
@@ -175,7 +177,7 @@ def yearly_load(spark: SparkSession, data_dir: str, ws: Workspace, year_be: int
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
     raw = read_records(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
-    files = _years_of(raw, "file_id")
+    files = _distinct_values(raw, "file_id")
     outcome = load_raw_years(spark, raw, store, ws, run_id)
     status = FAILED if outcome.failed_years else SUCCESS
     _log_outcomes(spark, ws, run_id, started, [(f, year_be, status) for f in files])
@@ -217,7 +219,7 @@ def rebuild_fact(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     store = FactStore(spark, ws.store)
     raw = read_records(spark, data_dir, "death_records")
     curated = transform_to_curated(spark, raw, ws, run_id)
-    new_years = _years_of(curated)
+    new_years = _distinct_values(curated)
     old_years = store.years()
     store.publish(curated, sorted(set(new_years) | set(old_years)), run_id=run_id)
     return store.read()
@@ -296,8 +298,6 @@ def write_dimensions(spark: SparkSession, ws: Workspace) -> tuple[str, str]:
     and 1,440 rows), so each is written as one sorted file that BI tools
     and the reports can share.
     """
-    from roadledger.operators.dimensions import build_dim_date, build_dim_time
-
     date_path, time_path = f"{ws.root}/dim_date", f"{ws.root}/dim_time"
     build_dim_date(spark).coalesce(1).write.mode("overwrite").parquet(date_path)
     build_dim_time(spark).coalesce(1).write.mode("overwrite").parquet(time_path)
