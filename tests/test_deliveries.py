@@ -129,3 +129,31 @@ def test_random_deliveries_round_trip(spark):
     for i, y, b in bodies:
         expected.update(brute.delivery_records(i, y, b) or [])
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_audit_matches_python(spark, data_root, folder):
+    import csv
+    import io
+
+    d = f"{data_root}/{folder}"
+    expected = {}
+    for r in read_table(spark, d, "source_files").collect():
+        body = bytes(r["body"])
+        try:
+            body.decode("utf-8")
+            charset = "UTF-8"
+        except UnicodeDecodeError:
+            charset = "TIS-620"
+        rows = [x for x in csv.reader(io.StringIO(brute.decode(body), newline="")) if x != []]
+        raw_header = rows[0] if rows else []
+        header = [brute.HEADER_ALIASES.get(h, h) for h in raw_header]
+        missing = sorted(h for h in brute.SOURCE_HEADERS if h not in header)
+        extra = sorted(h for h in header if h not in brute.SOURCE_HEADERS)
+        district = "Acc Dist" if "Acc Dist" in raw_header else ("acc_district_name" if "acc_district_name" in raw_header else None)
+        expected[r["file_id"]] = (
+            r["year_be"], charset, body.startswith(b"\xef\xbb\xbf"), district, missing, extra, max(len(rows) - 1, 0), not missing
+        )
+    got = {r["file_id"]: tuple(r)[1:] for r in deliveries.audit(deliveries.parse_bodies(read_table(spark, d, "source_files"))).collect()}
+    got = {k: (v[0], v[1], v[2], v[3], list(v[4]), list(v[5]), v[6], v[7]) for k, v in got.items()}
+    assert got == expected
