@@ -157,3 +157,12 @@ def test_audit_matches_python(spark, data_root, folder):
     got = {r["file_id"]: tuple(r)[1:] for r in deliveries.audit(deliveries.parse_bodies(read_table(spark, d, "source_files"))).collect()}
     got = {k: (v[0], v[1], v[2], v[3], list(v[4]), list(v[5]), v[6], v[7]) for k, v in got.items()}
     assert got == expected
+
+
+def test_landing_twice_replaces_each_delivery(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    ws = Workspace(new_run_dir(spark, "test_land_twice"))
+    source = read_table(spark, d, "source_files")
+    first = spark_rows(extract_deliveries(spark, source, ws, new_run_id()))
+    second = spark_rows(extract_deliveries(spark, source, ws, new_run_id()))
+    assert first == second == _expected(spark, d)
