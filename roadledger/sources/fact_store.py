@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,9 @@ class FactStore:
         self.root = root.rstrip("/")
         self.pointer_path = f"{self.root}/pointers"
         self.data_path = f"{self.root}/data"
+        # Latest (location, seq) per year as last read or written by this
+        # object; the store has one writer, so its own publishes keep it exact.
+        self._latest: dict[int, tuple[str | None, int]] | None = None
 
     # -- pointers ---------------------------------------------------------
     def pointers(self) -> DataFrame:
@@ -53,12 +56,15 @@ class FactStore:
             return self.spark.createDataFrame([], POINTER_SCHEMA)
         return self.spark.read.schema(POINTER_SCHEMA).parquet(self.pointer_path)
 
-    def current_pointers(self) -> list:
+    def current_pointers(self) -> list[Row]:
         """Latest pointer per year: one small row per year, collected as metadata."""
-        latest = self.pointers().groupBy("dead_year").agg(
-            F.max_by(F.struct("location", "seq"), "seq").alias("p")
-        )
-        return latest.select("dead_year", "p.location").collect()
+        if self._latest is None:
+            latest = self.pointers().groupBy("dead_year").agg(
+                F.max_by(F.struct("location", "seq"), "seq").alias("p")
+            )
+            rows = latest.select("dead_year", "p.location", "p.seq").collect()
+            self._latest = {int(r["dead_year"]): (r["location"], int(r["seq"])) for r in rows}
+        return [Row(dead_year=y, location=loc) for y, (loc, _) in sorted(self._latest.items())]
 
     def applied_files(self) -> DataFrame:
         """Deliveries whose rows some publish has applied (``file_id``)."""
@@ -70,8 +76,11 @@ class FactStore:
     def _append_pointers(self, rows: list[tuple]) -> None:
         if not rows:
             return
+        self.current_pointers()
         df = self.spark.createDataFrame(rows, POINTER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.pointer_path)
+        for year, location, seq, *_ in rows:
+            self._latest[int(year)] = (location, int(seq))
 
     # -- reading ----------------------------------------------------------
     def years(self) -> list[int]:
