@@ -30,6 +30,7 @@ from roadledger.schema import BE_OFFSET, FACT_COLUMNS
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
 from roadledger.sources.tables import spread
+from roadledger.sources.workspace import new_run_id
 
 
 def delivery_batches(raw: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def rounds(order: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame, batch_id: int, tag: str) -> None:
     started = _dt.datetime.now(_dt.timezone.utc)
+    run_id = new_run_id()
     # The order needs three columns, so it reads only those; the rounds all
     # reuse the cleaned, deduplicated batch, which is the one copy kept.
     cleaned = delivery_batches(spread(raw)).persist()
@@ -78,7 +80,7 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
                 store,
                 part,
                 ws,
-                run_id=batch_id,
+                run_id=run_id,
                 file_ids=by_year,
                 batch_tag=f"{tag}:{batch_id}:{k}",
                 years=sorted(by_year),
@@ -86,12 +88,17 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
             failed = set(outcome.failed_years)
             rows = [(fid, year, FAILED if year - BE_OFFSET in failed else SUCCESS) for fid, year in round_]
             outcomes = spark.createDataFrame(rows, "file_id long, year_be int, status string")
-            append_log(spark, ws.load_log, batch_id, outcomes, started)
+            append_log(spark, ws.load_log, run_id, outcomes, started)
     finally:
         cleaned.unpersist()
 
 
 def upsert_stream(spark: SparkSession, raw_stream: DataFrame, store: FactStore, ws: Workspace, checkpoint: str) -> StreamingQuery:
+    """Start the upsert over a raw-record stream, until the available input is processed.
+
+    Progress lives in ``checkpoint``; each publish is tagged with the
+    checkpoint's name and the micro-batch id.
+    """
     tag = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def each(batch: DataFrame, batch_id: int) -> None:
