@@ -33,24 +33,25 @@ def days_in_month(year: Column, month: Column) -> Column:
     )
 
 
-def _slash_key(c: Column, day_part: int, month_part: int, year_offset: int) -> Column:
+def slash_parts(c: Column, day_part: int, month_part: int, year_offset: int = 0) -> tuple[Column, Column, Column]:
+    """Day, month and (offset-shifted) year of whole-text slash dates; all NULL unless the text matches."""
     parts = F.split(c, "/")
-    day = F.get(parts, day_part).try_cast("int")
-    month = F.get(parts, month_part).try_cast("int")
-    year = F.get(parts, 2).try_cast("int") - year_offset
-    valid = (
-        c.rlike(SLASH_DATE_PATTERN)
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
-    )
+    matches = c.rlike(SLASH_DATE_PATTERN)
+    day = F.when(matches, F.get(parts, day_part).try_cast("int"))
+    month = F.when(matches, F.get(parts, month_part).try_cast("int"))
+    year = F.when(matches, F.get(parts, 2).try_cast("int") - year_offset)
+    return day, month, year
+
+
+def key_of_parts(day: Column, month: Column, year: Column) -> Column:
+    """yyyyMMdd key of a day, month and year; NULL unless they name a real date (year 1 or later)."""
+    valid = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
     return F.when(valid, (year * 10000 + month * 100 + day).cast("long"))
 
 
 def day_first_key(c: Column) -> Column:
     """``d/M/yyyy`` text (Common Era) to its yyyyMMdd key; NULL unless a real date."""
-    return _slash_key(c, day_part=0, month_part=1, year_offset=0)
+    return key_of_parts(*slash_parts(c, day_part=0, month_part=1))
 
 
 def be_month_first_key(c: Column, offset: int = BE_OFFSET) -> Column:
@@ -59,7 +60,7 @@ def be_month_first_key(c: Column, offset: int = BE_OFFSET) -> Column:
     The offset is subtracted from the year *before* the date is validated,
     so 29 February of a Buddhist-Era leap year maps to the real leap day.
     """
-    return _slash_key(c, day_part=1, month_part=0, year_offset=offset)
+    return key_of_parts(*slash_parts(c, day_part=1, month_part=0, year_offset=offset))
 
 
 def date_key(d: Column) -> Column:

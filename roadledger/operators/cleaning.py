@@ -25,8 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import (
-    be_month_first_key,
-    day_first_key,
     decimal_double,
     lenient_int,
     null_if_missing,
@@ -34,6 +32,7 @@ from roadledger.functions import (
     time_token,
     tristate,
 )
+from roadledger.functions.dates import key_of_parts, slash_parts
 from roadledger.schema import BE_OFFSET, FACT_COLUMNS, RAW_COLUMNS
 
 
@@ -42,28 +41,37 @@ def present(raw_column: str) -> Column:
     return null_if_missing(F.col(raw_column))
 
 
-def typed_columns() -> dict[str, Column]:
-    """Typed fact columns (plus ``person_id``) computed from raw columns."""
-    person_id = lenient_int(present("dead_conso_id"))
+def typed_columns(value=present, dates: dict[str, tuple[Column, Column, Column]] | None = None) -> dict[str, Column]:
+    """Typed fact columns (plus ``person_id``).
+
+    ``value(name)`` gives the present value of a raw column; ``dates`` may
+    give the already split (day, month, year) parts of the two date columns.
+    """
+    if dates is None:
+        dates = {
+            "dead_date_final": slash_parts(value("dead_date_final"), day_part=0, month_part=1),
+            "date_rec": slash_parts(value("date_rec"), day_part=1, month_part=0, year_offset=BE_OFFSET),
+        }
+    person_id = lenient_int(value("dead_conso_id"))
     return {
         "person_id": person_id,
         "dead_id": person_key(person_id),
-        "dead_year": lenient_int(present("dead_year")),
-        "age": lenient_int(present("age")),
-        "sex": present("sex"),
-        "risk_helmet": tristate(lenient_int(present("risk_helmet"))),
-        "risk_safetybelt": tristate(lenient_int(present("risk_safety_belt"))),
-        "dead_date_final": day_first_key(present("dead_date_final")),
-        "date_rec": be_month_first_key(present("date_rec")),
-        "time_rec": time_token(present("time_rec")),
-        "cause": present("ncause"),
-        "vehicle_merge_final": present("vehicle_merge_final"),
+        "dead_year": lenient_int(value("dead_year")),
+        "age": lenient_int(value("age")),
+        "sex": value("sex"),
+        "risk_helmet": tristate(lenient_int(value("risk_helmet"))),
+        "risk_safetybelt": tristate(lenient_int(value("risk_safety_belt"))),
+        "dead_date_final": key_of_parts(*dates["dead_date_final"]),
+        "date_rec": key_of_parts(*dates["date_rec"]),
+        "time_rec": time_token(value("time_rec")),
+        "cause": value("ncause"),
+        "vehicle_merge_final": value("vehicle_merge_final"),
         "location": F.struct(
-            present("acc_sub_dist").alias("sub_district"),
-            present("acc_dist").alias("district"),
-            present("death_province").alias("province"),
-            decimal_double(present("acc_la")).alias("latitude"),
-            decimal_double(present("acclong")).alias("longitude"),
+            value("acc_sub_dist").alias("sub_district"),
+            value("acc_dist").alias("district"),
+            value("death_province").alias("province"),
+            decimal_double(value("acc_la")).alias("latitude"),
+            decimal_double(value("acclong")).alias("longitude"),
         ),
     }
 
@@ -73,9 +81,28 @@ def type_records(raw: DataFrame, keep: tuple[str, ...] = ("year_be",)) -> DataFr
 
     ``keep`` names raw columns carried along unchanged (the batch year at
     least).  Adds ``person_id`` and ``passes_filters``.
+
+    Two projections: the first turns missing tokens into NULL and splits the
+    two dates once; the second types everything from those.  Catalyst keeps
+    them apart because the first step's values are used several times, so
+    each is computed once and the generated code stays small.
     """
-    cols = typed_columns()
-    typed = raw.select(*[F.col(k) for k in keep], *[v.alias(k) for k, v in cols.items()])
+    carried = [F.col(k).alias(f"_keep_{k}") for k in keep]
+    parts = {
+        "dead_date_final": slash_parts(present("dead_date_final"), day_part=0, month_part=1),
+        "date_rec": slash_parts(present("date_rec"), day_part=1, month_part=0, year_offset=BE_OFFSET),
+    }
+    part_cols = [
+        p.alias(f"_{name}_{label}") for name, ps in parts.items() for label, p in zip(("day", "month", "year"), ps)
+    ]
+    first = raw.select(*carried, *[present(c).alias(f"_v_{c}") for c in RAW_COLUMNS], *part_cols)
+    split_dates = {
+        name: tuple(F.col(f"_{name}_{label}") for label in ("day", "month", "year")) for name in parts
+    }
+    cols = typed_columns(lambda c: F.col(f"_v_{c}"), split_dates)
+    typed = first.select(
+        *[F.col(f"_keep_{k}").alias(k) for k in keep], *[v.alias(k) for k, v in cols.items()]
+    )
     return typed.withColumn("passes_filters", passes_filters())
 
 
