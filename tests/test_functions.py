@@ -171,3 +171,48 @@ def test_slash_date_keys_against_python(spark):
     for r in got:
         assert r["dmy"] == _py_key(r["t"], 0, 1, 0), r["t"]
         assert r["mdy"] == _py_key(r["t"], 1, 0, 543), r["t"]
+
+
+def test_lenient_numbers_against_python_decimal(spark):
+    import random
+    import re as _re
+    from decimal import Decimal, InvalidOperation
+
+    from roadledger.functions import decimal_double, lenient_int
+    from roadledger.functions.values import DECIMAL_PATTERN
+
+    rng = random.Random(11)
+    pieces = ["", "+", "-", " ", "  "]
+    values = []
+    for _ in range(3000):
+        digits = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 12)))
+        frac = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 4)))
+        text = rng.choice(pieces) + rng.choice(pieces[:3]) + digits
+        if rng.random() < 0.5:
+            text += "." + frac
+        if rng.random() < 0.15:
+            text += rng.choice("eE") + rng.choice(["", "+", "-"]) + str(rng.randint(0, 12))
+        if rng.random() < 0.1:
+            text += rng.choice(["x", "1d", "..", ",5", "_"])
+        values.append(text + rng.choice(pieces))
+    values += ["2147483647", "2147483647.99", "2147483648", "-2147483648", "-2147483648.5", "-2147483649", "0.0", "-0", ".5", "5."]
+
+    def py_int(text):
+        if not _re.fullmatch(DECIMAL_PATTERN.strip("^$"), text):
+            return None
+        try:
+            n = int(Decimal(text.strip()))
+        except InvalidOperation:
+            return None
+        return n if -(2**31) <= n < 2**31 else None
+
+    def py_double(text):
+        if not _re.fullmatch(DECIMAL_PATTERN.strip("^$"), text):
+            return None
+        return float(text.strip())
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", lenient_int(F.col("v")).alias("i"), decimal_double(F.col("v")).alias("d")).collect()
+    for r in rows:
+        assert r["i"] == py_int(r["v"]), repr(r["v"])
+        assert r["d"] == py_double(r["v"]), repr(r["v"])
