@@ -54,12 +54,19 @@ def day_first_key(c: Column) -> Column:
     return key_of_parts(*slash_parts(c, day_part=0, month_part=1))
 
 
-def be_month_first_key(c: Column, offset: int = BE_OFFSET) -> Column:
+def be_month_first_key(c: Column, offset: int = BE_OFFSET, shift_after_parse: bool = False) -> Column:
     """``M/d/yyyy`` text with a Buddhist-Era year to the Common-Era yyyyMMdd key.
 
-    The offset is subtracted from the year *before* the date is validated,
-    so 29 February of a Buddhist-Era leap year maps to the real leap day.
+    By default the offset is subtracted from the year *before* the date is
+    validated, so 29 February of a Buddhist-Era leap year maps to the real
+    leap day.  ``shift_after_parse=True`` instead validates the text as a
+    Gregorian date with the Buddhist-Era year and then subtracts the offset
+    from the key, for compatibility with loads that were cleaned that way
+    (it rejects some real leap days and yields some impossible keys).
     """
+    if shift_after_parse:
+        key = key_of_parts(*slash_parts(c, day_part=1, month_part=0))
+        return key - offset * 10000
     return key_of_parts(*slash_parts(c, day_part=1, month_part=0, year_offset=offset))
 
 

@@ -216,3 +216,19 @@ def test_lenient_numbers_against_python_decimal(spark):
     for r in rows:
         assert r["i"] == py_int(r["v"]), repr(r["v"])
         assert r["d"] == py_double(r["v"]), repr(r["v"])
+
+
+def test_be_dates_shift_before_or_after_validation(spark):
+    from roadledger.functions import be_month_first_key
+
+    # 2555 BE is 2012 CE (a leap year); 2556 BE is 2013 CE.
+    df = spark.createDataFrame([("2/29/2555",), ("2/29/2556",), ("12/31/2012",)], "t string")
+    rows = df.select(
+        "t",
+        be_month_first_key(F.col("t")).alias("first"),
+        be_month_first_key(F.col("t"), shift_after_parse=True).alias("after"),
+    ).collect()
+    got = {r["t"]: (r["first"], r["after"]) for r in rows}
+    assert got["2/29/2555"] == (20120229, None)
+    assert got["2/29/2556"] == (None, 20130229)
+    assert got["12/31/2012"] == (14691231, 14691231)
