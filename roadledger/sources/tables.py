@@ -15,13 +15,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+# Compressed input bytes that make one task's worth of per-row parsing.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Spread a scan whose splits are far fewer than its size and the cluster warrant.
 
     A table held in a few large row groups (or a few large delivery bodies)
-    would otherwise run its per-row parsing in a handful of tasks.  Large
-    tables already scan in many splits and pass through untouched, so this
-    never adds a shuffle where the scan is parallel.
+    would otherwise run its per-row parsing in a handful of tasks.  The
+    target is one task per ``bytes_per_task`` of input (from the plan's
+    size estimate), capped at the cluster's cores; the scan is spread only
+    when that at least doubles its parallelism.  A large table, already
+    scanned in many splits, passes through untouched, so no shuffle is
+    added where the scan is parallel.
 
     Rows are hash-partitioned on their scan position rather than dealt
     round-robin: round-robin sorts every row before the shuffle to stay
@@ -30,12 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:  # sessions without RDD access keep the scan's own split
+        splits = df.rdd.getNumPartitions()
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # sessions without RDD or plan access keep the scan's own split
         return df
-    if not narrow:
+    target = min(cores, max(1, -(-size // bytes_per_task)))
+    if target < 2 * splits:
         return df
-    return df.repartition(cores, F.monotonically_increasing_id())
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
