@@ -40,8 +40,9 @@ def test_yearly_load_matches_brute_force_and_logs(spark, data_root):
     assert again == brute.merge(list(expected.elements()), source)
 
 
-def test_load_periods_matches_brute_force_and_resumes(spark, data_root):
-    d = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_periods_matches_brute_force_and_resumes(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     ws = _ws(spark, "test_load_periods")
     out = spark_rows(loads.load_periods(spark, d, ws))
     pending = pending_periods(read_table(spark, d, "file_manifest"), read_table(spark, d, "load_log"))
