@@ -2,7 +2,7 @@
 
 Every load works on many years in one Spark job per step rather than one
 job per year: years are independent (the merge key contains the year), so
-the steps partition by year naturally.  The driver only handles metadata
+the steps partition by year naturally.  Spark's driver only handles metadata
 -- year lists, delivery ids, per-year outcomes -- never data rows.
 
 A load's steps, each written before the next reads it (which also cuts

@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the merge and the delivery decoder, for small inputs."""
+"""Plain-Python versions of the merge and the delivery decoder, to check the Spark ones on small inputs."""
 
 from __future__ import annotations
 
