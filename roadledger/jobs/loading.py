@@ -14,7 +14,7 @@ from roadledger.operators import periods
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans import loads
 from roadledger.plans.loads import Workspace
-from roadledger.sources import deliveries
+from roadledger.sources import deliveries, zones
 from roadledger.sources.tables import read_records, read_table
 from roadledger.sources.workspace import new_run_dir, new_run_id
 
@@ -24,9 +24,22 @@ def _ws(spark: SparkSession, job: str) -> Workspace:
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned batches of the whole raw zone, as a plan (for reports that use them once)."""
     return clean_records(read_records(spark, data_dir, "death_records"))
 
 
+def _written_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned batches, written once to a run folder and read back.
+
+    Reports that use the batch in several branches (keyed rows, NULL-id
+    rows, key counts) read this copy, so cleaning does not run once per
+    branch.
+    """
+    ws = _ws(spark, "cleaned_batches")
+    zones.write_curated(clean_records(read_records(spark, data_dir, "death_records")), ws.curated)
+    return zones.read_curated(spark, ws.curated)
+
+
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_accidents")
 
@@ -64,12 +77,12 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: what the upsert changes, or that it fails."""
-    return merge_ops.change_summary(_fact(spark, data_dir), _batches(spark, data_dir))
+    return merge_ops.change_summary(_fact(spark, data_dir), _written_batches(spark, data_dir))
 
 
 def merge_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, which payload columns a reload would change for existing keys."""
-    return merge_ops.column_changes(_fact(spark, data_dir), _batches(spark, data_dir))
+    return merge_ops.column_changes(_fact(spark, data_dir), _written_batches(spark, data_dir))
 
 
 def yearly_load(spark: SparkSession, data_dir: str, year_be: int = 2555) -> DataFrame:
