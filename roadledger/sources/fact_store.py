@@ -73,6 +73,12 @@ class FactStore:
     def applied_tags(self) -> DataFrame:
         return self.pointers().select("batch_tag").where(F.col("batch_tag").isNotNull()).distinct()
 
+    def _next_seq(self) -> int:
+        """A publish sequence number above every one this store has seen, even if the clock steps back."""
+        self.current_pointers()
+        seen = max((seq for _, seq in self._latest.values()), default=0)
+        return max(time.time_ns(), seen + 1)
+
     def _append_pointers(self, rows: list[tuple]) -> None:
         if not rows:
             return
@@ -109,8 +115,8 @@ class FactStore:
     # -- writing ----------------------------------------------------------
     def adopt(self, location: str, years: list[int]) -> None:
         """Start (or extend) the store with ``years`` read in place from ``location``."""
-        now = time.time_ns()
-        self._append_pointers([(int(y), location, now, None, [], None) for y in years])
+        seq = self._next_seq()
+        self._append_pointers([(int(y), location, seq, None, [], None) for y in years])
 
     def publish(
         self,
@@ -138,11 +144,11 @@ class FactStore:
             .partitionBy("year_part")
             .parquet(version)
         )
-        now = time.time_ns()
+        seq = self._next_seq()
         entries = []
         for y in years:
             leaf = f"{version}/year_part={int(y)}"
             location = leaf if path_exists(self.spark, leaf) else None
             ids = (file_ids or {}).get(int(y), [])
-            entries.append((int(y), location, now, run_id, [int(i) for i in ids], batch_tag))
+            entries.append((int(y), location, seq, run_id, [int(i) for i in ids], batch_tag))
         self._append_pointers(entries)
