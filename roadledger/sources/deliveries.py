@@ -13,7 +13,7 @@ columns beyond the sixteen are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.charset import charset_name, decode_body, has_bom
@@ -21,6 +21,7 @@ from roadledger.functions.csvtext import split_fields, split_records, unquote
 from roadledger.schema import HEADER_ALIASES, RAW_COLUMNS, SOURCE_HEADERS
 
 DISTRICT_HEADER = "Acc Dist"
+DISTRICT_ALIASES = [alias for alias, canonical in HEADER_ALIASES.items() if canonical == DISTRICT_HEADER]
 
 
 def _canonical(name: Column) -> Column:
@@ -73,10 +74,9 @@ def audit(parsed: DataFrame) -> DataFrame:
     expected = _headers_literal()
     missing = F.array_sort(F.filter(expected, lambda h: ~F.array_contains(F.col("header"), h)))
     extra = F.array_sort(F.filter("header", lambda h: ~F.array_contains(expected, h)))
-    district = (
-        F.when(F.array_contains("raw_header", DISTRICT_HEADER), F.lit(DISTRICT_HEADER))
-        .when(F.array_contains("raw_header", "acc_district_name"), F.lit("acc_district_name"))
-    )
+    district = F.when(F.array_contains("raw_header", DISTRICT_HEADER), F.lit(DISTRICT_HEADER))
+    for alias in DISTRICT_ALIASES:
+        district = district.when(F.array_contains("raw_header", alias), F.lit(alias))
     return parsed.select(
         F.col("file_id").cast("long"),
         F.col("year_be").cast("int"),
@@ -97,8 +97,7 @@ def records(parsed: DataFrame) -> DataFrame:
     field is NULL.
     """
     accepted = parsed.where(F.forall("positions", lambda p: p > 0))
-    # Positions travel as scalar columns: an array computed per delivery and
-    # carried through the explode could be overwritten by the next delivery's.
+    # Each exploded line carries its delivery's sixteen header positions.
     pos = [F.col("positions")[i].alias(f"_p{i}") for i in range(len(RAW_COLUMNS))]
     lines = accepted.select("file_id", "year_be", *pos, F.explode("lines").alias("line"))
     fields = lines.select(
@@ -122,7 +121,7 @@ def rejected(audited: DataFrame) -> DataFrame:
     return audited.where(~F.col("accepted")).select("file_id", "year_be", "missing_columns")
 
 
-def read_delivery_files(spark, paths, manifest: DataFrame) -> DataFrame:
+def read_delivery_files(spark: SparkSession, paths: str | list[str], manifest: DataFrame) -> DataFrame:
     """Delivered CSV files as ``source_files`` rows (``file_id``, ``year_be``, ``file_name``, ``received_at``, ``body``).
 
     Files are read whole with Spark's ``binaryFile`` source and matched to
