@@ -84,25 +84,23 @@ def _distinct_values(df: DataFrame, column: str = "dead_year") -> list[int]:
     return sorted(int(r[column]) for r in df.select(column).distinct().collect() if r[column] is not None)
 
 
-def batch_counts(raw: DataFrame, curated: DataFrame) -> DataFrame:
-    """Rows read per batch year and rows written for it (batch year = ``dead_year`` + 543)."""
-    read = raw.groupBy("year_be").agg(F.count(F.lit(1)).alias("rows_read"))
-    written = curated.groupBy((F.col("dead_year") + BE_OFFSET).cast("int").alias("year_be")).agg(
-        F.count(F.lit(1)).alias("rows_written")
-    )
-    return read.join(written, "year_be", "full_outer").select(
-        "year_be",
-        F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
-        F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
-    )
-
-
 def transform_to_curated(spark: SparkSession, raw: DataFrame, ws: Workspace, run_id: int) -> DataFrame:
-    """Clean ``raw`` into curated batches, replacing those years; report counts per batch year."""
+    """Clean ``raw`` into curated batches, replacing those years; report counts per batch year.
+
+    One aggregate of the raw rows per batch year gives both the years to read
+    back and the rows read; one aggregate of the written rows gives the rows
+    written.  Both are a row per year, so the report is built from them.
+    """
     zones.write_curated(clean_records(raw), ws.curated)
-    batch_years = [y - BE_OFFSET for y in _distinct_values(raw, "year_be")]
-    curated = zones.read_curated(spark, ws.curated).where(F.col("dead_year").isin(batch_years))
-    zones.write_small(batch_counts(raw, curated), ws.report("batch_counts", run_id))
+    read = {int(r["year_be"]): int(r["n"]) for r in raw.groupBy("year_be").agg(F.count(F.lit(1)).alias("n")).collect()}
+    curated = zones.read_curated(spark, ws.curated).where(F.col("dead_year").isin([y - BE_OFFSET for y in read]))
+    written = {
+        int(r["dead_year"]) + BE_OFFSET: int(r["n"])
+        for r in curated.groupBy("dead_year").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    rows = [(y, read.get(y, 0), written.get(y, 0)) for y in sorted(set(read) | set(written))]
+    counts = spark.createDataFrame(rows, "year_be int, rows_read long, rows_written long")
+    zones.write_small(counts, ws.report("batch_counts", run_id))
     return curated
 
 

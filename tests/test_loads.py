@@ -124,3 +124,15 @@ def test_store_reads_only_current_pointers(spark, data_root):
     store.publish(fact.where("dead_year = 2012 AND age > 50"), [2012])
     expected = spark_rows(fact.where("dead_year = 2013 OR (dead_year = 2012 AND age > 50)"))
     assert spark_rows(store.read()) == expected
+
+
+def test_transform_reports_rows_read_and_written(spark, data_root):
+    d = f"{data_root}/odd"
+    ws = _ws(spark, "test_batch_counts")
+    raw = read_table(spark, d, "death_records")
+    curated = loads.transform_to_curated(spark, raw, ws, 7)
+    report = {r["year_be"]: (r["rows_read"], r["rows_written"]) for r in spark.read.parquet(ws.report("batch_counts", 7)).collect()}
+    read = {r["year_be"]: r["count"] for r in raw.groupBy("year_be").count().collect()}
+    written = {r["dead_year"] + 543: r["count"] for r in clean_records(raw).groupBy("dead_year").count().collect()}
+    assert report == {y: (read.get(y, 0), written.get(y, 0)) for y in set(read) | set(written)}
+    assert curated.count() == sum(written.values())
