@@ -114,3 +114,17 @@ def test_merge_plan_has_no_full_outer_join_or_python(spark, data_root):
     plan = M.merge(target, source, failed=[2016])._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_merge_with_a_hot_key_and_many_null_ids(spark):
+    """A third of the target shares one key; a third of the source has no id."""
+    # Invented rows: 300 copies of one key among 600 target rows; 200 NULL-id source rows.
+    target_rows = [("hot", 2012, i % 7) for i in range(300)] + [(f"k{i}", 2012, i) for i in range(300)]
+    source_rows = [("hot", 2012, 99)] + [(None, 2012, i) for i in range(200)] + [(f"k{i}", 2012, -i) for i in range(0, 400, 2)]
+    target = _fact_rows(spark, target_rows)
+    source = _fact_rows(spark, source_rows)
+    got = spark_rows(M.merge(target.repartition(8), source.repartition(8)))
+    expected = brute.merge(list(spark_rows(target).elements()), list(spark_rows(source).elements()))
+    assert got == expected, diff(got, expected)
+    summary = M.change_summary(target, source).collect()[0]
+    assert (summary["updated_rows"], summary["inserted_rows"]) == (300 + 150, 200 + 50)
