@@ -117,3 +117,29 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
         for r in [{"file_id": r["file_id"], "count": clean_records(raw.where(F.col("file_id") == r["file_id"])).count()}]
     }
     assert ages == {k: v for k, v in per_file.items() if v > 0}
+
+
+def test_delivery_audit_stream_reports_each_delivery_once_across_restarts(spark, data_root):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    d = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="roadledger-audit-")
+    arrivals = f"{root}/source_files"
+    os.makedirs(arrivals)
+    early, late = _split_table(d, "source_files", "file_id")
+    out, checkpoint = f"{root}/audit", f"{root}/ck"
+
+    def run():
+        monitors.delivery_audit_stream(monitors.table_stream(spark, arrivals), out, checkpoint).awaitTermination()
+
+    pq.write_table(early, f"{arrivals}/part-1.parquet")
+    run()
+    pq.write_table(late, f"{arrivals}/part-2.parquet")
+    run()
+    run()
+    got = spark_rows(spark.read.parquet(out))
+    assert got == spark_rows(loading.delivery_audit(spark, d))
+    assert max(got.values()) == 1
