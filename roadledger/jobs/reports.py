@@ -79,6 +79,11 @@ def report_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_age_sex(_fact(spark, data_dir))
 
 
+def report_age_band_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per ten-year age band and year."""
+    return reports.report_age_band_year(_fact(spark, data_dir))
+
+
 def report_risk_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Helmet and seat-belt flag counts per vehicle type."""
     return reports.report_risk_by_vehicle(_fact(spark, data_dir))

@@ -177,6 +177,12 @@ def report_age_sex(fact: DataFrame, width: int = AGE_BAND_WIDTH) -> DataFrame:
     return fact.groupBy("sex", band.alias("age_band")).agg(F.count(F.lit(1)).alias("dead_count"))
 
 
+def report_age_band_year(fact: DataFrame, width: int = AGE_BAND_WIDTH) -> DataFrame:
+    """Deaths per ten-year age band and year; NULL age is its own band, ages above 120 keep theirs."""
+    band = (F.floor(F.col("age") / width) * width).cast("long")
+    return fact.groupBy("dead_year", band.alias("age_band")).agg(F.count(F.lit(1)).alias("dead_count"))
+
+
 def report_risk_by_vehicle(fact: DataFrame) -> DataFrame:
     def flags(col: str, prefix: str):
         c = F.col(col)
