@@ -49,6 +49,7 @@ class FactStore:
         # Latest (location, seq) per year as last read or written by this
         # object; the store has one writer, so its own publishes keep it exact.
         self._latest: dict[int, tuple[str | None, int]] | None = None
+        self._applied: set[int] | None = None
 
     # -- pointers ---------------------------------------------------------
     def pointers(self) -> DataFrame:
@@ -70,6 +71,12 @@ class FactStore:
         """Deliveries whose rows some publish has applied (``file_id``)."""
         return self.pointers().select(F.explode("file_ids").alias("file_id")).distinct()
 
+    def applied_file_ids(self) -> set[int]:
+        """Ids of the deliveries some publish has applied, kept current by this object's publishes."""
+        if self._applied is None:
+            self._applied = {int(r["file_id"]) for r in self.applied_files().collect()}
+        return set(self._applied)
+
     def applied_tags(self) -> DataFrame:
         return self.pointers().select("batch_tag").where(F.col("batch_tag").isNotNull()).distinct()
 
@@ -85,8 +92,10 @@ class FactStore:
         self.current_pointers()
         df = self.spark.createDataFrame(rows, POINTER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.pointer_path)
-        for year, location, seq, *_ in rows:
+        for year, location, seq, _run, file_ids, _tag in rows:
             self._latest[int(year)] = (location, int(seq))
+            if self._applied is not None:
+                self._applied.update(int(i) for i in file_ids or [])
 
     # -- reading ----------------------------------------------------------
     def years(self) -> list[int]:

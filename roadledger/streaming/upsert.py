@@ -65,7 +65,7 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
     # reuse the cleaned, deduplicated batch, which is the one copy kept.
     cleaned = delivery_batches(spread(raw)).persist()
     try:
-        done = {int(r["file_id"]) for r in store.applied_files().collect()}
+        done = store.applied_file_ids()
         failed_before = {
             int(r["file_id"])
             for r in read_logs(spark, ws.load_log).where(F.col("status") == FAILED).select("file_id").collect()
