@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from roadledger.llm import jobs, mixing, near_duplicates, packing, personal_data, quality_rules
 from roadledger.llm.statistics import COUNTS, with_statistics, words
-from roadledger.llm.storage import shared_folder
+from roadledger.llm.storage import saved, shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     measured = with_statistics(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "lang"))
-    labelled = measured.select("doc_id", "lang", *COUNTS).join(jobs.labels(spark, sf_dir), "doc_id")
-    cutoffs = quality_rules.choose_cutoffs(labelled, F.col("quality") == 1, F.col("lang"))
-    return measured.where(~quality_rules.base_failed() & cutoffs.passes(F.col("lang"))).select("_row.*")
+    narrow = saved(measured.select("doc_id", "lang", *COUNTS))
+    cutoffs = quality_rules.choose_cutoffs(
+        narrow.join(jobs.labels(spark, sf_dir), "doc_id"), F.col("quality") == 1, F.col("lang"))
+    # The row number keeps Spark from moving the filter below the statistics, where it would
+    # compute each of them again for every use.
+    numbered = measured.withColumn("_number", F.monotonically_increasing_id())
+    good = (F.col("_number") >= 0) & ~quality_rules.base_failed() & cutoffs.passes(F.col("lang"))
+    return numbered.where(good).select("_row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
