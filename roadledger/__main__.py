@@ -1,8 +1,10 @@
 """Run one job from the command line.
 
-    python -m roadledger JOB DATA_DIR [--output PATH] [--show N]
+    python -m roadledger JOB DATA_DIR [--workspace PATH] [--output PATH] [--show N]
 
-``DATA_DIR`` holds the input tables as ``<name>.parquet``.  With
+``DATA_DIR`` holds the input tables as ``<name>.parquet``.  ``--workspace``
+names a kept folder in which loads add up and whose fact table the reports
+read.  With
 ``--output`` the result is written there as Parquet; otherwise its first
 rows are printed.
 """
@@ -14,6 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from roadledger.jobs import cleaning, loading, reports, streams
+from roadledger.sources.workspace import WORKSPACE_SETTING
 
 MODULES = (reports, cleaning, loading, streams)
 
@@ -30,10 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roadledger", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
+    parser.add_argument("--workspace")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"roadledger-{args.job}").getOrCreate()
+    if args.workspace:
+        spark.conf.set(WORKSPACE_SETTING, args.workspace)
     result = find_job(args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -1,7 +1,9 @@
 """Standard CSV text (RFC 4180 quoting) split with native regular expressions.
 
-Records end in LF, CRLF or CR outside quotes; a quoted field may hold
-commas, doubled quotes and line breaks.  Possessive quantifiers keep the
+Records end in LF or CRLF outside quotes; a quoted field may hold
+commas, doubled quotes and line breaks.  Only a field that starts with a
+quote is quoted: elsewhere a quote, like a lone CR, is ordinary text, and so
+is what follows a closing quote.  Possessive quantifiers keep the
 regex engine from backtracking or recursing per character, so long quoted
 fields are safe.
 """
@@ -12,16 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'[^,"\r\n]*+'
-_FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 
 # One record (group 1) and its line terminator.
-RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|$)"
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 # One field (group 1), starting at the start of the record or right after a
 # comma.  The comma is looked behind, not consumed, so an empty field (a
 # zero-length match) never swallows the delimiter of the next one.
-FIELD_PATTERN = rf"(?:^|(?<=,))({_QUOTED}|[^,]*+)"
+FIELD_PATTERN = rf"(?:^|(?<=,))((?:{_QUOTED})?+[^,]*+)"
 
 
 def split_records(text: Column) -> Column:
@@ -37,5 +39,7 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove the surrounding quotes of a quoted field and undouble its quotes."""
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.startswith('"') & (F.length(field) >= 2), inner).otherwise(field)
+    quoted = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    inner = F.regexp_replace(quoted.substr(F.lit(2), F.length(quoted) - 2), '""', '"')
+    rest = field.substr(F.length(quoted) + 1, F.length(field))
+    return F.when(quoted != "", F.concat(inner, rest)).otherwise(field)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadledger.schema import BE_OFFSET
 
 # Whole text d/M/yyyy or M/d/yyyy: one or two digits, one or two, four.
-SLASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+SLASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # Months with thirty days; February is handled by the leap rule; others have 31.
 THIRTY_DAY_MONTHS = (4, 6, 9, 11)

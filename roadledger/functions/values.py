@@ -28,10 +28,12 @@ def lenient_int(c: Column) -> Column:
 
     ``123``, ``123.0``, `` 123 `` and ``123.9`` all give 123.  Text that is
     not a decimal number, or whose integer part does not fit 32 bits, gives
-    NULL.  Parsing goes through a wide decimal, so no rounding happens
-    before the truncation.
+    NULL.  Parsing goes through a wide decimal, and decimals beyond its
+    eighteen places are cut off first, so no rounding happens before the
+    truncation.
     """
-    as_decimal = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("decimal(38,18)"))
+    cut = F.regexp_replace(F.trim(c), r"^([+-]?\d*\.\d{18})\d+\z", "$1")
+    as_decimal = F.when(c.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)"))
     return as_decimal.try_cast("int").cast("long")
 
 

@@ -9,7 +9,7 @@ from roadledger.operators import approximate, audits, quality
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans.loads import Workspace, stage_batch as stage_into, transform_to_curated
 from roadledger.sources import zones
-from roadledger.sources.tables import read_records
+from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import new_run_dir, new_run_id
 
 RAW_TABLE = "death_records"
@@ -17,7 +17,7 @@ DEFAULT_YEAR_BE = 2555
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, data_dir, RAW_TABLE)
+    return read_table(spark, data_dir, RAW_TABLE)
 
 
 def transform_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def age_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(new_run_dir(spark, "age_quality_check"))
     run_id = new_run_id()
     batch = transform_to_curated(spark, _raw(spark, data_dir), ws, run_id)
-    zones.write_small(quality.unexpected_values(batch), ws.report("age_unexpected_values", run_id))
+    zones.write_report(quality.unexpected_values(batch), ws.report("age_unexpected_values", run_id))
     result_path = ws.report("age_validation", run_id)
     quality.expect_between(batch).write.mode("overwrite").partitionBy("dead_year").parquet(result_path)
     stored = spark.read.parquet(result_path)

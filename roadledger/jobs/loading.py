@@ -1,8 +1,9 @@
 """Load jobs: deliveries, merges, reloads and rebuilds of the fact store.
 
-Each job runs in a fresh workspace under the shared root whose fact store
-starts from the input ``fact_accidents`` table; it returns the published
-table (or what it landed) after the load.
+Each job runs in the workspace that the setting ``roadledger.workspace``
+names, so that loads add up, or else in a fresh one under the shared root.
+A new workspace's fact store starts from the input ``fact_accidents`` table.
+A job returns the published table (or what it landed) after the load.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from roadledger.operators.cleaning import clean_records
 from roadledger.plans import loads
 from roadledger.plans.loads import Workspace
 from roadledger.sources import deliveries, zones
-from roadledger.sources.tables import read_records, read_table
-from roadledger.sources.workspace import new_run_dir, new_run_id
+from roadledger.sources.tables import read_table
+from roadledger.sources.workspace import new_run_dir, new_run_id, workspace_root
 
 
 def _ws(spark: SparkSession, job: str) -> Workspace:
-    return Workspace(new_run_dir(spark, job))
+    return Workspace(workspace_root(spark, job))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned batches of the whole raw zone, as a plan (for reports that use them once)."""
-    return clean_records(read_records(spark, data_dir, "death_records"))
+    return clean_records(read_table(spark, data_dir, "death_records"))
 
 
 def _written_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def _written_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, key counts) read this copy, so cleaning does not run once per
     branch.
     """
-    ws = _ws(spark, "cleaned_batches")
-    zones.write_curated(clean_records(read_records(spark, data_dir, "death_records")), ws.curated)
+    ws = Workspace(new_run_dir(spark, "cleaned_batches"))
+    zones.write_curated(clean_records(read_table(spark, data_dir, "death_records")), ws.curated)
     return zones.read_curated(spark, ws.curated)
 
 
@@ -47,12 +48,12 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode new deliveries and land accepted ones in the raw zone."""
     ws = _ws(spark, "extract_deliveries")
-    return loads.extract_deliveries(spark, read_records(spark, data_dir, "source_files"), ws, new_run_id())
+    return loads.extract_deliveries(spark, read_table(spark, data_dir, "source_files"), ws, new_run_id())
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charset, header variant, missing and extra columns, rows and acceptance per delivery."""
-    return deliveries.audit(deliveries.parse_bodies(read_records(spark, data_dir, "source_files")))
+    return deliveries.audit(deliveries.parse_bodies(read_table(spark, data_dir, "source_files")))
 
 
 def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:

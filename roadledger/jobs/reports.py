@@ -1,16 +1,26 @@
-"""Report jobs over the stored fact table ``fact_accidents``."""
+"""Report jobs over the fact table.
+
+With the setting ``roadledger.workspace``, reports read what the loads
+published there; otherwise, or before the first load, the input table
+``fact_accidents``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators import approximate, quality, reports
+from roadledger.plans.loads import Workspace, open_store
 from roadledger.sources.tables import read_table
+from roadledger.sources.workspace import WORKSPACE_SETTING
 
 FACT_TABLE = "fact_accidents"
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    workspace = spark.conf.get(WORKSPACE_SETTING, None)
+    if workspace:
+        return open_store(spark, Workspace(workspace.rstrip("/")), data_dir).read()
     return read_table(spark, data_dir, FACT_TABLE)
 
 

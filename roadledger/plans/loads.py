@@ -19,6 +19,8 @@ lineage):
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ from roadledger.schema import BE_OFFSET
 from roadledger.sources import deliveries, zones
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
-from roadledger.sources.tables import read_records, read_table, table_path
+from roadledger.sources.tables import read_table, table_path
 from roadledger.sources.workspace import new_run_id, remove_own_path
 
 
@@ -91,8 +93,10 @@ def transform_to_curated(spark: SparkSession, raw: DataFrame, ws: Workspace, run
     back and the rows read; one aggregate of the written rows gives the rows
     written.  Both are a row per year, so the report is built from them.
     """
-    zones.write_curated(clean_records(raw), ws.curated)
     read = {int(r["year_be"]): int(r["n"]) for r in raw.groupBy("year_be").agg(F.count(F.lit(1)).alias("n")).collect()}
+    folders = [f"dead_year={y - BE_OFFSET}" for y in read]
+    zones.empty_partitions(spark, ws.curated, folders, zones.CURATED_SCHEMA, "parquet")
+    zones.write_curated(clean_records(raw), ws.curated)
     curated = zones.read_curated(spark, ws.curated).where(F.col("dead_year").isin([y - BE_OFFSET for y in read]))
     written = {
         int(r["dead_year"]) + BE_OFFSET: int(r["n"])
@@ -138,7 +142,7 @@ def merge_staged(
     conflicts = merge_ops.key_conflicts(target, staged)
     failed = _distinct_values(conflicts)
     if failed:
-        zones.write_small(conflicts, ws.report("merge_conflicts", run_id))
+        zones.write_report(conflicts, ws.report("merge_conflicts", run_id))
     ok = [y for y in years if y not in failed]
     if ok:
         merged = merge_ops.apply_merge(target.where(F.col("dead_year").isin(ok)), staged.where(F.col("dead_year").isin(ok)))
@@ -169,14 +173,27 @@ def _log_outcomes(spark: SparkSession, ws: Workspace, run_id: int, started: _dt.
         append_log(spark, ws.load_log, run_id, df, started)
 
 
+@contextmanager
+def _logged_if_failed(
+    spark: SparkSession, ws: Workspace, run_id: int, started: _dt.datetime, loads: list[tuple[int, int]]
+) -> Iterator[None]:
+    """Log every ``(file_id, year_be)`` as failed when the load inside raises, and raise again."""
+    try:
+        yield
+    except Exception:
+        _log_outcomes(spark, ws, run_id, started, [(f, y, FAILED) for f, y in loads])
+        raise
+
+
 def yearly_load(spark: SparkSession, data_dir: str, ws: Workspace, year_be: int = 2555) -> DataFrame:
     """Reload one Buddhist-Era year from the raw zone into the fact store and log the run."""
     started = _dt.datetime.now(_dt.timezone.utc)
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
-    raw = read_records(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
+    raw = read_table(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
     files = _distinct_values(raw, "file_id")
-    outcome = load_raw_years(spark, raw, store, ws, run_id)
+    with _logged_if_failed(spark, ws, run_id, started, [(f, year_be) for f in files]):
+        outcome = load_raw_years(spark, raw, store, ws, run_id)
     status = FAILED if outcome.failed_years else SUCCESS
     _log_outcomes(spark, ws, run_id, started, [(f, year_be, status) for f in files])
     return store.read()
@@ -191,8 +208,10 @@ def reload_republished_years(spark: SparkSession, data_dir: str, ws: Workspace)
     republished = manifest.where(F.col("version") >= 2).select("file_id", "year_be").distinct().collect()
     years = sorted({int(r["year_be"]) for r in republished})
     if years:
-        raw = read_records(spark, data_dir, "death_records").where(F.col("year_be").isin(years))
-        outcome = load_raw_years(spark, raw, store, ws, run_id)
+        raw = read_table(spark, data_dir, "death_records").where(F.col("year_be").isin(years))
+        attempted = [(int(r["file_id"]), int(r["year_be"])) for r in republished]
+        with _logged_if_failed(spark, ws, run_id, started, attempted):
+            outcome = load_raw_years(spark, raw, store, ws, run_id)
         failed_be = {y + BE_OFFSET for y in outcome.failed_years}
         rows = [
             (int(r["file_id"]), int(r["year_be"]), FAILED if int(r["year_be"]) in failed_be else SUCCESS)
@@ -206,7 +225,7 @@ def merge_all(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Merge the cleaned batches of the whole raw zone into the fact store, year by year."""
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
-    raw = read_records(spark, data_dir, "death_records")
+    raw = read_table(spark, data_dir, "death_records")
     load_raw_years(spark, raw, store, ws, run_id)
     return store.read()
 
@@ -215,7 +234,7 @@ def rebuild_fact(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     """Rebuild the fact store from the whole raw zone, replacing every year at once."""
     run_id = new_run_id()
     store = FactStore(spark, ws.store)
-    raw = read_records(spark, data_dir, "death_records")
+    raw = read_table(spark, data_dir, "death_records")
     curated = transform_to_curated(spark, raw, ws, run_id)
     new_years = _distinct_values(curated)
     old_years = store.years()
@@ -230,9 +249,12 @@ def extract_deliveries(spark: SparkSession, source_files: DataFrame, ws: Workspa
     """
     parsed = deliveries.parse_bodies(source_files)
     audited = deliveries.audit(parsed)
-    zones.write_small(audited, ws.report("delivery_audit", run_id))
+    zones.write_report(audited, ws.report("delivery_audit", run_id))
     audit_back = spark.read.parquet(ws.report("delivery_audit", run_id))
-    zones.write_small(deliveries.rejected(audit_back), ws.report("rejected_deliveries", run_id))
+    zones.write_report(deliveries.rejected(audit_back), ws.report("rejected_deliveries", run_id))
+    without_rows = audit_back.where("accepted and data_rows = 0").select("year_be", "file_id").collect()
+    folders = [f"year_be={r['year_be']}/file_id={r['file_id']}" for r in without_rows]
+    zones.empty_partitions(spark, ws.raw, folders, zones.RAW_SCHEMA, "csv")
     zones.write_raw_zone(deliveries.records(parsed), ws.raw)
     landed = [int(r["file_id"]) for r in audit_back.where("accepted").select("file_id").collect()]
     return zones.read_raw_zone(spark, ws.raw).where(F.col("file_id").isin(landed))
@@ -265,20 +287,22 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     recover_applied(spark, store, ws, read_logs(spark, given_log, ws.load_log))
     log = read_logs(spark, given_log, ws.load_log)
     manifest = read_table(spark, data_dir, "file_manifest")
-    bodies = read_records(spark, data_dir, "source_files")
+    bodies = read_table(spark, data_dir, "source_files")
     pending = pending_periods(manifest, log).join(bodies.select("file_id"), "file_id", "left_semi")
     pending_rows = pending.select("file_id", "year_be").collect()
     if not pending_rows:
         return store.read()
     ids = [int(r["file_id"]) for r in pending_rows]
-    landed = extract_deliveries(spark, bodies.where(F.col("file_id").isin(ids)), ws, run_id)
-    audit_rows = spark.read.parquet(ws.report("delivery_audit", run_id)).select("file_id", "accepted").collect()
-    accepted = {int(r["file_id"]) for r in audit_rows if r["accepted"]}
-    by_year: dict[int, list[int]] = {}
-    for r in pending_rows:
-        if int(r["file_id"]) in accepted:
-            by_year.setdefault(int(r["year_be"]) - BE_OFFSET, []).append(int(r["file_id"]))
-    outcome = load_raw_years(spark, landed, store, ws, run_id, file_ids=by_year)
+    attempted = [(int(r["file_id"]), int(r["year_be"])) for r in pending_rows]
+    with _logged_if_failed(spark, ws, run_id, started, attempted):
+        landed = extract_deliveries(spark, bodies.where(F.col("file_id").isin(ids)), ws, run_id)
+        audit_rows = spark.read.parquet(ws.report("delivery_audit", run_id)).select("file_id", "accepted").collect()
+        accepted = {int(r["file_id"]) for r in audit_rows if r["accepted"]}
+        by_year: dict[int, list[int]] = {}
+        for r in pending_rows:
+            if int(r["file_id"]) in accepted:
+                by_year.setdefault(int(r["year_be"]) - BE_OFFSET, []).append(int(r["file_id"]))
+        outcome = load_raw_years(spark, landed, store, ws, run_id, file_ids=by_year)
     failed_be = {y + BE_OFFSET for y in outcome.failed_years}
     rows = []
     for r in pending_rows:

@@ -5,7 +5,8 @@ splitting are native expressions on that row: the body becomes text (UTF-8
 when valid, else TIS-620), the text becomes an array of records under
 standard CSV quoting, and the header row is matched *by name* to the
 sixteen source headers (``acc_district_name`` standing for ``Acc Dist``).
-Records then explode into one row each and are parsed in parallel.
+Records then explode into one row each and are dealt to all tasks, which
+parse them in parallel.
 
 A delivery lacking any source header is rejected and yields no rows;
 columns beyond the sixteen are dropped.
@@ -99,7 +100,8 @@ def records(parsed: DataFrame) -> DataFrame:
     accepted = parsed.where(F.forall("positions", lambda p: p > 0))
     # Each exploded line carries its delivery's sixteen header positions.
     pos = [F.col("positions")[i].alias(f"_p{i}") for i in range(len(RAW_COLUMNS))]
-    lines = accepted.select("file_id", "year_be", *pos, F.explode("lines").alias("line"))
+    lines = accepted.select("file_id", "year_be", *pos, F.posexplode("lines").alias("_number", "line"))
+    lines = lines.repartition("file_id", "_number")
     fields = lines.select(
         "file_id", "year_be", *[f"_p{i}" for i in range(len(RAW_COLUMNS))],
         F.transform(split_fields(F.col("line")), unquote).alias("f"),

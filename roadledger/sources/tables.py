@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,40 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-# Compressed input bytes that make one task's worth of per-row parsing.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
-    """Spread a scan whose splits are far fewer than its size and the cluster warrant.
-
-    A table held in a few large row groups (or a few large delivery bodies)
-    would otherwise run its per-row parsing in a handful of tasks.  The
-    target is one task per ``bytes_per_task`` of input (from the plan's
-    size estimate), capped at the cluster's cores; the scan is spread only
-    when that at least doubles its parallelism.  A large table, already
-    scanned in many splits, passes through untouched, so no shuffle is
-    added where the scan is parallel.
-
-    Rows are hash-partitioned on their scan position rather than dealt
-    round-robin: round-robin sorts every row before the shuffle to stay
-    deterministic on retry, while the position is already deterministic
-    (it derives from the split and the row's place in it).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # sessions without RDD or plan access keep the scan's own split
-        return df
-    target = min(cores, max(1, -(-size // bytes_per_task)))
-    if target < 2 * splits:
-        return df
-    return df.repartition(target, F.monotonically_increasing_id())
-
-
-def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows need heavy per-row parsing, spread across the cluster's cores."""
-    return spread(read_table(spark, data_dir, name))

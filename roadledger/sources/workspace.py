@@ -2,8 +2,10 @@
 
 Written zones live under one shared root that every executor can reach:
 the ``roadledger.root`` setting if present, else the cluster's
-``spark.checkpoint.dir``.  Only when neither is set (a local session) is a
-default checkpoint folder chosen, under the session's warehouse folder.
+checkpoint folder, as the application or ``spark.checkpoint.dir`` set it.
+Only a local session without either gets a default, under its warehouse
+folder; on a cluster, where machines would not see each other's files, that
+is an error.
 """
 
 from __future__ import annotations
@@ -14,17 +16,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 ROOT_SETTING = "roadledger.root"
+WORKSPACE_SETTING = "roadledger.workspace"
 
 
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(ROOT_SETTING, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not checkpoint:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"set {ROOT_SETTING} or spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         checkpoint = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(checkpoint)
+        context.setCheckpointDir(checkpoint)
     return f"{checkpoint.rstrip('/')}/roadledger"
 
 
@@ -34,6 +40,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def workspace_root(spark: SparkSession, job: str) -> str:
+    """The kept workspace that the session names, else a fresh folder for this run of ``job``."""
+    return (spark.conf.get(WORKSPACE_SETTING, None) or new_run_dir(spark, job)).rstrip("/")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadledger.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
+from roadledger.sources.workspace import path_exists
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
+CURATED_SCHEMA = T.StructType([f for f in FACT_SCHEMA.fields if f.name != "dead_year"])
+
 RAW_ZONE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
     + [T.StructField("year_be", T.IntegerType(), True), T.StructField("file_id", T.LongType(), True)]
@@ -47,6 +51,18 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, folders: list[str], schema: T.StructType, format: str) -> None:
+    """Replace the contents of partition folders under ``path`` by no rows, where they exist.
+
+    A dynamic overwrite leaves a folder alone when the new data has no row for
+    it, so its old rows would come back.
+    """
+    options = CSV_OPTIONS if format == "csv" else {}
+    for folder in folders:
+        if path_exists(spark, f"{path}/{folder}"):
+            spark.createDataFrame([], schema).write.mode("overwrite").options(**options).format(format).save(f"{path}/{folder}")
+
+
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed CSV back as text columns plus ``year_be`` and ``file_id``."""
     return spark.read.schema(RAW_ZONE_SCHEMA).options(**CSV_OPTIONS).csv(path)
@@ -100,6 +116,11 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return conform_to_fact_schema(spark.read.schema(FACT_SCHEMA).parquet(path))
 
 
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a run's report in parallel: the tasks that compute it also write it."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_small(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a small result (counts, reports, log rows) as one Parquet file."""
+    """Write rows that Spark's driver already holds (counts, log rows) as one Parquet file."""
     df.coalesce(1).write.mode(mode).parquet(path)
