@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 
 from .ragged_bpe import RaggedBpe
 
-#: Distinct pieces that a worker remembers; beyond it the table starts anew.
-REMEMBERED = 1_200_000
+#: Distinct pieces that a worker remembers for good (about 200 bytes each); later ones are
+#: dropped again after use.  The first ones to come are mostly the frequent ones.
+REMEMBERED = 400_000
 #: Pieces merged at once.
 BATCH = 20_000
 
@@ -40,18 +41,29 @@ PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@\[-`{-~]+")
 PLAIN_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
-class PieceCounts(dict):
-    """Number of tokens of each piece of text under a byte-level vocabulary."""
+class Remembered(dict):
+    """Results by piece of text, of bounded size."""
 
     def __init__(self, path: str):
         super().__init__()
         self.rules = RaggedBpe(path)
+        self.passing: list[str] = []
+
+    def unknown(self, pieces: set[str]) -> list[str]:
+        """The pieces to work out now, after forgetting those that came when the table was full."""
+        for piece in self.passing:
+            self.pop(piece, None)
+        new = [p for p in pieces if p not in self]
+        self.passing = new if len(self) >= REMEMBERED else []
+        return new
+
+
+class PieceCounts(Remembered):
+    """Number of tokens of each piece of text under a byte-level vocabulary."""
 
     def learn(self, pieces: set[str]) -> None:
         """Count all of `pieces`; afterwards each of them can be looked up."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        todo = [p for p in pieces if p not in self]
+        todo = self.unknown(pieces)
         for at in range(0, len(todo), BATCH):
             some = todo[at:at + BATCH]
             split = [PRE_TOKENS.findall(p) for p in some]
@@ -60,22 +72,20 @@ class PieceCounts(dict):
             self.update(zip(some, np.bincount(owner, counts, len(some)).astype(int).tolist(), strict=True))
 
 
-class WordIds(dict):
+class WordIds(Remembered):
     """Little-endian 32-bit ids of each word under a lower-casing vocabulary with word ends.
 
     Plain Latin words go through the batched merges, all others through the library.
     """
 
     def __init__(self, path: str):
-        super().__init__()
-        self.rules = RaggedBpe(path)
+        super().__init__(path)
         self.library = Tokenizer.from_file(path)
 
     def learn(self, words: set[str]) -> None:
         """Encode all of `words`; afterwards each of them can be looked up."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        plain = [w for w in words if w not in self and PLAIN.fullmatch(w)]
+        new = self.unknown(words)
+        plain = [w for w in new if PLAIN.fullmatch(w)]
         for at in range(0, len(plain), BATCH):
             some = plain[at:at + BATCH]
             split = [PLAIN_PARTS.findall(w.lower()) for w in some]
@@ -84,13 +94,13 @@ class WordIds(dict):
             ends = (4 * np.cumsum(np.bincount(owner, counts, len(some)).astype(int))).tolist()
             data = ids.astype("<u4").tobytes()
             self.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
-        others = [w for w in words if w not in self]
+        others = [w for w in new if w not in self]
         for word, found in zip(others, self.library.encode_batch(others, add_special_tokens=False), strict=True):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
 
 #: Characters of text looked up together, so that new pieces are merged in large batches.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 
 
 def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
