@@ -23,7 +23,7 @@ from .ragged_bpe import RaggedBpe
 
 #: Distinct pieces that a worker remembers for good (about 200 bytes each); later ones are
 #: dropped again after use.  The first ones to come are mostly the frequent ones.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 #: Pieces merged at once.
 BATCH = 20_000
 
@@ -100,7 +100,7 @@ class WordIds(Remembered):
 
 
 #: Characters of text looked up together, so that new pieces are merged in large batches.
-TOGETHER = 400_000
+TOGETHER = 1_000_000
 
 
 def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
