@@ -96,6 +96,60 @@ def merge(target: DataFrame, source: DataFrame, failed: list[int] | None = None)
     return merged.unionByName(target.where(~in_years).select(*FACT_COLUMNS))
 
 
+def failed_batches(target: DataFrame, batches: DataFrame) -> DataFrame:
+    """Batches that change nothing when all are merged one after another: ``dead_year``, ``turn``.
+
+    ``batches`` holds fact rows with ``turn``, the number of their batch in its year.  A batch
+    fails if it carries a key twice that the target, or an earlier batch that did not fail
+    itself, has brought in.  Only keys decide that, so no batch is merged to find out.
+    """
+    uses = _keyed(batches).groupBy(*MERGE_KEY, "turn").agg(F.count(F.lit(1)).alias("n"))
+    repeated = (
+        uses.groupBy(*MERGE_KEY).agg(F.max("n").alias("most"), F.collect_list(F.struct("turn", "n")).alias("uses"))
+        .where("most >= 2")
+    )
+    old_keys = _keyed(target).select(*MERGE_KEY).distinct().withColumn("old", F.lit(True))
+    doubtful = (
+        repeated.join(old_keys, MERGE_KEY, "left")
+        .select("dead_year", "old", "uses", F.explode(F.filter("uses", lambda u: u["n"] >= 2)).alias("use"))
+        .select(
+            "dead_year", F.col("use.turn").alias("turn"), F.coalesce("old", F.lit(False)).alias("old"),
+            F.explode_outer(F.expr("transform(filter(uses, u -> u.turn < use.turn), u -> u.turn)")).alias("earlier"),
+        )
+        .groupBy("dead_year", "turn").agg(F.bool_or("old").alias("old"), F.collect_set("earlier").alias("earlier"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "old", "earlier")))
+
+    def judge(failed: Column, batch: Column) -> Column:
+        brought_in = F.exists(batch["earlier"], lambda turn: ~F.array_contains(failed, turn))
+        return F.when(batch["old"] | brought_in, F.array_append(failed, batch["turn"])).otherwise(failed)
+
+    return (
+        doubtful.groupBy("dead_year").agg(in_order.alias("batches"))
+        .select("dead_year", F.explode(F.aggregate("batches", F.array().cast("array<int>"), judge)).alias("turn"))
+    )
+
+
+def as_one_batch(batches: DataFrame, failed: DataFrame) -> DataFrame:
+    """One batch that changes the target as ``batches`` do in turn, without the ``failed`` ones.
+
+    A key takes the values of the last batch that has it.  If an earlier one inserted several
+    rows of the key, each of them takes those values.
+    """
+    applied = batches.join(failed, ["dead_year", "turn"], "left_anti")
+    last = (
+        _keyed(applied).groupBy(*MERGE_KEY, "turn").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*MERGE_KEY).agg(
+            F.max("turn").alias("turn"),
+            F.when(F.count(F.lit(1)) > 1, F.min_by("n", "turn")).otherwise(1).alias("copies"))
+    )
+    keyed = (
+        _keyed(applied).join(last, [*MERGE_KEY, "turn"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    )
+    return keyed.select(*FACT_COLUMNS).unionByName(_unkeyed(applied).select(*FACT_COLUMNS))
+
+
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per year: rows before, status, updated and inserted rows, rows after."""
     failed = key_conflicts(target, source).select("dead_year").distinct().withColumn("_failed", F.lit(True))

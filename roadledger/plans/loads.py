@@ -64,6 +64,10 @@ class Workspace:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def streamed(self) -> str:
+        return f"{self.root}/streamed"
+
     def staging(self, run_id: int) -> str:
         return f"{self.root}/staging/run={run_id}"
 
@@ -128,14 +132,9 @@ def merge_staged(
     ws: Workspace,
     run_id: int,
     file_ids: dict[int, list[int]] | None = None,
-    batch_tag: str | None = None,
-    years: list[int] | None = None,
 ) -> MergeOutcome:
-    """Merge a staged batch into the store; publish conflict-free years, report failed ones.
-
-    ``years`` lists the batch's years when the caller knows them already.
-    """
-    years = _distinct_values(staged) if years is None else sorted(years)
+    """Merge a staged batch into the store; publish conflict-free years, report failed ones."""
+    years = _distinct_values(staged)
     if not years:
         return MergeOutcome([], [])
     target = store.read(years)
@@ -146,7 +145,7 @@ def merge_staged(
     ok = [y for y in years if y not in failed]
     if ok:
         merged = merge_ops.apply_merge(target.where(F.col("dead_year").isin(ok)), staged.where(F.col("dead_year").isin(ok)))
-        store.publish(merged, ok, run_id=run_id, file_ids=file_ids, batch_tag=batch_tag)
+        store.publish(merged, ok, run_id=run_id, file_ids=file_ids)
     return MergeOutcome(ok, failed)
 
 

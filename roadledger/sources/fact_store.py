@@ -49,7 +49,6 @@ class FactStore:
         # Latest (location, seq) per year as last read or written by this
         # object; the store has one writer, so its own publishes keep it exact.
         self._latest: dict[int, tuple[str | None, int]] | None = None
-        self._applied: set[int] | None = None
 
     # -- pointers ---------------------------------------------------------
     def pointers(self) -> DataFrame:
@@ -71,14 +70,24 @@ class FactStore:
         """Deliveries whose rows some publish has applied (``file_id``)."""
         return self.pointers().select(F.explode("file_ids").alias("file_id")).distinct()
 
-    def applied_file_ids(self) -> set[int]:
-        """Ids of the deliveries some publish has applied, kept current by this object's publishes."""
-        if self._applied is None:
-            self._applied = {int(r["file_id"]) for r in self.applied_files().collect()}
-        return set(self._applied)
+    def locations_before(self, tag: str, years: list[int]) -> dict[int, str | None]:
+        """Where ``years`` were before the publishes tagged ``tag``.
 
-    def applied_tags(self) -> DataFrame:
-        return self.pointers().select("batch_tag").where(F.col("batch_tag").isNotNull()).distinct()
+        Raises ValueError if another load published one of them since the first of those.
+        """
+        ours = F.col("batch_tag").eqNullSafe(tag)
+        rows = (
+            self.pointers().where(F.col("dead_year").isin(years)).groupBy("dead_year")
+            .agg(
+                F.max_by(F.when(~ours, F.col("location")), F.when(~ours, F.col("seq"))).alias("location"),
+                F.max(F.when(~ours, F.col("seq"))).alias("before"),
+                F.min(F.when(ours, F.col("seq"))).alias("since"))
+            .collect()
+        )
+        mixed = sorted(r["dead_year"] for r in rows if None not in (r["before"], r["since"]) and r["before"] > r["since"])
+        if mixed:
+            raise ValueError(f"another load published the years {mixed} after {tag} did; start it in a new workspace")
+        return {int(r["dead_year"]): r["location"] for r in rows}
 
     def _next_seq(self) -> int:
         """A publish sequence number above every one this store has seen, even if the clock steps back."""
@@ -92,10 +101,8 @@ class FactStore:
         self.current_pointers()
         df = self.spark.createDataFrame(rows, POINTER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.pointer_path)
-        for year, location, seq, _run, file_ids, _tag in rows:
+        for year, location, seq, *_ in rows:
             self._latest[int(year)] = (location, int(seq))
-            if self._applied is not None:
-                self._applied.update(int(i) for i in file_ids or [])
 
     # -- reading ----------------------------------------------------------
     def years(self) -> list[int]:
@@ -103,11 +110,18 @@ class FactStore:
 
     def read(self, years: list[int] | None = None) -> DataFrame:
         """The current table, or only ``years`` of it (other years are never scanned)."""
+        current = {int(r["dead_year"]): r["location"] for r in self.current_pointers()}
+        return self._read({y: at for y, at in current.items() if years is None or y in years})
+
+    def read_before(self, tag: str, years: list[int]) -> DataFrame:
+        """``years`` as they were before the publishes tagged ``tag``."""
+        return self._read(self.locations_before(tag, years))
+
+    def _read(self, locations: dict[int, str | None]) -> DataFrame:
         by_location: dict[str, list[int]] = {}
-        for r in self.current_pointers():
-            if r["location"] is None or (years is not None and r["dead_year"] not in years):
-                continue
-            by_location.setdefault(r["location"], []).append(int(r["dead_year"]))
+        for year, location in locations.items():
+            if location is not None:
+                by_location.setdefault(location, []).append(year)
         out = None
         for location, ys in sorted(by_location.items()):
             part = (

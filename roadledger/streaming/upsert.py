@@ -1,18 +1,15 @@
 """Keep the fact store current as raw records arrive: one upsert per delivery.
 
-Each micro-batch is handled by ``foreachBatch``.  Its deliveries are
-applied in order of their earliest ``landed_at`` (ties by ``file_id``),
-each as its own batch: cleaned with the delivery's year as batch year,
-deduplicated within the delivery, merged like one year of the upsert.
-
-Deliveries of different years never touch the same rows, so a
-micro-batch is applied in rounds: round *k* merges the *k*-th delivery of
-every year together in one Spark job and publishes those years at once.
-
-Replays are harmless: every publish records the deliveries it applied, and
-deliveries already recorded (or logged as failed) are skipped, so NULL-id
-rows are never inserted twice.  A micro-batch is expected to hold whole
-deliveries, as it does when each delivery lands as one set of files.
+The result is that of merging whole deliveries one after another, in order of
+their earliest ``landed_at`` (ties by ``file_id``), each cleaned and deduplicated
+as its own batch.  It does not depend on how the rows arrive: a delivery may be
+split over micro-batches, or come after one that landed later.
+
+For that, the cleaned rows of all deliveries are kept in the workspace.  Each
+micro-batch adds its rows, then rebuilds the years it touches: from the version
+before the stream, with all deliveries so far folded into one merge, so a year is
+written once however many deliveries it has.  A replayed micro-batch adds rows
+that are there already and so changes nothing, rows without an id included.
 """
 
 from __future__ import annotations
@@ -20,92 +17,91 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.cleaning import type_records
+from roadledger.operators.merge import apply_merge, as_one_batch, failed_batches
 from roadledger.operators.periods import FAILED, SUCCESS
-from roadledger.plans.loads import Workspace, merge_staged
-from roadledger.schema import BE_OFFSET, FACT_COLUMNS
+from roadledger.plans.loads import Workspace
+from roadledger.schema import BE_OFFSET, FACT_COLUMNS, FACT_SCHEMA
+from roadledger.sources import zones
 from roadledger.sources.fact_store import FactStore
-from roadledger.sources.load_log import append_log, read_logs
-from roadledger.sources.workspace import new_run_id
-
-
-def delivery_batches(raw: DataFrame) -> DataFrame:
-    """Cleaned rows with ``file_id``, deduplicated within each delivery."""
-    typed = type_records(raw, keep=("year_be", "file_id"))
-    return typed.where("passes_filters").select("file_id", *FACT_COLUMNS).dropDuplicates()
-
-
-def delivery_order(raw: DataFrame) -> list[tuple[int, int]]:
-    """``(file_id, year_be)`` of the micro-batch's deliveries, in application order (metadata only)."""
-    firsts = raw.groupBy("file_id", "year_be").agg(F.min("landed_at").alias("first"))
-    return [(int(r["file_id"]), int(r["year_be"])) for r in firsts.orderBy("first", "file_id").collect()]
+from roadledger.sources.load_log import append_log
+from roadledger.sources.workspace import new_run_id, remove_own_path
+
+#: Marks the store's versions that the stream published.
+STREAM_TAG = "stream_upsert"
+
+ARRIVAL_SCHEMA = "file_id long, landed_at timestamp, dead_year long"
+ROW_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("file_id", T.LongType())])
+
+
+def keep_rows(ws: Workspace, raw: DataFrame) -> list[int]:
+    """Add a micro-batch to the workspace's streamed deliveries; returns the years it touches."""
+    dead_year = (F.col("year_be") - BE_OFFSET).cast("long").alias("dead_year")
+    arrivals = raw.groupBy(F.col("file_id").cast("long").alias("file_id"), dead_year).agg(
+        F.min(F.col("landed_at").cast("timestamp")).alias("landed_at"))
+    arrivals.write.mode("append").parquet(f"{ws.streamed}/arrivals")
+    rows = type_records(raw, keep=("year_be", "file_id")).where("passes_filters")
+    (
+        rows.select(*FACT_COLUMNS, F.col("file_id").cast("long")).withColumn("year_part", F.col("dead_year"))
+        .hint("rebalance", "year_part")
+        .write.mode("append").partitionBy("year_part").parquet(f"{ws.streamed}/rows")
+    )
+    return sorted(int(r["dead_year"]) for r in raw.select(dead_year).distinct().collect())
 
 
-def rounds(order: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Split deliveries into rounds holding at most one delivery per year, order kept per year."""
-    out: list[list[tuple[int, int]]] = []
-    seen: dict[int, int] = {}
-    for fid, year in order:
-        k = seen.get(year, 0)
-        seen[year] = k + 1
-        if k == len(out):
-            out.append([])
-        out[k].append((fid, year))
-    return out
+def streamed_batches(spark: SparkSession, ws: Workspace, years: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The deliveries of ``years`` so far with their ``turn`` in the year, and their distinct rows."""
+    arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{ws.streamed}/arrivals")
+    turn = F.row_number().over(W.partitionBy("dead_year").orderBy("landed_at", "file_id"))
+    deliveries = (
+        arrivals.where(F.col("dead_year").isin(years))
+        .groupBy("dead_year", "file_id").agg(F.min("landed_at").alias("landed_at"))
+        .select("dead_year", "file_id", turn.alias("turn"))
+    )
+    schema = T.StructType([*ROW_SCHEMA.fields, T.StructField("year_part", T.LongType())])
+    rows = spark.read.schema(schema).parquet(f"{ws.streamed}/rows").where(F.col("year_part").isin(years))
+    distinct = rows.select(*FACT_COLUMNS, "file_id").dropDuplicates()
+    return deliveries, distinct.join(deliveries, ["dead_year", "file_id"]).select(*FACT_COLUMNS, "turn")
 
 
-def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame, batch_id: int, tag: str) -> None:
+def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame) -> None:
+    """Take in a micro-batch of raw records and publish the years it touches, all at once."""
     started = _dt.datetime.now(_dt.timezone.utc)
     run_id = new_run_id()
-    # The order needs three columns, so it reads only those; the rounds all
-    # reuse the cleaned, deduplicated batch, which is the one copy kept.
-    cleaned = delivery_batches(raw).persist()
+    years = keep_rows(ws, raw)
+    if not years:
+        return
+    deliveries, batches = streamed_batches(spark, ws, years)
+    batches.write.parquet(ws.staging(run_id))
     try:
-        done = store.applied_file_ids()
-        failed_before = {
-            int(r["file_id"])
-            for r in read_logs(spark, ws.load_log).where(F.col("status") == FAILED).select("file_id").collect()
-        }
-        order = [d for d in delivery_order(raw) if d[0] not in done and d[0] not in failed_before]
-        for k, round_ in enumerate(rounds(order)):
-            ids = [fid for fid, _ in round_]
-            part = cleaned.where(F.col("file_id").isin(ids)).drop("file_id")
-            by_year = {year - BE_OFFSET: [fid] for fid, year in round_}
-            outcome = merge_staged(
-                spark,
-                store,
-                part,
-                ws,
-                run_id=run_id,
-                file_ids=by_year,
-                batch_tag=f"{tag}:{batch_id}:{k}",
-                years=sorted(by_year),
-            )
-            failed = set(outcome.failed_years)
-            rows = [(fid, year, FAILED if year - BE_OFFSET in failed else SUCCESS) for fid, year in round_]
-            outcomes = spark.createDataFrame(rows, "file_id long, year_be int, status string")
-            append_log(spark, ws.load_log, run_id, outcomes, started)
+        staged = spark.read.schema(batches.schema).parquet(ws.staging(run_id))
+        target = store.read_before(STREAM_TAG, years)
+        zones.write_report(failed_batches(target, staged), ws.report("failed_deliveries", run_id))
+        failed = spark.read.schema("dead_year long, turn int").parquet(ws.report("failed_deliveries", run_id))
+        merged = apply_merge(target, as_one_batch(staged, failed))
+        store.publish(merged, years, run_id=run_id, batch_tag=STREAM_TAG)
     finally:
-        cleaned.unpersist()
+        remove_own_path(spark, ws.staging(run_id))
+    status = F.when(F.col("failed"), FAILED).otherwise(SUCCESS)
+    outcomes = deliveries.join(failed.withColumn("failed", F.lit(True)), ["dead_year", "turn"], "left").select(
+        "file_id", (F.col("dead_year") + BE_OFFSET).alias("year_be"), status.alias("status"))
+    append_log(spark, ws.load_log, run_id, outcomes, started)
 
 
 def upsert_stream(spark: SparkSession, raw_stream: DataFrame, store: FactStore, ws: Workspace, checkpoint: str) -> StreamingQuery:
     """Start the upsert over a raw-record stream, until the available input is processed.
 
-    Progress lives in ``checkpoint``; each publish is tagged with the
-    checkpoint's name and the micro-batch id.
+    Progress lives in ``checkpoint``.  While the workspace is in use by the stream, no other
+    load may publish the same years; the next micro-batch would stop with an error.
     """
-    tag = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_micro_batch(spark, store, ws, batch, batch_id, tag)
-
     return (
         raw_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(each)
+        .foreachBatch(lambda batch, _: apply_micro_batch(spark, store, ws, batch))
         .trigger(availableNow=True)
         .start()
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from roadledger.operators import merge as M
 from roadledger.operators.cleaning import clean_records
@@ -128,3 +130,26 @@ def test_merge_with_a_hot_key_and_many_null_ids(spark):
     assert got == expected, diff(got, expected)
     summary = M.change_summary(target, source).collect()[0]
     assert (summary["updated_rows"], summary["inserted_rows"]) == (300 + 150, 200 + 50)
+
+
+def test_batches_in_turn_equal_merges_one_after_another(spark):
+    """Invented batches with few ids, so that they often repeat keys and depend on each other's failure."""
+    rng = random.Random(5)
+    for _ in range(4):
+        years = [2011, 2012, 2013]
+        ids = ["a", "b", "c", "d", "e", "f", "g", "h", None]
+
+        def rows(n):
+            return [(rng.choice(ids), rng.choice(years), rng.randrange(100)) for _ in range(n)]
+
+        target = _fact_rows(spark, rows(3))
+        turns = [_fact_rows(spark, sorted(set(rows(n)), key=str)) for n in (5, 4, 6, 5)]
+        expected = list(spark_rows(target).elements())
+        for batch in turns:
+            expected = list(brute.merge(expected, list(spark_rows(batch).elements())).elements())
+        batches = turns[0].withColumn("turn", F.lit(1))
+        for number, batch in enumerate(turns[1:], start=2):
+            batches = batches.unionByName(batch.withColumn("turn", F.lit(number)))
+        failed = M.failed_batches(target, batches)
+        got = spark_rows(M.apply_merge(target, M.as_one_batch(batches, failed)))
+        assert got == Counter(expected), diff(got, Counter(expected))

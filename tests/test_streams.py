@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadledger.jobs import loading, streams
-from roadledger.operators.cleaning import clean_records
+from roadledger.operators.cleaning import clean_records, type_records
 from roadledger.plans.loads import Workspace, open_store
+from roadledger.schema import FACT_COLUMNS
 from roadledger.sources.tables import read_table, table_path
 from roadledger.sources.workspace import new_run_dir
 from roadledger.streaming import monitors, upsert
@@ -68,6 +70,39 @@ def test_upsert_stream_equals_sequential_deliveries(spark, data_root):
     assert spark_rows(store.read()) == expected
 
 
+def test_upsert_stream_takes_deliveries_in_pieces(spark, data_root, tmp_path):
+    """Three deliveries a year, each split over two micro-batches, the first of which is replayed."""
+    d = f"{data_root}/odd"
+    # The real rows are dealt to invented deliveries; the higher the number, the earlier it landed.
+    part = F.pmod(F.xxhash64("dead_conso_id", "age"), F.lit(3))
+    records = read_table(spark, d, "death_records").where("year_be in (2555, 2556)")
+    raw = (
+        records.withColumn("file_id", (F.col("year_be") * 10 + part).cast("long"))
+        .withColumn("landed_at", F.timestamp_seconds(2_000_000_000 - F.col("file_id")).cast("timestamp"))
+    )
+    arrivals = str(tmp_path / "death_records")
+    pieces = [raw.where(F.pmod(F.xxhash64("dead_conso_id", "sex", "time_rec"), F.lit(2)) == n) for n in (0, 1)]
+    table = list(spark_rows(read_table(spark, d, "fact_accidents")).elements())
+    cleaned = type_records(raw, keep=("year_be", "file_id")).where("passes_filters")
+    batches = spark_rows(cleaned.select("file_id", *FACT_COLUMNS))
+    deliveries = sorted({r[0] for r in batches}, reverse=True)
+    assert len(deliveries) == 6
+    for file_id in deliveries:
+        table = list(brute.merge(table, [r[1:] for r in batches if r[0] == file_id]).elements())
+    ws = Workspace(str(tmp_path / "workspace"))
+    store = open_store(spark, ws, d)
+    for piece, checkpoint in zip([pieces[0], None, pieces[1]], ["a", "b", "a"], strict=True):
+        if piece is not None:
+            piece.coalesce(1).write.mode("append").parquet(arrivals)
+        stream = monitors.table_stream(spark, arrivals)
+        upsert.upsert_stream(spark, stream, store, ws, str(tmp_path / checkpoint)).awaitTermination()
+    assert spark_rows(store.read()) == Counter(table)
+    # A load in between would be lost by the next rebuild, so the store refuses to go on.
+    store.publish(store.read([2012]), [2012])
+    with pytest.raises(ValueError, match="another load"):
+        store.read_before(upsert.STREAM_TAG, [2012])
+
+
 def _split_table(data_dir: str, name: str, key: str):
     """A table's rows in two halves by ``key`` (first and second half of its sorted values)."""
     import pyarrow as pa
