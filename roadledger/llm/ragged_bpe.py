@@ -58,13 +58,16 @@ class RaggedBpe:
     def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after the other, and the number of ids of each word."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        counts = np.zeros(len(words), np.int64)
-        symbols = np.frombuffer(b"".join(words), np.uint8)
+        return self.encode_flat(np.frombuffer(b"".join(words), np.uint8), sizes)
+
+    def encode_flat(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `encode`, for words given as one array of bytes and the size of each word."""
+        counts = np.zeros(len(sizes), np.int64)
         ends = np.cumsum(sizes)
         full = sizes > 0
         ids = self.first[symbols]
         ids[ends[full] - 1] = self.last[symbols[ends[full] - 1]]
-        word = np.repeat(np.arange(len(words)), sizes)
+        word = np.repeat(np.arange(len(sizes)), sizes)
         out_ids, out_word = [], []
         rank = np.full(len(ids), NO_PAIR, np.int32)
         if len(ids) > 1:
@@ -98,7 +101,7 @@ class RaggedBpe:
         if not out_ids:
             return np.zeros(0, np.int32), counts
         ids, word = np.concatenate(out_ids), np.concatenate(out_word)
-        counts += np.bincount(word, minlength=len(words))
+        counts += np.bincount(word, minlength=len(sizes))
         return ids[np.argsort(word, kind="stable")], counts
 
 

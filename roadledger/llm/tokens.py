@@ -35,10 +35,17 @@ PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
 
+#: Characters at which Python splits words but the library does not.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS = re.compile("[^ \t\n\r]+")
 #: Words of Latin letters, digits and signs, without apostrophes or special tokens ("<|").
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@\[-`{-~]+")
-PLAIN_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: What a byte of a lower-case plain word belongs to: a run of signs (0) or letters (1), a digit
+#: of its own (2), or the line feed between words (3).
+KIND = np.zeros(256, np.uint8)
+KIND[ord("a"):ord("z") + 1] = KIND[128:] = 1
+KIND[ord("0"):ord("9") + 1] = 2
+KIND[ord("\n")] = 3
 
 
 class Remembered(dict):
@@ -85,16 +92,20 @@ class WordIds(Remembered):
     def learn(self, words: set[str]) -> None:
         """Encode all of `words`; afterwards each of them can be looked up."""
         new = self.unknown(words)
-        plain = [w for w in new if PLAIN.fullmatch(w)]
+        plain = list(filter(PLAIN.fullmatch, new))
         for at in range(0, len(plain), BATCH):
             some = plain[at:at + BATCH]
-            split = [PLAIN_PARTS.findall(w.lower()) for w in some]
-            ids, counts = self.rules.encode([t.encode() for t in chain.from_iterable(split)])
-            owner = np.repeat(np.arange(len(some)), [len(s) for s in split])
+            symbols = np.frombuffer(("\n".join(some) + "\n").lower().encode(), np.uint8)
+            kinds = KIND[symbols]
+            starts = np.flatnonzero(np.r_[True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)])
+            border = kinds[starts] == 3
+            sizes = np.diff(np.r_[starts, len(symbols)])[~border]
+            ids, counts = self.rules.encode_flat(symbols[kinds != 3], sizes)
+            owner = np.cumsum(border)[~border]
             ends = (4 * np.cumsum(np.bincount(owner, counts, len(some)).astype(int))).tolist()
             data = ids.astype("<u4").tobytes()
             self.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
-        others = [w for w in new if w not in self]
+        others = [w for w in new if w not in self] if len(plain) < len(new) else []
         for word, found in zip(others, self.library.encode_batch(others, add_special_tokens=False), strict=True):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
@@ -159,7 +170,7 @@ def token_ids(text: Column, vocabulary: str, end: int | None = None) -> Column:
         known = _word_ids(vocabulary)
         out = []
         for group in _in_groups(texts):
-            words = list(map(WORDS.findall, group))
+            words = [WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in group]
             known.learn(set().union(*words))
             out += (b"".join(map(known.__getitem__, own)) + last for own in words)
         return pa.array(out, pa.binary())
