@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators import merge as merge_ops
-from roadledger.operators import periods
+from roadledger.operators import history, periods
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans import loads
 from roadledger.plans.loads import Workspace
@@ -96,6 +96,29 @@ def load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_periods(spark, data_dir, _ws(spark, "load_periods"))
 
 
+def load_announced_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Load pending deliveries from the CSV files under `folder` and report what became of each."""
+    return loads.load_announced_files(spark, data_dir, _ws(spark, "load_announced_files"), folder)
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the fact table and its dimensions for SQL users, and check that their keys line up."""
+    return loads.publish_star_schema(spark, data_dir, _ws(spark, "publish_star_schema"))
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person's record; keys of unknown order are kept aside in `reports/record_history`."""
+    path = _ws(spark, "record_history").report("record_history", new_run_id())
+    versions = history.record_versions(read_table(spark, data_dir, "death_records"))
+    versions.write.partitionBy("unordered").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path).where("not unordered").drop("unordered")
+
+
+def stale_fact_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys that the raw zone no longer supports, and whether the person is still delivered."""
+    return history.stale_records(read_table(spark, data_dir, "death_records"), _fact(spark, data_dir))
+
+
 def reload_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every year whose delivery was republished."""
     return loads.reload_republished_years(spark, data_dir, _ws(spark, "reload_republished_years"))

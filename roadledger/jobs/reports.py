@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators import approximate, quality, reports
+from roadledger.operators import approximate, quality, reports, zones_of_risk
 from roadledger.plans.loads import Workspace, open_store
 from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import WORKSPACE_SETTING
@@ -104,6 +104,11 @@ def location_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_grid_counts(_fact(spark, data_dir))
 
 
+def crash_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring map cells with many deaths, joined into zones."""
+    return zones_of_risk.crash_zones(_fact(spark, data_dir))
+
+
 def recording_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between death and record date per year."""
     return reports.recording_lag(_fact(spark, data_dir))

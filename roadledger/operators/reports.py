@@ -12,7 +12,7 @@ and never joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions import key_to_date, time_key_of_record
@@ -150,6 +150,33 @@ def fact_enriched(spark: SparkSession, fact: DataFrame) -> DataFrame:
     return out.drop("_date_key", "_time_key", "_rec_key")
 
 
+def key_coverage(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    """Per year and dimension key of the fact table: rows that are NULL, matched and unmatched."""
+    def key(name: str, value) -> Column:
+        return F.struct(F.lit(name).alias("fact_key"), F.col(name).isNull().alias("absent"), value.cast("long").alias("key"))
+
+    keys = F.array(
+        key("dead_date_final", F.col("dead_date_final")),
+        key("date_rec", F.col("date_rec")),
+        key("time_rec", time_key_of_record(F.col("time_rec"))))
+    counts = fact.select("dead_year", F.inline(keys)).groupBy("dead_year", "fact_key", "absent", "key").agg(
+        F.count(F.lit(1)).alias("n"))
+    dates = build_dim_date(spark).select(
+        F.explode(F.array(F.lit("dead_date_final"), F.lit("date_rec"))).alias("fact_key"), F.col("date_key").cast("long").alias("key"))
+    times = build_dim_time(spark).select(F.lit("time_rec").alias("fact_key"), F.col("time_key").cast("long").alias("key"))
+    known = F.broadcast(dates.unionByName(times).withColumn("known", F.lit(True)))
+    found, absent = F.col("known").isNotNull(), F.col("absent")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("long")
+
+    return counts.join(known, ["fact_key", "key"], "left").groupBy("dead_year", "fact_key").agg(
+        F.sum("n").cast("long").alias("row_count"),
+        rows(absent).alias("null_rows"),
+        rows(~absent & found).alias("matched_rows"),
+        rows(~absent & ~found).alias("unmatched_rows"))
+
+
 def report_province_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy("dead_year", F.col("location.province").alias("province")).agg(
         F.count(F.lit(1)).alias("dead_count")

@@ -30,6 +30,7 @@ from roadledger.operators import merge as merge_ops
 from roadledger.operators.cleaning import clean_records
 from roadledger.operators.dimensions import build_dim_date, build_dim_time
 from roadledger.operators.periods import FAILED, SUCCESS, pending_periods
+from roadledger.operators.reports import key_coverage
 from roadledger.schema import BE_OFFSET
 from roadledger.sources import deliveries, zones
 from roadledger.sources.fact_store import FactStore
@@ -272,9 +273,11 @@ def recover_applied(spark: SparkSession, store: FactStore, ws: Workspace, log: D
         append_log(spark, ws.load_log, new_run_id(), outcomes, started)
 
 
-def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+def load_periods(spark: SparkSession, data_dir: str, ws: Workspace, bodies: DataFrame | None = None) -> DataFrame:
     """Load every pending delivery end to end, from file bytes to the fact store.
 
+    ``bodies`` holds the deliveries, by default those of the ``source_files`` table.
+
     Restartable: deliveries already applied (by pointer) or logged as
     successful are not pending, so a second run after a stop resumes with
     what is left and applies nothing twice.  An empty pending list is a no-op.
@@ -286,7 +289,7 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     recover_applied(spark, store, ws, read_logs(spark, given_log, ws.load_log))
     log = read_logs(spark, given_log, ws.load_log)
     manifest = read_table(spark, data_dir, "file_manifest")
-    bodies = read_table(spark, data_dir, "source_files")
+    bodies = read_table(spark, data_dir, "source_files") if bodies is None else bodies
     pending = pending_periods(manifest, log).join(bodies.select("file_id"), "file_id", "left_semi")
     pending_rows = pending.select("file_id", "year_be").collect()
     if not pending_rows:
@@ -312,6 +315,52 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame
     return store.read()
 
 
+def load_announced_files(spark: SparkSession, data_dir: str, ws: Workspace, folder: str) -> DataFrame:
+    """Load the pending deliveries that lie as CSV files under ``folder``; say what became of each.
+
+    One row per delivery that is pending or has a file.  Its status is the first that applies:
+    ``unannounced`` (a file without an announcement), ``done`` (loaded earlier), ``missing``
+    (announced, no file yet), ``rejected`` (lacks a source column), ``failed`` or ``loaded``.
+    """
+    files = deliveries.read_delivery_files(spark, folder)
+    manifest = read_table(spark, data_dir, "file_manifest")
+    given_log = table_path(data_dir, "load_log")
+    recover_applied(spark, open_store(spark, ws, data_dir), ws, read_logs(spark, given_log, ws.load_log))
+    pending = pending_periods(manifest, read_logs(spark, given_log, ws.load_log)).select(
+        "file_id", F.col("year_be").alias("announced_year"), F.lit(True).alias("pending")).checkpoint()
+    fact = load_periods(spark, data_dir, ws, files)
+    loaded = read_logs(spark, given_log, ws.load_log).where(F.col("status") == SUCCESS).select(
+        "file_id", F.lit(True).alias("loaded")).distinct()
+    announced = manifest.select("file_id", F.lit(True).alias("announced")).distinct()
+    seen = deliveries.audit(deliveries.parse_bodies(files)).select("file_id", "year_be", "data_rows", "accepted")
+    status = (
+        F.when(F.col("announced").isNull(), "unannounced")
+        .when(F.col("pending").isNull(), "done")
+        .when(F.col("accepted").isNull(), "missing")
+        .when(~F.col("accepted"), "rejected")
+        .when(F.col("loaded").isNull(), "failed")
+        .otherwise("loaded"))
+    outcome = (
+        seen.join(pending, "file_id", "full").join(announced, "file_id", "left").join(loaded, "file_id", "left")
+        .select("file_id", F.coalesce("year_be", "announced_year").cast("int").alias("year_be"), status.alias("status"), "data_rows"))
+    per_year = fact.groupBy((F.col("dead_year") + BE_OFFSET).cast("int").alias("year_be")).agg(F.count(F.lit(1)).alias("n"))
+    return outcome.join(per_year, "year_be", "left").select(
+        "file_id", "year_be", "status", "data_rows", F.coalesce("n", F.lit(0)).cast("long").alias("year_fact_rows"))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """Make the fact table and both dimensions readable by name in SQL; return how their keys line up.
+
+    ``fact_accidents`` is a view of the store's current versions.  Publish again after a load to
+    move it to the new ones.
+    """
+    store = open_store(spark, ws, data_dir)
+    store.create_view("fact_accidents")
+    for name, path in zip(("dim_date", "dim_time"), write_dimensions(spark, ws), strict=True):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return key_coverage(spark, store.read())
+
+
 def write_dimensions(spark: SparkSession, ws: Workspace) -> tuple[str, str]:
     """Create or replace the calendar and clock dimension tables, each ordered by its key.
 

@@ -123,18 +123,21 @@ def rejected(audited: DataFrame) -> DataFrame:
     return audited.where(~F.col("accepted")).select("file_id", "year_be", "missing_columns")
 
 
-def read_delivery_files(spark: SparkSession, paths: str | list[str], manifest: DataFrame) -> DataFrame:
+def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered CSV files as ``source_files`` rows (``file_id``, ``year_be``, ``file_name``, ``received_at``, ``body``).
 
-    Files are read whole with Spark's ``binaryFile`` source and matched to
-    the manifest by location, so ``file_id`` and ``year_be`` come from the
-    announcement.  ``received_at`` is the file's modification time.
+    The path of a file below ``folder`` says what it is: ``year_be=Y/file_id=F/NAME.csv``.  A file
+    elsewhere stops the read with an error.  ``received_at`` is the file's modification time.
     """
-    files = spark.read.format("binaryFile").load(paths)
-    announced = manifest.select("file_id", "year_be", "uri").dropDuplicates(["file_id"])
-    return files.join(announced, files.path == announced.uri, "inner").select(
-        F.col("file_id").cast("long"),
-        F.col("year_be").cast("int"),
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
+
+    def part(name: str) -> Column:
+        found = F.regexp_extract("path", f"/{name}=([0-9]+)/", 1)
+        return F.when(found == "", F.raise_error(F.concat(F.lit(f"no {name} in "), "path"))).otherwise(found)
+
+    return files.select(
+        part("file_id").cast("long").alias("file_id"),
+        part("year_be").cast("int").alias("year_be"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("body"),

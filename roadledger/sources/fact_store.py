@@ -135,6 +135,21 @@ class FactStore:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return out
 
+    def create_view(self, name: str) -> None:
+        """Create or replace the SQL view `name` over the current version of every year."""
+        by_location: dict[str, list[int]] = {}
+        for pointer in self.current_pointers():
+            if pointer["location"] is not None:
+                by_location.setdefault(pointer["location"], []).append(int(pointer["dead_year"]))
+        if not by_location:
+            empty = f"{self.data_path}/empty"
+            self.spark.createDataFrame([], FACT_SCHEMA).write.mode("ignore").parquet(empty)
+            by_location[empty] = [0]
+        parts = (
+            f"SELECT {', '.join(FACT_COLUMNS)} FROM parquet.`{location}` WHERE dead_year IN ({', '.join(map(str, years))})"
+            for location, years in sorted(by_location.items()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+
     # -- writing ----------------------------------------------------------
     def adopt(self, location: str, years: list[int]) -> None:
         """Start (or extend) the store with ``years`` read in place from ``location``."""

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from roadledger.plans.loads import Workspace, extract_deliveries
+from roadledger.jobs import loading
+from roadledger.plans.loads import Workspace, extract_deliveries, load_announced_files, load_periods, open_store
 from roadledger.sources import deliveries
 from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import new_run_dir, new_run_id
@@ -69,21 +70,40 @@ def test_invented_bodies(spark):
     assert audit[2]["data_rows"] == 2
 
 
-def test_delivery_files_read_like_bodies(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
+def write_files(bodies, folder):
+    for r in bodies:
+        path = folder / f"year_be={r['year_be']}" / f"file_id={r['file_id']}" / r["file_name"]
+        path.parent.mkdir(parents=True)
+        path.write_bytes(bytes(r["body"]))
 
+
+def test_delivery_files_read_like_bodies(spark, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     bodies = read_table(spark, d, "source_files").collect()
-    rows = []
-    for r in bodies:
-        path = tmp_path / r["file_name"]
-        path.write_bytes(bytes(r["body"]))
-        rows.append((r["file_id"], r["year_be"], f"file:{path}"))
-    manifest = spark.createDataFrame(rows, "file_id long, year_be int, uri string")
-    files = deliveries.read_delivery_files(spark, str(tmp_path), manifest)
+    write_files(bodies, tmp_path)
+    files = deliveries.read_delivery_files(spark, str(tmp_path))
     got = spark_rows(deliveries.records(deliveries.parse_bodies(files)))
     assert got == _expected(spark, d)
-    assert files.select(F.count("*")).first()[0] == len(bodies)
+    assert files.count() == len(bodies)
+
+
+def test_a_load_from_files_equals_one_from_the_table(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    bodies = read_table(spark, d, "source_files").collect()
+    write_files(bodies, tmp_path / "files")
+    write_files([{"year_be": 2555, "file_id": 10**9 - 1, "file_name": "x.csv", "body": b"a\n"}], tmp_path / "files")
+    ws = Workspace(str(tmp_path / "a"))
+    report = {r.file_id: r for r in load_announced_files(spark, d, ws, str(tmp_path / "files")).collect()}
+    expected = load_periods(spark, d, Workspace(str(tmp_path / "b")))
+    assert spark_rows(open_store(spark, ws, d).read()) == spark_rows(expected)
+    assert report[10**9 - 1].status == "unannounced"
+    pending = {r.file_id for r in loading.pending_periods(spark, d).collect()}
+    with_file = {r["file_id"] for r in bodies}
+    assert {i for i, r in report.items() if r.status == "missing"} == pending - with_file
+    assert {i for i, r in report.items() if r.status in {"loaded", "rejected", "failed"}} == pending & with_file
+    again = load_announced_files(spark, d, ws, str(tmp_path / "files")).collect()
+    loaded = {i for i, r in report.items() if r.status == "loaded"}
+    assert loaded and {r.status for r in again if r.file_id in loaded} == {"done"}
 
 
 def test_random_deliveries_round_trip(spark):
