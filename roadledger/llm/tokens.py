@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from .ragged_bpe import RaggedBpe
 
-#: Distinct pieces that a worker remembers for good (about 200 bytes each); later ones are
+#: Distinct pieces that a worker remembers for good (about 450 bytes each); later ones are
 #: dropped again after use.  The first ones to come are mostly the frequent ones.
 REMEMBERED = 300_000
 #: Pieces merged at once.
@@ -48,20 +48,23 @@ KIND[ord("0"):ord("9") + 1] = 2
 KIND[ord("\n")] = 3
 
 
-class Remembered(dict):
-    """Results by piece of text, of bounded size."""
+class Remembered:
+    """Results by piece of text, of bounded size.
+
+    `known` is a plain dictionary of plain values, which Python's garbage collector passes over.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
+        self.known: dict = {}
         self.rules = RaggedBpe(path)
         self.passing: list[str] = []
 
     def unknown(self, pieces: set[str]) -> list[str]:
         """The pieces to work out now, after forgetting those that came when the table was full."""
         for piece in self.passing:
-            self.pop(piece, None)
-        new = [p for p in pieces if p not in self]
-        self.passing = new if len(self) >= REMEMBERED else []
+            self.known.pop(piece, None)
+        new = list(pieces.difference(self.known))
+        self.passing = new if len(self.known) >= REMEMBERED else []
         return new
 
 
@@ -76,7 +79,7 @@ class PieceCounts(Remembered):
             split = [PRE_TOKENS.findall(p) for p in some]
             counts = self.rules.encode([t.encode() for t in chain.from_iterable(split)])[1]
             owner = np.repeat(np.arange(len(some)), [len(s) for s in split])
-            self.update(zip(some, np.bincount(owner, counts, len(some)).astype(int).tolist(), strict=True))
+            self.known.update(zip(some, np.bincount(owner, counts, len(some)).astype(int).tolist(), strict=True))
 
 
 class WordIds(Remembered):
@@ -87,7 +90,12 @@ class WordIds(Remembered):
 
     def __init__(self, path: str):
         super().__init__(path)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """Loaded only where a text needs it: it takes 30 MB in every worker."""
+        return Tokenizer.from_file(self.path)
 
     def learn(self, words: set[str]) -> None:
         """Encode all of `words`; afterwards each of them can be looked up."""
@@ -104,10 +112,12 @@ class WordIds(Remembered):
             owner = np.cumsum(border)[~border]
             ends = (4 * np.cumsum(np.bincount(owner, counts, len(some)).astype(int))).tolist()
             data = ids.astype("<u4").tobytes()
-            self.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
-        others = [w for w in new if w not in self] if len(plain) < len(new) else []
+            self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
+        if len(plain) == len(new):
+            return
+        others = [w for w in new if w not in self.known]
         for word, found in zip(others, self.library.encode_batch(others, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
 
 #: Characters of text looked up together, so that new pieces are merged in large batches.
@@ -144,13 +154,13 @@ def token_count(text: Column, vocabulary: str) -> Column:
     """
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        known = _piece_counts(vocabulary)
+        table = _piece_counts(vocabulary)
         out = []
         for group in _in_groups(texts):
             parts = [text.split(END_OF_TEXT) for text in group]
             pieces = [list(chain.from_iterable(map(PIECES.findall, p))) for p in parts]
-            known.learn(set().union(*pieces))
-            out += (sum(map(known.__getitem__, own)) + len(p) - 1
+            table.learn(set().union(*pieces))
+            out += (sum(map(table.known.__getitem__, own)) + len(p) - 1
                     for own, p in zip(pieces, parts, strict=True))
         return pa.array(out, pa.int64())
 
@@ -167,12 +177,12 @@ def token_ids(text: Column, vocabulary: str, end: int | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        known = _word_ids(vocabulary)
+        table = _word_ids(vocabulary)
         out = []
         for group in _in_groups(texts):
             words = [WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in group]
-            known.learn(set().union(*words))
-            out += (b"".join(map(known.__getitem__, own)) + last for own in words)
+            table.learn(set().union(*words))
+            out += (b"".join(map(table.known.__getitem__, own)) + last for own in words)
         return pa.array(out, pa.binary())
 
     return encode(text)
