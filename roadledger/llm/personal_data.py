@@ -32,7 +32,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Candidates beyond the fixed patterns.
-SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*[0-9])[A-Za-z0-9_/+-]{20,200}(?![A-Za-z0-9_/+-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*[0-9])[A-Za-z0-9_/+-]{20,}+")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
 #: Words that announce a secret or a phone number.
 SECRET_WORDS = frozenset(("token", "key", "secret", "password", "passwd", "apikey", "api_key", "bearer", "credential"))
@@ -88,7 +88,7 @@ def other_candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[d
             before = text[max(0, start - 24):start]
             near = set(re.findall(r"[a-z_]+", before.lower()))
             digits = sum(c.isdigit() for c in m[0]) / len(m[0])
-            regular = re.fullmatch(r"[0-9a-f]{32,128}|[A-Za-z0-9+/_-]{32,200}", m[0]) if kind == "secret" else "(" in m[0]
+            regular = len(m[0]) >= 32 if kind == "secret" else "(" in m[0]
             votes = (
                 "y" if regular and digits > 0.1 else "n",
                 "y" if near & telling else "-",

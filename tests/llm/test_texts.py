@@ -98,6 +98,17 @@ def test_weak_supervision_finds_announced_secrets(spark):
     assert all(kinds[100 + i] == [] for i in range(40)) and kinds[999] == []
 
 
+def test_long_tokens_are_found_and_hidden(spark):
+    # Made-up access tokens of 400 characters.
+    secret = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8" * 10
+    rows = [(i, f'text token = "{secret}" text') for i in range(40)]
+    rows += [(100 + i, f"see /docs/page-number-{i}-of-the-guide here") for i in range(40)]
+    found = personal_data.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r[0] for r in found.where("doc_id < 100").select(F.arrow_udf(personal_data.redact, "string")("text", "spans")).collect()}
+    assert texts == {'text token = "[secret]" text'}
+    assert found.where("doc_id >= 100 and size(spans) > 0").isEmpty()
+
+
 def test_binomial_test_is_exact():
     assert quality_rules.binomial_at_most(1, 3, 0.5) == pytest.approx(0.5)
     assert quality_rules.binomial_at_most(0, 100, 0.03) == pytest.approx(0.97**100)
