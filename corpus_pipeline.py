@@ -16,6 +16,9 @@ from roadledger.llm import jobs, mixing, near_duplicates, packing, personal_data
 from roadledger.llm.statistics import COUNTS, with_statistics, words
 from roadledger.llm.storage import saved, shared_folder
 
+#: Near copies share at least this percentage of their shingles of so many words.
+COPY_PERCENT, SHINGLE_WORDS = 80, 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -32,7 +35,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; repeated rows of it count once."""
-    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    marked = near_duplicates.near_duplicates(docs, COPY_PERCENT, SHINGLE_WORDS)
+    kept = marked.where("kept and doc_id is not null").select("doc_id").distinct()
     known = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 

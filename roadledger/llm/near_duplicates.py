@@ -1,6 +1,6 @@
 """Near-duplicate documents by shingle overlap, with every link confirmed on full sets.
 
-1. Each text becomes the set of its distinct three-word shingles.  Texts with equal sets
+1. Each text becomes the set of its distinct shingles: runs of three words, or as many as asked.  Texts with equal sets
    are represented by one of them.
 2. MinHash bands bring candidates together.  Within a band, odd sketches compare them:
    the minima of a one-permutation MinHash are folded into a parity bitmap, and the number
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from math import ceil, expm1, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,13 @@ from roadledger.operators.components import components
 from .statistics import words
 from .storage import saved
 
-#: A band is the combined minimum of BAND_ROWS hashes.  At a similarity of 0.85, two texts
-#: share none of the BANDS bands with a probability of 2 in a million.
-BANDS, BAND_ROWS = 14, 3
+#: A band is the combined minimum of BAND_ROWS hashes.  There are as many bands as it takes
+#: for two texts at the threshold to share none of them with a probability of MISSED at most.
+BAND_ROWS, MISSED = 3, 2e-6
 #: Minima folded into a sketch, and its bits.
 SAMPLES, SKETCH_BITS = 1024, 2048
-#: Sketches may miss the true similarity by this much (four standard deviations).
-MARGIN = 0.05
+#: Sketches may miss the true similarity by this many standard deviations.
+DEVIATIONS = 4.1
 #: And by this many minima, which matters for short texts.
 SLACK = 2
 #: Rows compared in one block.
@@ -60,22 +61,38 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """Sorted distinct three-word shingles of a text; a text of one or two words is one shingle."""
+def band_count(threshold: float) -> int:
+    """Bands needed to bring texts of this similarity together."""
+    return ceil(log(MISSED) / log(1 - min(threshold, 0.99) ** BAND_ROWS))
+
+
+def margin(threshold: float) -> float:
+    """How far below the threshold the sketches of two texts at the threshold may put them."""
+    apart = 2 * (1 - threshold) * SAMPLES
+    folded = SKETCH_BITS / 4 * expm1(4 * apart / SKETCH_BITS) - apart
+    return DEVIATIONS * sqrt(threshold * (1 - threshold) / SAMPLES + folded / (2 * SAMPLES) ** 2)
+
+
+def shingles(hashes: np.ndarray, length: int = 3) -> np.ndarray:
+    """Sorted distinct shingles of `length` words; a text of fewer words is one shingle."""
     h = hashes.astype(np.int64).view(np.uint64)
     if not len(h):
         return h
-    if len(h) < 3:
-        h = np.r_[h, np.arange(3 - len(h), dtype=np.uint64)]
-    return np.unique(_mix(_mix(_mix(h[:-2]) + h[1:-1]) + h[2:]))
+    if len(h) < length:
+        h = np.r_[h, np.arange(length - len(h), dtype=np.uint64)]
+    count = len(h) - length + 1
+    mixed = _mix(h[:count])
+    for k in range(1, length):
+        mixed = _mix(mixed + h[k:k + count])
+    return np.unique(mixed)
 
 
-def _signature(hashes: np.ndarray, factors: np.ndarray) -> dict:
-    found = shingles(hashes)
+def _signature(hashes: np.ndarray, factors: np.ndarray, length: int) -> dict:
+    found = shingles(hashes, length)
     if not len(found):
         return {"n_shingles": 0, "digest": b"", "sampled": 0, "bands": [], "sketch": b""}
-    lowest = np.array([(found * f).min() for f in factors]).reshape(BANDS, BAND_ROWS)
-    band = np.arange(BANDS, dtype=np.uint64)
+    lowest = np.array([(found * f).min() for f in factors]).reshape(-1, BAND_ROWS)
+    band = np.arange(len(lowest), dtype=np.uint64)
     for column in lowest.T:
         band = _mix(band + column)
     bins = found >> np.uint64(64 - SAMPLES.bit_length() + 1)
@@ -95,32 +112,38 @@ def _arrays(column: pa.Array) -> Iterator[np.ndarray]:
         start = end
 
 
-def signatures(hashes: pa.Array) -> pa.Array:
-    """Shingle count, digest of the set, MinHash bands and odd sketch of word hashes."""
-    factors = np.random.default_rng(1).integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return pa.array([_signature(h, factors) for h in _arrays(hashes)], SIGNATURE)
+def signatures(text: Column, length: int, bands: int) -> Column:
+    """Shingle count, digest of the set, MinHash bands and odd sketch of a text."""
+    def run(hashes: pa.Array) -> pa.Array:
+        factors = np.random.default_rng(1).integers(0, 2**63, bands * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        return pa.array([_signature(h, factors, length) for h in _arrays(hashes)], SIGNATURE)
+
+    return F.arrow_udf(run, SIGNATURE_TYPE)(word_hashes(text))
+
 
+def shingle_sets(text: Column, length: int) -> Column:
+    """Sorted distinct shingles of a text."""
+    def run(hashes: pa.Array) -> pa.Array:
+        return pa.array([shingles(h, length).view(np.int64) for h in _arrays(hashes)], pa.list_(pa.int64()))
 
-def shingle_sets(hashes: pa.Array) -> pa.Array:
-    """Sorted distinct shingles of word hashes."""
-    return pa.array([shingles(h).view(np.int64) for h in _arrays(hashes)], pa.list_(pa.int64()))
+    return F.arrow_udf(run, "array<bigint>")(word_hashes(text))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 3) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of `docs` (doc_id, text).
 
-    Two documents are linked if their common shingles are at least `percent` of all their
-    shingles; a component is what links connect, named by its smallest doc_id, whose document
+    Two documents are linked if their common shingles of `length` words are at least `percent`
+    of all their shingles; a component is what links connect, named by its smallest doc_id, whose document
     is kept.  A text without words has no shingles and stays alone.  Rows with the same doc_id
     are in one component.  A null doc_id has a null component and is kept.
     """
     texts = docs.select("doc_id", "text")
-    marked = saved(texts.select("doc_id", F.arrow_udf(signatures, SIGNATURE_TYPE)(word_hashes(F.col("text"))).alias("s")).select("doc_id", "s.*"))
+    marked = saved(texts.select("doc_id", signatures(F.col("text"), length, band_count(percent / 100)).alias("s")).select("doc_id", "s.*"))
     sets = saved(
         marked.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
             F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "sampled", "bands", "sketch"))))
     families = components(_near_links(sets, percent / 100))
-    links = _confirmed_links(texts, families, percent)
+    links = _confirmed_links(texts, families, percent, length)
     found = components(links).withColumnRenamed("node", "id")
     names = sets.select("digest", "id").join(found, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
@@ -212,6 +235,7 @@ def _near_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links between sets of one band whose sketches come near the threshold."""
     members = _in_blocks(sets.select("id", F.explode("bands").alias("band")), "band")
     members = members.join(sets.select("id", "n_shingles", "sampled", "sketch"), "id")
+    lowest = threshold - margin(threshold)
 
     def near(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes, sampled = (table[c].to_numpy() for c in ("id", "n_shingles", "sampled"))
@@ -226,7 +250,7 @@ def _near_links(sets: DataFrame, threshold: float) -> DataFrame:
             apart = -SKETCH_BITS / 2 * np.log1p(-np.minimum(2 * unequal / SKETCH_BITS, 0.999))
             both = sampled + sampled[i]
             union = both * filled((sizes + sizes[i]) / (1 + threshold)) / (filled(sizes) + filled(sizes[i]))
-            return (both - apart) / 2 + SLACK >= (threshold - MARGIN) * union
+            return (both - apart) / 2 + SLACK >= lowest * union
 
         links = np.array(connect(len(ids), row, np.arange(len(ids))), int).reshape(-1, 2)
         return ids[links[:, 0]], ids[links[:, 1]]
@@ -234,11 +258,11 @@ def _near_links(sets: DataFrame, threshold: float) -> DataFrame:
     return _by_group(members, "band", near)
 
 
-def _confirmed_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _confirmed_links(texts: DataFrame, families: DataFrame, percent: int, length: int) -> DataFrame:
     """Links within families that hold on the full sets."""
     members = _in_blocks(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "family")
     full = (texts.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-            .select(F.col("doc_id").alias("id"), F.arrow_udf(shingle_sets, "array<bigint>")(word_hashes(F.col("text"))).alias("shingles")).distinct())
+            .select(F.col("doc_id").alias("id"), shingle_sets(F.col("text"), length).alias("shingles")).distinct())
     members = members.join(full, "id")
 
     def linked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -13,21 +13,22 @@ import corpus_pipeline
 from roadledger.llm import fixity, mixing, near_duplicates, packing, url_lists
 
 
-def exact_components(rows):
+def exact_components(rows, percent=85, length=3):
     sets = {}
     for i, text in rows:
         words = (text or "").lower().split()
-        sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {tuple(words[k:k + length]) for k in range(max(1, len(words) - length + 1))} if words else set()
     label = {i: i for i in sets}
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
     return label
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("measure", [(85, 3), (80, 5)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, measure):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
     rng = random.Random(2)
     rows = [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two"), (5, "one two")]
@@ -37,8 +38,8 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
             copy = [w if rng.random() > 0.04 * rng.random() else "new" + w for w in words]
             rows.append((len(rows), " ".join(copy)))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicates(df).collect()}
-    assert found == {i: (c, i == c) for i, c in exact_components(rows).items()}
+    found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicates(df, *measure).collect()}
+    assert found == {i: (c, i == c) for i, c in exact_components(rows, *measure).items()}
 
 
 def test_near_duplicates_of_nothing(spark):
@@ -99,6 +100,12 @@ def test_audit_locates_damage(spark):
     assert {k: v for k, v in found.items() if v != "intact"} == {(1, 90_000): "damaged", (2, 600_000): "missing", (2, 5): "extra"}
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, tmp_path):
+    words = [f"w{i}" for i in range(600)]
+    docs = spark.createDataFrame([(1, " ".join(words[:500])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(4)
     clean = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(100)) for _ in range(40)]
