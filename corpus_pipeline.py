@@ -34,10 +34,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; repeated rows of it count once."""
-    marked = near_duplicates.near_duplicates(docs, COPY_PERCENT, SHINGLE_WORDS)
-    kept = marked.where("kept and doc_id is not null").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies; different texts of one doc_id count apart."""
+    known = docs.where("doc_id is not null").withColumn("_number", F.col("doc_id"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("_digest")
+    texts = known.select("doc_id", digest).distinct()
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Numbers rise with doc_id, so that the smallest one of a group is still kept.
+        numbers = saved(texts.orderBy("doc_id", "_digest").withColumn("_number", F.monotonically_increasing_id()))
+        known = known.drop("_number").select("*", digest).join(numbers, ["doc_id", "_digest"])
+    marked = near_duplicates.near_duplicates(
+        known.select(F.col("_number").alias("doc_id"), "text"), COPY_PERCENT, SHINGLE_WORDS)
+    kept = marked.where("kept").select(F.col("doc_id").alias("_number")).distinct()
+    known = known.join(kept, "_number", "left_semi").dropDuplicates(["_number"])
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -106,6 +106,14 @@ def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, tmp_path):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()] == [1]
 
 
+def test_pipeline_keeps_different_texts_of_one_id(spark, tmp_path):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, b + " more"), (3, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (2, b), (3, c)]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(4)
     clean = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(100)) for _ in range(40)]
