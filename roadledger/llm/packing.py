@@ -5,8 +5,9 @@ genetic algorithm.  A solution is a set of sequences, and crossover works on who
 sequences: a child inherits well-filled ones from one parent, drops the other parent's
 sequences that hold the same pieces, and places what that displaces by best fit.
 
-Pieces are dealt at random into groups of a few thousand, which pack as densely as the
-whole but can be solved in parallel.  Several islands evolve each group apart and hand
+Pieces are dealt at random into groups of a few thousand, or of more if they are short, so
+that the last sequence of a group, partly filled, is one of hundreds.  Groups pack almost as
+densely as the whole but can be solved in parallel.  Several islands evolve each group apart and hand
 their best solution to the next island between rounds.
 """
 
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from .storage import saved
 from .tokens import token_ids
 
-#: Pieces solved together, islands of each group, rounds between migrations.
+#: Pieces solved together, and more if they fill fewer sequences than this; islands of each
+#: group, rounds between migrations.
 GROUP_PIECES = 4096
+GROUP_SEQUENCES = 512
 ISLANDS = 2
 ROUNDS = 2
 GENERATIONS = 6
@@ -61,7 +64,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     rows = saved(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     small = rows.where(F.col("length") < capacity)
-    groups = max(1, -(-small.count() // GROUP_PIECES))
+    count, total = small.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, min(-(-count // GROUP_PIECES), total // (GROUP_SEQUENCES * capacity)))
     problems = (
         small.groupBy(F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("group"))
         .agg(F.sort_array(F.collect_list(F.struct("length", "_row")), asc=False).alias("items"))

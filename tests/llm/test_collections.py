@@ -60,6 +60,11 @@ def test_packing_is_tight_and_gapless(spark, lengths):
     assert len(placed) == {0: 0, 1: 1, 9: 5}[len(lengths)]
 
 
+def test_short_pieces_leave_one_sequence_partly_filled(spark):
+    df = spark.range(40_000).select(F.lit(20).cast("long").alias("length"))
+    assert packing.pack(df, 4096).select("sequence_id").distinct().count() == -(-40_000 // (4096 // 20))
+
+
 def test_targets_respect_the_ceiling():
     assert mixing.source_targets([10, 100, 0], [3, 1, 2], 165, 2) == [20, 145, 0]
     assert mixing.source_targets([10], [1], 100, 2) == [20]
