@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, tokens
+from . import (
+    contamination, hard_negatives, lexical_search, mixing, near_duplicates, packing, personal_data,
+    quality_classifier, quality_rules, tokens)
 from .statistics import with_statistics, words
 from .storage import saved
 
@@ -101,3 +103,34 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.base_failed().alias("base_failed"),
         (~quality_rules.base_failed() & cutoffs.passes(F.col("lang"))).alias("kept"))
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.search(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats ten words in a row of a benchmark item, and of which items."""
+    found = contamination.contaminated(documents(spark, data_dir), benchmark(spark, data_dir))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Components become integers of 1/256.  Every seventh row gets the next label, so that some
+    near neighbours are of another label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(whole).select(
+        F.col("vec_id").alias("id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
