@@ -56,6 +56,20 @@ def cut_documents(docs: DataFrame, text: str, vocabulary: str, end: int, capacit
     return encoded.select(*others, F.inline(F.transform(numbers, piece)))
 
 
+def with_ids(packed: DataFrame, docs: DataFrame, text: str, vocabulary: str, end: int) -> DataFrame:
+    """`packed` pieces with the token `ids` that each puts into its sequence.
+
+    Texts are tokenized again rather than their ids kept while packing, as ids take three times
+    the room.  `docs` and `packed` share a column `document`, which is the same for
+    equal texts only.  The places of one document are gathered, so no document may repeat without bound.
+    """
+    places = packed.groupBy("document").agg(F.collect_list(F.struct(*(c for c in packed.columns if c != "document"))).alias("_places"))
+    texts = docs.groupBy("document").agg(F.first(text).alias("_text"))
+    encoded = places.join(texts, "document").select("_places", token_ids(F.col("_text"), vocabulary, end).alias("_ids"))
+    return encoded.select("_ids", F.inline("_places")).withColumn(
+        "ids", F.substring("_ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))).drop("_ids")
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """`pieces` with sequence_id and offset: where each lies among sequences of `capacity` tokens.
 

@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and further spans found by weak supervision.
 
 Four fixed patterns (e-mail, IP address, payment card, phone) always count.  Other
-candidates, such as access tokens, phone numbers without a country code and handles, are
+candidates, access tokens and phone numbers without a country code, are
 judged by labelers that may each be wrong: a shape pattern, a gazetteer of telling words,
 and the context before the span.  How often the labelers agree over the whole corpus lets
 expectation-maximisation estimate how reliable each is.  Its verdicts train a small span
@@ -14,6 +14,7 @@ table of counts, and fitting costs the same at any size.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -34,9 +35,18 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Candidates beyond the fixed patterns.
 SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*[0-9])[A-Za-z0-9_/+-]{20,}+")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
-#: Words that announce a secret or a phone number.
-SECRET_WORDS = frozenset(("token", "key", "secret", "password", "passwd", "apikey", "api_key", "bearer", "credential"))
-PHONE_WORDS = frozenset(("phone", "tel", "telephone", "call", "fax", "mobile", "contact"))
+#: Words that announce a secret or a phone number, in English, German, French and Spanish.
+SECRET_WORDS = frozenset((
+    "token", "key", "secret", "password", "passwd", "apikey", "api_key", "bearer", "credential",
+    "schlüssel", "passwort", "kennwort", "geheimnis", "zugangsdaten",
+    "jeton", "clé", "passe", "identifiant",
+    "clave", "contraseña", "secreto", "credencial", "llave"))
+PHONE_WORDS = frozenset((
+    "phone", "tel", "telephone", "call", "fax", "mobile", "contact",
+    "telefon", "anruf", "anrufen", "handy", "rufnummer", "mobil", "kontakt",
+    "téléphone", "appeler", "appelez", "portable", "joindre",
+    "teléfono", "telefono", "llamar", "llame", "móvil", "contacto"))
+TELLING = re.compile(r"[^\W\d]+")
 LABELERS = 3
 
 CANDIDATES = "array<struct<kind: string, start: int, stop: int, votes: string, shape: string>>"
@@ -68,7 +78,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the fixed patterns by kind, then start, in code points."""
     spans = [("email", a, b) for a, b in emails(text)]
     spans += (("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -78,15 +88,28 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _merged(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order."""
+    out: list[tuple[int, int]] = []
+    for _, start, stop in sorted(spans, key=lambda s: s[1]):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(stop, out[-1][1])
+        else:
+            out.append((start, stop))
+    return out
+
+
 def other_candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[dict]:
     """Candidates outside the fixed spans, with a vote (y, n or - for none) of each labeler."""
+    fixed = _merged(taken)
     for kind, pattern, telling in (("secret", SECRET, SECRET_WORDS), ("phone_local", LOCAL_PHONE, PHONE_WORDS)):
         for m in pattern.finditer(text):
             start, stop = m.span()
-            if any(a < stop and start < b for _, a, b in taken):
+            at = bisect_left(fixed, (stop,)) - 1
+            if at >= 0 and fixed[at][1] > start:
                 continue
             before = text[max(0, start - 24):start]
-            near = set(re.findall(r"[a-z_]+", before.lower()))
+            near = set(TELLING.findall(before.lower()))
             digits = sum(c.isdigit() for c in m[0]) / len(m[0])
             regular = len(m[0]) >= 32 if kind == "secret" else "(" in m[0]
             votes = (
@@ -119,9 +142,12 @@ class SpanClassifier:
 
     chance: Mapping[tuple[str, str, str], float]
 
+    def good(self) -> set[tuple[str, str, str]]:
+        return {cell for cell, chance in self.chance.items() if chance >= 0.5}
+
     def accepts(self, span: Column) -> Column:
         """Whether a candidate counts: fixed patterns always, others from a probability of one half."""
-        good = [F.lit("|".join(cell)) for cell, chance in self.chance.items() if chance >= 0.5]
+        good = [F.lit("|".join(cell)) for cell in self.good()]
         cell = F.concat_ws("|", span["kind"], span["votes"], span["shape"])
         return (span["votes"] == "base") | (cell.isin(good) if good else F.lit(False))
 
@@ -182,16 +208,29 @@ def with_spans(docs: DataFrame, text: str = "text", out: str = "spans") -> DataF
         c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop"))))
 
 
-def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text with its spans replaced by their kind, as in [email]; overlapping spans merge."""
-    out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        if text is not None:
-            parts, done = [], 0
-            for span in sorted(found or [], key=lambda s: (s["start"], -s["stop"])):
-                if span["start"] >= done:
-                    parts += text[done:span["start"]], f"[{span['kind']}]"
-                done = max(done, span["stop"])
-            text = "".join((*parts, text[done:]))
-        out.append(text)
-    return pa.array(out, pa.string())
+def redact(text: str, spans: list[dict]) -> str:
+    """The text with its spans replaced by their kind, as in [email]; overlapping spans merge."""
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["stop"])):
+        if span["start"] >= done:
+            parts += text[done:span["start"]], f"[{span['kind']}]"
+        done = max(done, span["stop"])
+    return "".join((*parts, text[done:]))
+
+
+def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """`docs` with all personal data in the texts replaced by its kind; a null text stays null.
+
+    Spans are found and replaced in one go, so a task needs one Python worker only.
+    """
+    good = fit_classifier(docs.select(candidates(F.col(text)).alias("_found")), "_found").good()
+
+    @F.arrow_udf("string")
+    def hide(texts: pa.Array) -> pa.Array:
+        out = []
+        for value, found in zip(texts, find_candidates(texts), strict=True):
+            spans = [s for s in found.as_py() if s["votes"] == "base" or (s["kind"], s["votes"], s["shape"]) in good]
+            out.append(redact(value.as_py(), spans) if spans else value.as_py())
+        return pa.array(out, pa.string())
+
+    return docs.withColumn(text, hide(text))

@@ -64,8 +64,15 @@ def fit_rules(
     left out.  Without labels the score is 0.5; with labels of one kind only, it is
     their smoothed share.
     """
+    labelled = labelled.where(F.col(label).isNotNull())
+    count = labelled.count()
+    if count > 4 * sample_rows:
+        # Only rows with a low hash are sorted, so that tasks send few more than the sample.  Twice
+        # the share leaves room for repeated keys; if it was too little, all rows are sorted.
+        low = labelled.where(F.xxhash64(key) < int(2**63 * (4 * sample_rows / count - 1)))
+        labelled = low if low.count() >= sample_rows else labelled
     rows = (
-        labelled.where(F.col(label).isNotNull())
+        labelled
         .select(F.xxhash64(key).alias("_order"), F.col(label).cast("double").alias("_label"),
                 *(c.alias(n) for n, c in features().items()))
         .orderBy("_order", "_label", *features()).limit(sample_rows).toPandas())

@@ -94,8 +94,9 @@ def choose_cutoffs(
     for row in counts:
         for name, (_, cutoffs) in tried.items():
             for i, cutoff in enumerate(cutoffs):
-                chance = binomial_at_most(row[f"{name}_{i}"], row["n"], false_rejection / len(tried))
-                if chance > error / (len(tried) * len(counts)):
+                rejected, allowed = row[f"{name}_{i}"], false_rejection / len(tried)
+                if rejected >= row["n"] * allowed or (
+                        binomial_at_most(rejected, row["n"], allowed) > error / (len(tried) * len(counts))):
                     break
                 by_rule[name][row["stratum"]] = cutoff
     return Cutoffs(by_rule)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadledger.llm import fixity, mixing, near_duplicates, packing, url_lists
@@ -136,5 +139,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         assert kept.columns == docs.columns
     assert seen == [{*range(42), 45}, {*range(40), 45}, {*range(40), 45}]
     assert "[email]" in kept.where("doc_id = 45").first().text
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert 0 < packed.select(F.countDistinct("doc_id")).first()[0] <= 41
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert 0 < len({r.doc_id for r in packed}) <= 41
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    for r in packed:
+        ids = [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids[r.start:r.start + r.length]

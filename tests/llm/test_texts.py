@@ -103,10 +103,40 @@ def test_long_tokens_are_found_and_hidden(spark):
     secret = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8" * 10
     rows = [(i, f'text token = "{secret}" text') for i in range(40)]
     rows += [(100 + i, f"see /docs/page-number-{i}-of-the-guide here") for i in range(40)]
-    found = personal_data.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
-    texts = {r[0] for r in found.where("doc_id < 100").select(F.arrow_udf(personal_data.redact, "string")("text", "spans")).collect()}
-    assert texts == {'text token = "[secret]" text'}
-    assert found.where("doc_id >= 100 and size(spans) > 0").isEmpty()
+    rows += [(200, None), (201, "")]
+    given = dict(rows)
+    hidden = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    for row in hidden.collect():
+        assert row.text == ('text token = "[secret]" text' if row.doc_id < 100 else given[row.doc_id])
+
+
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def fits(kind, match):
+    digits = re.sub(r"[^0-9]", "", match)
+    if kind == "card":
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+    return {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in match.split(".")), "phone": 8 <= len(digits) <= 15}[kind]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text(st.sampled_from("00125@@..--++ ()a_%é"), max_size=60))
+def test_fixed_patterns_match_plain_expressions(text):
+    found = [(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text) if fits(k, m[0])]
+    assert personal_data.base_spans(text) == found
+
+
+def test_long_numbers_and_many_addresses():
+    # Made-up addresses and tokens.
+    assert personal_data.base_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert personal_data.base_spans("9" * 5000 + ".1.1.1") == []
+    text = "a@b.example 555 123 4567 " * 100_000
+    base = personal_data.base_spans(text)
+    assert len(base) == 100_000 and sum(1 for _ in personal_data.other_candidates(text, base)) == 100_000
 
 
 def test_binomial_test_is_exact():
