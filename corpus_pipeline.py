@@ -22,15 +22,12 @@ COPY_PERCENT, SHINGLE_WORDS = 80, 5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    measured = with_statistics(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "lang"))
-    narrow = saved(measured.select("doc_id", "lang", *COUNTS))
+    document = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document")
+    measured = saved(with_statistics(docs.select("doc_id", "text", "lang", document)).drop("text"))
     cutoffs = quality_rules.choose_cutoffs(
-        narrow.join(jobs.labels(spark, sf_dir), "doc_id"), F.col("quality") == 1, F.col("lang"))
-    # The row number keeps Spark from moving the filter below the statistics, where it would
-    # compute each of them again for every use.
-    numbered = measured.withColumn("_number", F.monotonically_increasing_id())
-    good = (F.col("_number") >= 0) & ~quality_rules.base_failed() & cutoffs.passes(F.col("lang"))
-    return numbered.where(good).select("_row.*")
+        measured.join(jobs.labels(spark, sf_dir), "doc_id"), F.col("quality") == 1, F.col("lang"))
+    good = measured.where(~quality_rules.base_failed() & cutoffs.passes(F.col("lang"))).select("_document")
+    return docs.select("*", document).join(good, "_document", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +48,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    found = personal_data.with_spans(docs, out="_spans")
-    text = F.arrow_udf(personal_data.redact, "string")("text", "_spans")
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return personal_data.without_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +61,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place in a training sequence of each piece of each document, by token positions."""
-    pieces = packing.cut_documents(
-        docs.select("doc_id", "text"), "text", jobs.vocabulary("word_bpe_49k.json"),
-        jobs.DOCUMENT_END, jobs.SEQUENCE_TOKENS)
-    return packing.pack(pieces.drop("ids"), jobs.SEQUENCE_TOKENS)
+    """The place in a training sequence of each piece of each document, and its token ids."""
+    vocabulary = jobs.vocabulary("word_bpe_49k.json")
+    docs = docs.select("doc_id", "text", F.sha2(F.concat_ws(":", "doc_id", "text"), 256).alias("document"))
+    pieces = packing.cut_documents(docs, "text", vocabulary, jobs.DOCUMENT_END, jobs.SEQUENCE_TOKENS).drop("ids")
+    return packing.with_ids(packing.pack(pieces, jobs.SEQUENCE_TOKENS), docs, "text", vocabulary, jobs.DOCUMENT_END)
 
 
 STAGES = [
