@@ -41,10 +41,6 @@ def _written_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_curated(spark, ws.curated)
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fact_accidents")
-
-
 def extract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode new deliveries and land accepted ones in the raw zone."""
     ws = _ws(spark, "extract_deliveries")
@@ -58,12 +54,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announced deliveries not yet loaded successfully."""
-    return periods.pending_periods(read_table(spark, data_dir, "file_manifest"), read_table(spark, data_dir, "load_log"))
+    return periods.pending_periods(read_table(spark, data_dir, "file_manifest"), loads.all_logs(spark, data_dir))
 
 
 def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, latest status, success and stuck runs per announced delivery."""
-    return periods.load_run_history(read_table(spark, data_dir, "file_manifest"), read_table(spark, data_dir, "load_log"))
+    return periods.load_run_history(read_table(spark, data_dir, "file_manifest"), loads.all_logs(spark, data_dir))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +69,17 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where one fact row would match several cleaned rows."""
-    return merge_ops.key_conflicts(_fact(spark, data_dir), _batches(spark, data_dir))
+    return merge_ops.key_conflicts(loads.published_fact(spark, data_dir), _batches(spark, data_dir))
 
 
 def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: what the upsert changes, or that it fails."""
-    return merge_ops.change_summary(_fact(spark, data_dir), _written_batches(spark, data_dir))
+    return merge_ops.change_summary(loads.published_fact(spark, data_dir), _written_batches(spark, data_dir))
 
 
 def merge_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, which payload columns a reload would change for existing keys."""
-    return merge_ops.column_changes(_fact(spark, data_dir), _written_batches(spark, data_dir))
+    return merge_ops.column_changes(loads.published_fact(spark, data_dir), _written_batches(spark, data_dir))
 
 
 def yearly_load(spark: SparkSession, data_dir: str, year_be: int = 2555) -> DataFrame:
@@ -116,7 +112,7 @@ def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_fact_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys that the raw zone no longer supports, and whether the person is still delivered."""
-    return history.stale_records(read_table(spark, data_dir, "death_records"), _fact(spark, data_dir))
+    return history.stale_records(read_table(spark, data_dir, "death_records"), loads.published_fact(spark, data_dir))
 
 
 def reload_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.sources.workspace import shared_root
+from roadledger.sources.workspace import ensure_checkpoints
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     them.  Long chains shrink fast, and every pass is a few joins on nodes, which Spark can
     split at a hub.
     """
-    shared_root(edges.sparkSession)
+    ensure_checkpoints(edges.sparkSession)
     links = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .where("u <> v").distinct().checkpoint())
     before = None

@@ -10,16 +10,16 @@ Semantics follow SQL MERGE, one ``dead_year`` at a time:
   source row's values, NULLs included; unmatched source rows are inserted
   once each; unmatched target rows stay.
 
-The plan never uses a full outer join (which adaptive execution cannot
-split when a key is skewed) and never joins NULL keys (which would all
-hash to one partition).  Rows with a NULL id bypass the joins; keyed rows
-go through a left join (updates) and a left anti join (inserts), both of
-which adaptive skew handling can split.
+Both sides are read once: ``merge_rows`` puts them together, folds equal rows
+into one with a count before anything is shuffled, and then brings the rows of
+a key together.  What is left of a key are its different rows, a handful, even if
+the key is very frequent.  Rows with a NULL id are dealt out by their values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from roadledger.schema import FACT_COLUMNS, LOCATION_FIELDS, MERGE_KEY, PAYLOAD_COLUMNS
@@ -52,6 +52,34 @@ def failed_years(target: DataFrame, source: DataFrame) -> list[int]:
     return sorted(int(r["dead_year"]) for r in rows)
 
 
+def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Every row of the merge of ``source`` into ``target``, and the keys that forbid it, in one pass.
+
+    Adds ``conflict``, ``target_rows`` and ``source_rows``.  A year that has a row with ``conflict``
+    must keep its old rows; the counts say how often both sides have that row's key.
+    """
+    payload = F.struct(*PAYLOAD_COLUMNS)
+    sides = target.select(*FACT_COLUMNS, F.lit(False).alias("new")).unionByName(
+        source.select(*FACT_COLUMNS, F.lit(True).alias("new")))
+    folded = sides.groupBy(*FACT_COLUMNS, "new").agg(F.count(F.lit(1)).alias("copies"))
+    apart = F.when(F.col("dead_id").isNull(), F.xxhash64("new", *PAYLOAD_COLUMNS))
+    key = W.partitionBy(*MERGE_KEY, "apart")
+    met = folded.withColumn("apart", apart).select(
+        *MERGE_KEY, "new", "copies", payload.alias("own"),
+        F.max(F.when(F.col("new"), payload)).over(key).alias("update"),
+        F.sum(F.when(F.col("new"), 0).otherwise(F.col("copies"))).over(key).alias("target_rows"),
+        F.sum(F.when(F.col("new"), F.col("copies")).otherwise(0)).over(key).alias("source_rows"))
+    values = F.when(~F.col("new") & (F.col("source_rows") == 1), F.col("update")).otherwise(F.col("own"))
+    values = F.when(F.col("dead_id").isNull(), F.col("own")).otherwise(values)
+    return (
+        met.where(~F.col("new") | (F.col("target_rows") == 0))
+        .withColumn("values", values).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select(
+            *MERGE_KEY, "values.*",
+            (F.col("dead_id").isNotNull() & (F.col("target_rows") > 0) & (F.col("source_rows") > 1)).alias("conflict"),
+            "target_rows", "source_rows"))
+
+
 def apply_merge(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge rows of ``source`` into ``target``, assuming no year has a key conflict.
 
@@ -59,24 +87,7 @@ def apply_merge(target: DataFrame, source: DataFrame) -> DataFrame:
     Returns every resulting row of the years present in ``target`` or
     ``source``.
     """
-    src = _keyed(source).select(
-        *MERGE_KEY, *[F.col(c).alias(f"_s_{c}") for c in PAYLOAD_COLUMNS], F.lit(True).alias("_matched")
-    )
-    updated = _keyed(target).join(src, MERGE_KEY, "left").select(
-        *MERGE_KEY,
-        *[
-            F.when(F.col("_matched"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-            for c in PAYLOAD_COLUMNS
-        ],
-    )
-    target_keys = _keyed(target).select(*MERGE_KEY).distinct()
-    inserted = _keyed(source).join(target_keys, MERGE_KEY, "left_anti")
-    return (
-        updated.select(*FACT_COLUMNS)
-        .unionByName(_unkeyed(target).select(*FACT_COLUMNS))
-        .unionByName(inserted.select(*FACT_COLUMNS))
-        .unionByName(_unkeyed(source).select(*FACT_COLUMNS))
-    )
+    return merge_rows(target, source).select(*FACT_COLUMNS)
 
 
 def merge(target: DataFrame, source: DataFrame, failed: list[int] | None = None) -> DataFrame:
@@ -188,43 +199,42 @@ def _value_text(c: str) -> Column:
     return F.to_json(F.struct(F.col(c).alias("v")))
 
 
-def column_changes(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Per year and payload column, (target row, source row) pairs of one key whose values differ.
+def _counted_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Changed pairs of keys with several source rows: ``dead_year`` and a count per payload column.
 
-    Pairs are counted, never built: per key, pairs = target rows x source
-    rows, and equal pairs per column = sum over values of target count x
-    source count.  So a key held by many rows costs a few aggregates, not
-    a cross product.
+    Pairs are counted, never built: per key, pairs = target rows x source rows, and equal pairs per
+    column = sum over values of target count x source count.  So a key held by many rows costs a
+    few aggregates, not a cross product.
     """
-    names = PAYLOAD_COLUMNS
-    src_keys = _keyed(source).select(*MERGE_KEY).distinct()
-    tgt = _keyed(target).join(src_keys, MERGE_KEY, "left_semi")
-    src = _keyed(source)
-
     def exploded(df: DataFrame, count_name: str) -> DataFrame:
-        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value_text(c).alias("value")) for c in names])
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value_text(c).alias("value")) for c in PAYLOAD_COLUMNS])
         return (
             df.select(*MERGE_KEY, F.explode(entries).alias("e"))
             .groupBy(*MERGE_KEY, "e.column_name", "e.value")
             .agg(F.count(F.lit(1)).alias(count_name))
         )
 
-    equal = (
-        exploded(tgt, "t_n")
-        .join(exploded(src, "s_n"), [*MERGE_KEY, "column_name", "value"], "inner")
-        .groupBy("dead_year", "column_name")
-        .agg(F.sum(F.col("t_n") * F.col("s_n")).alias("equal_pairs"))
-    )
-    pairs = (
-        key_counts(tgt, "t_n")
-        .join(key_counts(src, "s_n"), MERGE_KEY, "inner")
-        .groupBy("dead_year")
-        .agg(F.sum(F.col("t_n") * F.col("s_n")).alias("pairs"))
-    )
-    per_column = pairs.select("dead_year", "pairs", F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
-    out = per_column.join(equal, ["dead_year", "column_name"], "left").select(
-        "dead_year",
-        "column_name",
-        (F.col("pairs") - F.coalesce("equal_pairs", F.lit(0))).cast("long").alias("changed_pairs"),
-    )
-    return out.where(F.col("changed_pairs") > 0)
+    equal = exploded(target, "t_n").join(exploded(source, "s_n"), [*MERGE_KEY, "column_name", "value"])
+    pairs = key_counts(target, "t_n").join(key_counts(source, "s_n"), MERGE_KEY)
+    same = F.col("t_n") * F.col("s_n")
+    return pairs.select("dead_year", *[same.alias(c) for c in PAYLOAD_COLUMNS]).unionByName(
+        equal.select("dead_year", *[F.when(F.col("column_name") == c, -same).otherwise(0).alias(c) for c in PAYLOAD_COLUMNS]))
+
+
+def column_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Per year and payload column, (target row, source row) pairs of one key whose values differ.
+
+    A key usually has one source row, which each of its target rows is compared with directly.
+    Only keys with several are counted by value.
+    """
+    source = _keyed(source).withColumn("_rows", F.count(F.lit(1)).over(W.partitionBy(*MERGE_KEY)))
+    target = _keyed(target).select(*FACT_COLUMNS)
+    single = source.where("_rows = 1").select(*MERGE_KEY, *[F.col(c).alias(f"_s_{c}") for c in PAYLOAD_COLUMNS])
+    # A required and a nullable struct differ in type, not in value.
+    compared = target.join(single, MERGE_KEY).select(
+        "dead_year", *[(~F.col(c).eqNullSafe(F.col(f"_s_{c}"))).cast("long").alias(c) for c in PAYLOAD_COLUMNS])
+    several = source.where("_rows > 1").drop("_rows")
+    doubtful = target.join(several.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
+    totals = compared.unionByName(_counted_changes(doubtful, several)).groupBy("dead_year").agg(
+        *[F.sum(c).alias(c) for c in PAYLOAD_COLUMNS])
+    return totals.unpivot("dead_year", PAYLOAD_COLUMNS, "column_name", "changed_pairs").where("changed_pairs > 0")

@@ -11,8 +11,8 @@ lineage):
 1. land deliveries in the raw zone (CSV per year and delivery);
 2. clean the raw rows into curated batches (Parquet per ``dead_year``);
 3. stage the batch in the declared fact schema (run-scoped folder);
-4. find key conflicts; merge the conflict-free years and publish them
-   atomically in the fact store; drop staging;
+4. merge, and publish the years without key conflicts atomically in the
+   fact store; drop staging;
 5. append one load-log row per delivery: ``success`` or ``failed``.
 """
 
@@ -36,7 +36,7 @@ from roadledger.sources import deliveries, zones
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
 from roadledger.sources.tables import read_table, table_path
-from roadledger.sources.workspace import new_run_id, remove_own_path
+from roadledger.sources.workspace import ensure_checkpoints, kept_workspace, new_run_id, remove_own_path
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,20 @@ def open_store(spark: SparkSession, ws: Workspace, data_dir: str, table: str = "
     return store
 
 
+def published_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the kept workspace, if the session names one, else the input table."""
+    workspace = kept_workspace(spark)
+    if workspace:
+        return open_store(spark, Workspace(workspace), data_dir).read()
+    return read_table(spark, data_dir, "fact_accidents")
+
+
+def all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input load log and that of the kept workspace, if the session names one."""
+    workspace = kept_workspace(spark)
+    return read_logs(spark, table_path(data_dir, "load_log"), Workspace(workspace).load_log if workspace else None)
+
+
 def _distinct_values(df: DataFrame, column: str = "dead_year") -> list[int]:
     """Distinct non-NULL integer values of a metadata column (years, delivery ids), sorted."""
     return sorted(int(r[column]) for r in df.select(column).distinct().collect() if r[column] is not None)
@@ -138,16 +152,11 @@ def merge_staged(
     years = _distinct_values(staged)
     if not years:
         return MergeOutcome([], [])
-    target = store.read(years)
-    conflicts = merge_ops.key_conflicts(target, staged)
-    failed = _distinct_values(conflicts)
-    if failed:
+    merged = merge_ops.merge_rows(store.read(years), staged)
+    failed, conflicts = store.publish_merge(merged, years, run_id=run_id, file_ids=file_ids)
+    if conflicts is not None:
         zones.write_report(conflicts, ws.report("merge_conflicts", run_id))
-    ok = [y for y in years if y not in failed]
-    if ok:
-        merged = merge_ops.apply_merge(target.where(F.col("dead_year").isin(ok)), staged.where(F.col("dead_year").isin(ok)))
-        store.publish(merged, ok, run_id=run_id, file_ids=file_ids)
-    return MergeOutcome(ok, failed)
+    return MergeOutcome([y for y in years if y not in failed], failed)
 
 
 def load_raw_years(
@@ -191,7 +200,8 @@ def yearly_load(spark: SparkSession, data_dir: str, ws: Workspace, year_be: int
     run_id = new_run_id()
     store = open_store(spark, ws, data_dir)
     raw = read_table(spark, data_dir, "death_records").where(F.col("year_be") == year_be)
-    files = _distinct_values(raw, "file_id")
+    announced = read_table(spark, data_dir, "file_manifest").where(F.col("year_be") == year_be)
+    files = _distinct_values(raw, "file_id") or _distinct_values(announced, "file_id")
     with _logged_if_failed(spark, ws, run_id, started, [(f, year_be) for f in files]):
         outcome = load_raw_years(spark, raw, store, ws, run_id)
     status = FAILED if outcome.failed_years else SUCCESS
@@ -322,6 +332,7 @@ def load_announced_files(spark: SparkSession, data_dir: str, ws: Workspace, fold
     ``unannounced`` (a file without an announcement), ``done`` (loaded earlier), ``missing``
     (announced, no file yet), ``rejected`` (lacks a source column), ``failed`` or ``loaded``.
     """
+    ensure_checkpoints(spark)
     files = deliveries.read_delivery_files(spark, folder)
     manifest = read_table(spark, data_dir, "file_manifest")
     given_log = table_path(data_dir, "load_log")
@@ -351,11 +362,10 @@ def load_announced_files(spark: SparkSession, data_dir: str, ws: Workspace, fold
 def publish_star_schema(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Make the fact table and both dimensions readable by name in SQL; return how their keys line up.
 
-    ``fact_accidents`` is a view of the store's current versions.  Publish again after a load to
-    move it to the new ones.
+    ``fact_accidents`` is a view of the store's current versions, which every later load moves.
     """
     store = open_store(spark, ws, data_dir)
-    store.create_view("fact_accidents")
+    store.create_view()
     for name, path in zip(("dim_date", "dim_time"), write_dimensions(spark, ws), strict=True):
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return key_coverage(spark, store.read())

@@ -12,19 +12,35 @@ table a store was started from); a year is read from its location with a
 ``dead_year`` filter, which Parquet pushes down.  Pointer rows also record
 the deliveries a publish applied and a batch tag, so a replayed or resumed
 load can tell what is already in the table.
+
+Each publish makes the next version of its years.  Old versions stay until
+``remove_superseded``; a reader who needs one for longer holds a lease on it.
+A view that names the table in SQL moves with every publish.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadledger.schema import FACT_COLUMNS, FACT_SCHEMA
-from roadledger.sources.workspace import path_exists
+from roadledger.schema import FACT_COLUMNS, FACT_SCHEMA, MERGE_KEY
+from roadledger.sources.workspace import path_exists, remove_own_path
+
+#: The name of the table in SQL, and the view property that says which store it shows.
+FACT_VIEW = "fact_accidents"
+STORE_PROPERTY = "roadledger.store"
+#: A reader that ended without giving its lease back blocks a version for so long.
+LEASE_SECONDS = 24 * 3600
+
+#: Folders of year versions that this process wrote; only these may be removed.
+_written_here: set[str] = set()
 
 POINTER_SCHEMA = T.StructType(
     [
@@ -34,6 +50,7 @@ POINTER_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType(), True),
         T.StructField("file_ids", T.ArrayType(T.LongType()), True),
         T.StructField("batch_tag", T.StringType(), True),
+        T.StructField("version", T.LongType(), True),
     ]
 )
 
@@ -46,9 +63,9 @@ class FactStore:
         self.root = root.rstrip("/")
         self.pointer_path = f"{self.root}/pointers"
         self.data_path = f"{self.root}/data"
-        # Latest (location, seq) per year as last read or written by this
+        # Latest (location, seq, version) per year as last read or written by this
         # object; the store has one writer, so its own publishes keep it exact.
-        self._latest: dict[int, tuple[str | None, int]] | None = None
+        self._latest: dict[int, tuple[str | None, int, int]] | None = None
 
     # -- pointers ---------------------------------------------------------
     def pointers(self) -> DataFrame:
@@ -60,11 +77,11 @@ class FactStore:
         """Latest pointer per year: one small row per year, collected as metadata."""
         if self._latest is None:
             latest = self.pointers().groupBy("dead_year").agg(
-                F.max_by(F.struct("location", "seq"), "seq").alias("p")
+                F.max_by(F.struct("location", "seq"), "seq").alias("p"), F.max("version").alias("version")
             )
-            rows = latest.select("dead_year", "p.location", "p.seq").collect()
-            self._latest = {int(r["dead_year"]): (r["location"], int(r["seq"])) for r in rows}
-        return [Row(dead_year=y, location=loc) for y, (loc, _) in sorted(self._latest.items())]
+            rows = latest.select("dead_year", "p.location", "p.seq", F.coalesce("version", F.lit(0)).alias("version")).collect()
+            self._latest = {int(r["dead_year"]): (r["location"], int(r["seq"]), int(r["version"])) for r in rows}
+        return [Row(dead_year=y, location=loc) for y, (loc, *_) in sorted(self._latest.items())]
 
     def applied_files(self) -> DataFrame:
         """Deliveries whose rows some publish has applied (``file_id``)."""
@@ -92,7 +109,7 @@ class FactStore:
     def _next_seq(self) -> int:
         """A publish sequence number above every one this store has seen, even if the clock steps back."""
         self.current_pointers()
-        seen = max((seq for _, seq in self._latest.values()), default=0)
+        seen = max((seq for _, seq, _ in self._latest.values()), default=0)
         return max(time.time_ns(), seen + 1)
 
     def _append_pointers(self, rows: list[tuple]) -> None:
@@ -101,8 +118,11 @@ class FactStore:
         self.current_pointers()
         df = self.spark.createDataFrame(rows, POINTER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.pointer_path)
-        for year, location, seq, *_ in rows:
-            self._latest[int(year)] = (location, int(seq))
+        for year, location, seq, *_, version in rows:
+            newest = max(version, self._latest.get(int(year), (None, 0, 0))[2])
+            self._latest[int(year)] = (location, int(seq), newest)
+        if self._is_named():
+            self.create_view()
 
     # -- reading ----------------------------------------------------------
     def years(self) -> list[int]:
@@ -135,8 +155,34 @@ class FactStore:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return out
 
-    def create_view(self, name: str) -> None:
-        """Create or replace the SQL view `name` over the current version of every year."""
+    @contextmanager
+    def reading(self, years: list[int] | None = None) -> Iterator[DataFrame]:
+        """The current table, or ``years`` of it, none of whose files is removed until the block ends."""
+        lease = f"{self.root}/leases/{uuid.uuid4().hex}"
+        while True:
+            held = [p["location"] for p in self.current_pointers() if p["location"] and (years is None or p["dead_year"] in years)]
+            rows = [(location, time.time() + LEASE_SECONDS) for location in held]
+            self.spark.createDataFrame(rows, "location string, until double").coalesce(1).write.mode("overwrite").parquet(lease)
+            # A version may have been replaced and removed before the lease was there.
+            if all(path_exists(self.spark, location) for location in held):
+                break
+            self._latest = None
+        try:
+            yield self.read(years)
+        finally:
+            remove_own_path(self.spark, lease)
+
+    def _is_named(self) -> bool:
+        if not self.spark.catalog.tableExists(FACT_VIEW):
+            return False
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {FACT_VIEW}").where(F.col("key") == STORE_PROPERTY).collect()
+        return [r["value"] for r in found] == [self.root]
+
+    def create_view(self, name: str = FACT_VIEW) -> None:
+        """Create or replace the SQL view `name` over the current version of every year.
+
+        The view named FACT_VIEW then follows all publishes of this store.
+        """
         by_location: dict[str, list[int]] = {}
         for pointer in self.current_pointers():
             if pointer["location"] is not None:
@@ -148,13 +194,43 @@ class FactStore:
         parts = (
             f"SELECT {', '.join(FACT_COLUMNS)} FROM parquet.`{location}` WHERE dead_year IN ({', '.join(map(str, years))})"
             for location, years in sorted(by_location.items()))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{STORE_PROPERTY}' = '{self.root}') AS {' UNION ALL '.join(parts)}")
 
     # -- writing ----------------------------------------------------------
     def adopt(self, location: str, years: list[int]) -> None:
         """Start (or extend) the store with ``years`` read in place from ``location``."""
         seq = self._next_seq()
-        self._append_pointers([(int(y), location, seq, None, [], None) for y in years])
+        self._append_pointers([(int(y), location, seq, None, [], None, 0) for y in years])
+
+    def _write(self, rows: DataFrame, *parts: str) -> str:
+        """Write ``rows`` to a fresh version folder, by year and ``parts``; returns the folder.
+
+        A rebalance by year lets adaptive execution size the files: a small year gets
+        one file, a large one is split into files of the advisory size.
+        """
+        version = f"{self.data_path}/v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        (
+            rows.withColumn("year_part", F.col("dead_year"))
+            .hint("rebalance", "year_part")
+            .write.mode("errorifexists")
+            .partitionBy("year_part", *parts)
+            .parquet(version)
+        )
+        return version
+
+    def _switch(
+        self, folders: dict[int, str], run_id: int | None, file_ids: dict[int, list[int]] | None, batch_tag: str | None
+    ) -> None:
+        """Make each year's folder its current version, all at once; one that is absent has no rows."""
+        seq = self._next_seq()
+        entries = []
+        for year, folder in folders.items():
+            location = folder if path_exists(self.spark, folder) else None
+            _written_here.add(folder)
+            version = self._latest.get(year, (None, 0, 0))[2] + 1
+            ids = [int(i) for i in (file_ids or {}).get(year, [])]
+            entries.append((year, location, seq, run_id, ids, batch_tag, version))
+        self._append_pointers(entries)
 
     def publish(
         self,
@@ -167,26 +243,63 @@ class FactStore:
         """Replace ``years`` with ``rows`` (which must hold exactly those years' new content).
 
         The rows are written to a fresh version folder partitioned by year;
-        then one pointer file switches all ``years`` at once.  A rebalance
-        by year lets adaptive execution size the files: a small year gets
-        one file, a large one is split into files of the advisory size.
+        then one pointer file switches all ``years`` at once.
         """
-        if not years:
-            return
-        version = f"{self.data_path}/v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.select(*FACT_COLUMNS)
-            .withColumn("year_part", F.col("dead_year"))
-            .hint("rebalance", "year_part")
-            .write.mode("errorifexists")
-            .partitionBy("year_part")
-            .parquet(version)
-        )
+        if years:
+            version = self._write(rows.select(*FACT_COLUMNS))
+            self._switch({int(y): f"{version}/year_part={int(y)}" for y in years}, run_id, file_ids, batch_tag)
+
+    def publish_merge(
+        self, merged: DataFrame, years: list[int], run_id: int | None = None, file_ids: dict[int, list[int]] | None = None
+    ) -> tuple[list[int], DataFrame | None]:
+        """Publish the rows of ``merge_rows``, but for years with a conflict, which keep their version.
+
+        Returns those years and their conflicting keys, which are read from ``conflicts`` beside
+        the written rows.  Rows and conflicts come out of the same pass over the merge's inputs.
+        """
+        counts = [F.when(F.col("conflict"), F.col(c)).alias(c) for c in ("target_rows", "source_rows")]
+        version = self._write(merged.select(*FACT_COLUMNS, "conflict", *counts), "conflict")
+        folders = {int(y): f"{version}/year_part={int(y)}" for y in years}
+        failed = [y for y, folder in folders.items() if path_exists(self.spark, f"{folder}/conflict=true")]
+        self._switch({y: f"{folder}/conflict=false" for y, folder in folders.items() if y not in failed}, run_id, file_ids, None)
+        if not failed:
+            return [], None
+        keys = self.spark.read.schema("dead_id string, dead_year long, target_rows long, source_rows long").parquet(
+            *[f"{folders[y]}/conflict=true" for y in failed])
+        return failed, keys.select(*MERGE_KEY, "target_rows", "source_rows").distinct()
+
+    # -- versions ---------------------------------------------------------
+    def versions(self, keep: int = 2) -> DataFrame:
+        """The latest ``keep`` versions of every year: where they are and which delivery made them."""
+        made = self.pointers().groupBy("dead_year", "version").agg(
+            F.max_by(F.struct("location", "file_ids"), "seq").alias("made"), F.max("seq").alias("seq"))
+        turn = F.row_number().over(W.partitionBy("dead_year").orderBy(F.desc("seq")))
+        return made.withColumn("turn", turn).where(F.col("turn") <= keep).select(
+            "dead_year", "version", "made.location", F.get("made.file_ids", 0).alias("file_id"), (F.col("turn") == 1).alias("is_current"))
+
+    def roll_back(self, years: list[int]) -> None:
+        """Make the previous version of ``years`` current again, where there is one."""
         seq = self._next_seq()
-        entries = []
-        for y in years:
-            leaf = f"{version}/year_part={int(y)}"
-            location = leaf if path_exists(self.spark, leaf) else None
-            ids = (file_ids or {}).get(int(y), [])
-            entries.append((int(y), location, seq, run_id, [int(i) for i in ids], batch_tag))
-        self._append_pointers(entries)
+        before = self.versions().where(~F.col("is_current") & F.col("dead_year").isin(years)).collect()
+        self._append_pointers([(r["dead_year"], r["location"], seq, None, [], None, r["version"]) for r in before])
+
+    def remove_superseded(self, keep: int = 2) -> list[str]:
+        """Remove year versions older than the latest ``keep``, unless someone holds a lease on them.
+
+        Only folders that this process wrote are removed.  Those that earlier processes left are
+        returned, for whoever cleans the storage.
+        """
+        kept = {r["location"] for r in self.versions(keep).collect()}
+        leases = f"{self.root}/leases"
+        if path_exists(self.spark, leases):
+            held = self.spark.read.schema("location string, until double").option("recursiveFileLookup", True).parquet(leases)
+            kept |= {r["location"] for r in held.where(F.col("until") > time.time()).collect()}
+        old = self.pointers().where(F.col("location").startswith(self.data_path)).select("location").distinct()
+        left = []
+        for location in sorted({r["location"] for r in old.collect()} - kept):
+            if location in _written_here:
+                remove_own_path(self.spark, location)
+                _written_here.discard(location)
+            elif path_exists(self.spark, location):
+                left.append(location)
+        return left

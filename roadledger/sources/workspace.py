@@ -19,19 +19,24 @@ ROOT_SETTING = "roadledger.root"
 WORKSPACE_SETTING = "roadledger.workspace"
 
 
-def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(ROOT_SETTING, None)
-    if root:
-        return root.rstrip("/")
+def ensure_checkpoints(spark: SparkSession) -> str:
+    """The folder for checkpointed tables, on storage that all executors share; set here if need be."""
     context = spark.sparkContext
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not checkpoint:
-        if context.master.split("[")[0] != "local":
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        base = spark.conf.get(ROOT_SETTING, None) or spark.conf.get(WORKSPACE_SETTING, None)
+        if not base and context.master.split("[")[0] != "local":
             raise ValueError(f"set {ROOT_SETTING} or spark.checkpoint.dir to a folder that all executors share")
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        checkpoint = f"{warehouse.rstrip('/')}/_checkpoints"
-        context.setCheckpointDir(checkpoint)
-    return f"{checkpoint.rstrip('/')}/roadledger"
+        folder = f"{(base or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def shared_root(spark: SparkSession) -> str:
+    checkpoints = ensure_checkpoints(spark)
+    root = spark.conf.get(ROOT_SETTING, None)
+    return root.rstrip("/") if root else f"{checkpoints.rstrip('/')}/roadledger"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -42,7 +47,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def workspace_root(spark: SparkSession, job: str) -> str:
     """The kept workspace that the session names, else a fresh folder for this run of ``job``."""
-    return (spark.conf.get(WORKSPACE_SETTING, None) or new_run_dir(spark, job)).rstrip("/")
+    ensure_checkpoints(spark)
+    return kept_workspace(spark) or new_run_dir(spark, job)
+
+
+def kept_workspace(spark: SparkSession) -> str | None:
+    """The workspace that the session names, if any."""
+    return (spark.conf.get(WORKSPACE_SETTING, None) or "").rstrip("/") or None
 
 
 def _fs_path(spark: SparkSession, path: str):
