@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators import merge as merge_ops
 from roadledger.operators import history, periods
 from roadledger.operators.cleaning import clean_records
-from roadledger.plans import loads
+from roadledger.plans import dashboard, loads, versions
 from roadledger.plans.loads import Workspace
 from roadledger.sources import deliveries, zones
 from roadledger.sources.tables import read_table
@@ -97,6 +97,16 @@ def load_announced_files(spark: SparkSession, data_dir: str, folder: str) -> Dat
     return loads.load_announced_files(spark, data_dir, _ws(spark, "load_announced_files"), folder)
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load pending deliveries and refresh the annual, monthly and holiday charts from them."""
+    return dashboard.refresh_dashboard(spark, data_dir, _ws(spark, "refresh_dashboard"))
+
+
+def keep_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge deliveries as they landed, keeping each year's current and previous version."""
+    return versions.keep_versions(spark, data_dir, _ws(spark, "keep_fact_versions"))
+
+
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the fact table and its dimensions for SQL users, and check that their keys line up."""
     return loads.publish_star_schema(spark, data_dir, _ws(spark, "publish_star_schema"))

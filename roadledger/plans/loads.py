@@ -69,6 +69,14 @@ class Workspace:
     def streamed(self) -> str:
         return f"{self.root}/streamed"
 
+    @property
+    def held(self) -> str:
+        return f"{self.root}/held"
+
+    @property
+    def released(self) -> str:
+        return f"{self.root}/released"
+
     def staging(self, run_id: int) -> str:
         return f"{self.root}/staging/run={run_id}"
 

@@ -261,6 +261,7 @@ class FactStore:
         version = self._write(merged.select(*FACT_COLUMNS, "conflict", *counts), "conflict")
         folders = {int(y): f"{version}/year_part={int(y)}" for y in years}
         failed = [y for y, folder in folders.items() if path_exists(self.spark, f"{folder}/conflict=true")]
+        _written_here.update(folders[y] for y in failed)
         self._switch({y: f"{folder}/conflict=false" for y, folder in folders.items() if y not in failed}, run_id, file_ids, None)
         if not failed:
             return [], None
@@ -294,12 +295,23 @@ class FactStore:
         if path_exists(self.spark, leases):
             held = self.spark.read.schema("location string, until double").option("recursiveFileLookup", True).parquet(leases)
             kept |= {r["location"] for r in held.where(F.col("until") > time.time()).collect()}
-        old = self.pointers().where(F.col("location").startswith(self.data_path)).select("location").distinct()
-        left = []
-        for location in sorted({r["location"] for r in old.collect()} - kept):
-            if location in _written_here:
-                remove_own_path(self.spark, location)
-                _written_here.discard(location)
-            elif path_exists(self.spark, location):
-                left.append(location)
-        return left
+        own = {folder for folder in _written_here if folder.startswith(f"{self.data_path}/")}
+        for folder in own - kept:
+            remove_own_path(self.spark, folder)
+        _written_here.difference_update(own - kept)
+        named = self.pointers().where(F.col("location").startswith(f"{self.data_path}/")).select("location").distinct().collect()
+        return sorted(p for p in {r["location"] for r in named} - kept if path_exists(self.spark, p))
+
+    def describe_versions(self, keep: int = 2) -> DataFrame:
+        """The kept versions with their number of rows: ``dead_year``, ``version``, ``file_id``, ``row_count``, ``is_current``."""
+        kept = self.versions(keep).collect()
+        if not kept:
+            return self.spark.createDataFrame([], "dead_year long, version long, file_id long, row_count long, is_current boolean")
+        out = None
+        for r in kept:
+            rows = self._read({r["dead_year"]: r["location"]})
+            one = rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(r["dead_year"]).cast("long").alias("dead_year"), F.lit(r["version"]).cast("long").alias("version"),
+                F.lit(r["file_id"]).cast("long").alias("file_id"), "row_count", F.lit(r["is_current"]).alias("is_current"))
+            out = one if out is None else out.unionByName(one)
+        return out
