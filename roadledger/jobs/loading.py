@@ -125,6 +125,11 @@ def stale_fact_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stale_records(read_table(spark, data_dir, "death_records"), loads.published_fact(spark, data_dir))
 
 
+def load_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole raw zone, each person's last-landed record winning."""
+    return loads.load_latest_records(spark, data_dir, _ws(spark, "load_latest_records"))
+
+
 def reload_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every year whose delivery was republished."""
     return loads.reload_republished_years(spark, data_dir, _ws(spark, "reload_republished_years"))

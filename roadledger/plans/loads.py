@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from roadledger.operators import merge as merge_ops
 from roadledger.operators.cleaning import clean_records
 from roadledger.operators.dimensions import build_dim_date, build_dim_time
+from roadledger.operators.latest import latest_records
 from roadledger.operators.periods import FAILED, SUCCESS, pending_periods
 from roadledger.operators.reports import key_coverage
 from roadledger.schema import BE_OFFSET
@@ -248,6 +249,27 @@ def merge_all(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     return store.read()
 
 
+def load_latest_records(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """Load the whole raw zone so that each person's last-landed record wins; no year fails.
+
+    Records that landed at the same moment and differ are kept in ``reports/disputed_records``.
+    """
+    started = _dt.datetime.now(_dt.timezone.utc)
+    run_id = new_run_id()
+    store = open_store(spark, ws, data_dir)
+    raw = read_table(spark, data_dir, "death_records")
+    loads = [(int(r["file_id"]), int(r["year_be"])) for r in raw.select("file_id", "year_be").distinct().collect()]
+    by_year: dict[int, list[int]] = {}
+    for file_id, year_be in loads:
+        by_year.setdefault(year_be - BE_OFFSET, []).append(file_id)
+    with _logged_if_failed(spark, ws, run_id, started, loads):
+        years = sorted({*store.years(), *by_year})
+        disputed = store.publish_undisputed(latest_records(store.read(), raw), years, run_id, by_year)
+        zones.write_report(disputed, ws.report("disputed_records", run_id))
+    _log_outcomes(spark, ws, run_id, started, [(f, y, SUCCESS) for f, y in loads])
+    return store.read()
+
+
 def rebuild_fact(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Rebuild the fact store from the whole raw zone, replacing every year at once."""
     run_id = new_run_id()

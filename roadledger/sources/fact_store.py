@@ -269,6 +269,16 @@ class FactStore:
             *[f"{folders[y]}/conflict=true" for y in failed])
         return failed, keys.select(*MERGE_KEY, "target_rows", "source_rows").distinct()
 
+    def publish_undisputed(
+        self, rows: DataFrame, years: list[int], run_id: int | None = None, file_ids: dict[int, list[int]] | None = None
+    ) -> DataFrame:
+        """Replace ``years`` by the rows without ``disputed``; returns the others, written beside them."""
+        version = self._write(rows.select(*FACT_COLUMNS, "disputed"), "disputed")
+        folders = {int(y): f"{version}/year_part={int(y)}" for y in years}
+        self._switch({y: f"{folder}/disputed=false" for y, folder in folders.items()}, run_id, file_ids, None)
+        aside = [f for f in (f"{folder}/disputed=true" for folder in folders.values()) if path_exists(self.spark, f)]
+        return self.spark.read.schema(FACT_SCHEMA).parquet(*aside) if aside else self.spark.createDataFrame([], FACT_SCHEMA)
+
     # -- versions ---------------------------------------------------------
     def versions(self, keep: int = 2) -> DataFrame:
         """The latest ``keep`` versions of every year: where they are and which delivery made them."""

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["death_records", "fact_accidents", "source_files", "file_manifest", "load_log"]
+TABLES = ["death_records", "fact_accidents", "source_files", "file_manifest", "load_log", "delivery_receipts"]
 
 
 def _norm(v):

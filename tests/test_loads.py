@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators.cleaning import clean_records
+from roadledger.operators.cleaning import clean_records, type_records
 from roadledger.operators.periods import pending_periods
 from roadledger.plans import loads
 from roadledger.plans.loads import Workspace
-from roadledger.schema import RAW_COLUMNS
+from roadledger.schema import FACT_COLUMNS, RAW_COLUMNS
 from roadledger.sources import zones
 from roadledger.sources.load_log import read_logs
 from roadledger.sources.tables import read_table, table_path
@@ -136,3 +138,39 @@ def test_transform_reports_rows_read_and_written(spark, data_root):
     written = {r["dead_year"] + 543: r["count"] for r in clean_records(raw).groupBy("dead_year").count().collect()}
     assert report == {y: (read.get(y, 0), written.get(y, 0)) for y in set(read) | set(written)}
     assert curated.count() == sum(written.values())
+
+
+def brute_latest(fact, records):
+    """The whole table when each key's last-landed record wins; ``records`` are (row, landed_at)."""
+    latest = {}
+    for row, at in records:
+        if row[0] is not None:
+            top = latest.setdefault(row[:2], (at, set()))
+            if at > top[0]:
+                top = latest[row[:2]] = (at, set())
+            if at == top[0]:
+                top[1].add(row)
+    winners = {key: rows for key, (_, rows) in latest.items() if len(rows) == 1}
+    disputed = {row for _, rows in latest.values() if len(rows) > 1 for row in rows}
+    kept = {row for row in fact if row[:2] not in winners} | {row for row, _ in records if row[0] is None}
+    return kept.union(*winners.values()), disputed
+
+
+@pytest.mark.parametrize("folder, coarse", [("odd", 1), ("odd", 10**9), ("sf0.01", 1)])
+def test_latest_records_win_and_a_second_run_changes_nothing(spark, data_root, tmp_path, folder, coarse):
+    """With ``coarse`` landing times many corrections land at the same moment."""
+    d = str(tmp_path)
+    landed = F.timestamp_seconds(F.floor(F.unix_timestamp("landed_at") / coarse) * coarse)
+    raw = read_table(spark, f"{data_root}/{folder}", "death_records").withColumn("landed_at", landed)
+    raw.union(raw.limit(100)).write.parquet(f"{d}/death_records.parquet")
+    read_table(spark, f"{data_root}/{folder}", "fact_accidents").write.parquet(f"{d}/fact_accidents.parquet")
+    typed = type_records(raw, keep=("year_be", "landed_at")).where("passes_filters")
+    records = [(row[:-1], row[-1]) for row in spark_rows(typed.select(*FACT_COLUMNS, "landed_at"))]
+    expected, disputed = brute_latest(spark_rows(read_table(spark, d, "fact_accidents")), records)
+    assert disputed or coarse == 1
+    ws = _ws(spark, "test_latest")
+    out = spark_rows(loads.load_latest_records(spark, d, ws))
+    assert out == Counter(expected), diff(out, Counter(expected))
+    assert spark_rows(loads.load_latest_records(spark, d, ws)) == out
+    aside = spark.read.parquet(f"{ws.root}/reports/disputed_records").drop("run")
+    assert set(spark_rows(aside)) == disputed and read_logs(spark, ws.load_log).count() == 2 * raw.select("file_id").distinct().count()
