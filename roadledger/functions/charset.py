@@ -35,16 +35,23 @@ def has_bom(body: Column) -> Column:
     return F.hex(F.substring(body, 1, 3)) == "EFBBBF"
 
 
+def tis620_letters(text: Column) -> Column:
+    """TIS-620 text that was read as ISO-8859-1, with its Thai letters."""
+    return F.translate(text, *_tis620_tables())
+
+
 def decode_tis620(body: Column) -> Column:
     """TIS-620 bytes to text."""
-    src, dst = _tis620_tables()
-    return F.translate(F.decode(body, "ISO-8859-1"), src, dst)
+    return tis620_letters(F.decode(body, "ISO-8859-1"))
+
 
+def decode_body(body: Column, utf8: Column | None = None) -> Column:
+    """Body bytes to text: UTF-8 (without a leading BOM) if valid, else TIS-620.
 
-def decode_body(body: Column) -> Column:
-    """Body bytes to text: UTF-8 (without a leading BOM) if valid, else TIS-620."""
-    utf8 = F.regexp_replace(F.decode(body, "UTF-8"), "^" + BOM, "")
-    return F.when(is_utf8(body), utf8).otherwise(decode_tis620(body))
+    ``utf8`` decides instead where the bytes are only part of a body.
+    """
+    text = F.regexp_replace(F.decode(body, "UTF-8"), "^" + BOM, "")
+    return F.when(is_utf8(body) if utf8 is None else utf8, text).otherwise(decode_tis620(body))
 
 
 def charset_name(body: Column) -> Column:

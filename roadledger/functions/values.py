@@ -32,7 +32,10 @@ def lenient_int(c: Column) -> Column:
     eighteen places are cut off first, so no rounding happens before the
     truncation.
     """
-    cut = F.regexp_replace(F.trim(c), r"^([+-]?\d*\.\d{18})\d+\z", "$1")
+    trimmed = F.trim(c)
+    # Shorter texts cannot have so many places.
+    cut = F.when(F.length(trimmed) < 20, trimmed).otherwise(
+        F.regexp_replace(trimmed, r"^([+-]?\d*\.\d{18})\d+\z", "$1"))
     as_decimal = F.when(c.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)"))
     return as_decimal.try_cast("int").cast("long")
 

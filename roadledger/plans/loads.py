@@ -34,10 +34,11 @@ from roadledger.operators.periods import FAILED, SUCCESS, pending_periods
 from roadledger.operators.reports import key_coverage
 from roadledger.schema import BE_OFFSET
 from roadledger.sources import deliveries, zones
+from roadledger.sources.delivery_files import DeliveredFiles, read_delivered_files
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log, read_logs
 from roadledger.sources.tables import read_table, table_path
-from roadledger.sources.workspace import ensure_checkpoints, kept_workspace, new_run_id, remove_own_path
+from roadledger.sources.workspace import kept_workspace, new_run_id, remove_own_path
 
 
 @dataclass(frozen=True)
@@ -288,14 +289,18 @@ def extract_deliveries(spark: SparkSession, source_files: DataFrame, ws: Workspa
     Returns the landed records of these deliveries, read back from the raw zone.
     """
     parsed = deliveries.parse_bodies(source_files)
-    audited = deliveries.audit(parsed)
+    return land_deliveries(spark, deliveries.audit(parsed), deliveries.records(parsed), ws, run_id)
+
+
+def land_deliveries(spark: SparkSession, audited: DataFrame, records: DataFrame, ws: Workspace, run_id: int) -> DataFrame:
+    """Land the records of decoded deliveries as ``extract_deliveries`` does."""
     zones.write_report(audited, ws.report("delivery_audit", run_id))
     audit_back = spark.read.parquet(ws.report("delivery_audit", run_id))
     zones.write_report(deliveries.rejected(audit_back), ws.report("rejected_deliveries", run_id))
     without_rows = audit_back.where("accepted and data_rows = 0").select("year_be", "file_id").collect()
     folders = [f"year_be={r['year_be']}/file_id={r['file_id']}" for r in without_rows]
     zones.empty_partitions(spark, ws.raw, folders, zones.RAW_SCHEMA, "csv")
-    zones.write_raw_zone(deliveries.records(parsed), ws.raw)
+    zones.write_raw_zone(records, ws.raw)
     landed = [int(r["file_id"]) for r in audit_back.where("accepted").select("file_id").collect()]
     return zones.read_raw_zone(spark, ws.raw).where(F.col("file_id").isin(landed))
 
@@ -313,10 +318,10 @@ def recover_applied(spark: SparkSession, store: FactStore, ws: Workspace, log: D
         append_log(spark, ws.load_log, new_run_id(), outcomes, started)
 
 
-def load_periods(spark: SparkSession, data_dir: str, ws: Workspace, bodies: DataFrame | None = None) -> DataFrame:
+def load_periods(spark: SparkSession, data_dir: str, ws: Workspace, files: DeliveredFiles | None = None) -> DataFrame:
     """Load every pending delivery end to end, from file bytes to the fact store.
 
-    ``bodies`` holds the deliveries, by default those of the ``source_files`` table.
+    The deliveries are ``files``, or else the bodies in the ``source_files`` table.
 
     Restartable: deliveries already applied (by pointer) or logged as
     successful are not pending, so a second run after a stop resumes with
@@ -329,7 +334,7 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace, bodies: Data
     recover_applied(spark, store, ws, read_logs(spark, given_log, ws.load_log))
     log = read_logs(spark, given_log, ws.load_log)
     manifest = read_table(spark, data_dir, "file_manifest")
-    bodies = read_table(spark, data_dir, "source_files") if bodies is None else bodies
+    bodies = read_table(spark, data_dir, "source_files") if files is None else files.audited
     pending = pending_periods(manifest, log).join(bodies.select("file_id"), "file_id", "left_semi")
     pending_rows = pending.select("file_id", "year_be").collect()
     if not pending_rows:
@@ -337,7 +342,11 @@ def load_periods(spark: SparkSession, data_dir: str, ws: Workspace, bodies: Data
     ids = [int(r["file_id"]) for r in pending_rows]
     attempted = [(int(r["file_id"]), int(r["year_be"])) for r in pending_rows]
     with _logged_if_failed(spark, ws, run_id, started, attempted):
-        landed = extract_deliveries(spark, bodies.where(F.col("file_id").isin(ids)), ws, run_id)
+        chosen = bodies.where(F.col("file_id").isin(ids))
+        if files is None:
+            landed = extract_deliveries(spark, chosen, ws, run_id)
+        else:
+            landed = land_deliveries(spark, chosen, files.records(ids), ws, run_id)
         audit_rows = spark.read.parquet(ws.report("delivery_audit", run_id)).select("file_id", "accepted").collect()
         accepted = {int(r["file_id"]) for r in audit_rows if r["accepted"]}
         by_year: dict[int, list[int]] = {}
@@ -362,8 +371,7 @@ def load_announced_files(spark: SparkSession, data_dir: str, ws: Workspace, fold
     ``unannounced`` (a file without an announcement), ``done`` (loaded earlier), ``missing``
     (announced, no file yet), ``rejected`` (lacks a source column), ``failed`` or ``loaded``.
     """
-    ensure_checkpoints(spark)
-    files = deliveries.read_delivery_files(spark, folder)
+    files = read_delivered_files(spark, folder)
     manifest = read_table(spark, data_dir, "file_manifest")
     given_log = table_path(data_dir, "load_log")
     recover_applied(spark, open_store(spark, ws, data_dir), ws, read_logs(spark, given_log, ws.load_log))
@@ -373,7 +381,7 @@ def load_announced_files(spark: SparkSession, data_dir: str, ws: Workspace, fold
     loaded = read_logs(spark, given_log, ws.load_log).where(F.col("status") == SUCCESS).select(
         "file_id", F.lit(True).alias("loaded")).distinct()
     announced = manifest.select("file_id", F.lit(True).alias("announced")).distinct()
-    seen = deliveries.audit(deliveries.parse_bodies(files)).select("file_id", "year_be", "data_rows", "accepted")
+    seen = files.audited.select("file_id", "year_be", "data_rows", "accepted")
     status = (
         F.when(F.col("announced").isNull(), "unannounced")
         .when(F.col("pending").isNull(), "done")

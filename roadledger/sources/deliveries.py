@@ -14,7 +14,7 @@ columns beyond the sixteen are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.charset import charset_name, decode_body, has_bom
@@ -62,16 +62,24 @@ def parse_bodies(source_files: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>"))
         .alias("lines"),
     )
+    return with_positions(with_header)
+
+
+def with_positions(described: DataFrame) -> DataFrame:
+    """Add ``header`` and ``positions`` (see ``parse_bodies``) to rows with a ``raw_header``."""
     header = F.transform("raw_header", _canonical)
-    return with_header.select(
+    return described.select(
         "*",
         header.alias("header"),
         F.array(*[F.array_position(header, h).cast("int") for h in SOURCE_HEADERS]).alias("positions"),
     )
 
 
-def audit(parsed: DataFrame) -> DataFrame:
-    """Describe each delivery: charset, header variant, missing and extra columns, rows, acceptance."""
+def audit(parsed: DataFrame, data_rows: Column | None = None) -> DataFrame:
+    """Describe each delivery: charset, header variant, missing and extra columns, rows, acceptance.
+
+    ``data_rows`` is the number of its records, by default that of ``lines``.
+    """
     expected = _headers_literal()
     missing = F.array_sort(F.filter(expected, lambda h: ~F.array_contains(F.col("header"), h)))
     extra = F.array_sort(F.filter("header", lambda h: ~F.array_contains(expected, h)))
@@ -86,7 +94,7 @@ def audit(parsed: DataFrame) -> DataFrame:
         district.alias("district_header"),
         missing.alias("missing_columns"),
         extra.alias("extra_columns"),
-        F.size("lines").cast("long").alias("data_rows"),
+        (F.size("lines") if data_rows is None else data_rows).cast("long").alias("data_rows"),
         (F.size(missing) == 0).alias("accepted"),
     )
 
@@ -121,24 +129,3 @@ def records(parsed: DataFrame) -> DataFrame:
 def rejected(audited: DataFrame) -> DataFrame:
     """Deliveries that lack a source column, with the missing names."""
     return audited.where(~F.col("accepted")).select("file_id", "year_be", "missing_columns")
-
-
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered CSV files as ``source_files`` rows (``file_id``, ``year_be``, ``file_name``, ``received_at``, ``body``).
-
-    The path of a file below ``folder`` says what it is: ``year_be=Y/file_id=F/NAME.csv``.  A file
-    elsewhere stops the read with an error.  ``received_at`` is the file's modification time.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
-
-    def part(name: str) -> Column:
-        found = F.regexp_extract("path", f"/{name}=([0-9]+)/", 1)
-        return F.when(found == "", F.raise_error(F.concat(F.lit(f"no {name} in "), "path"))).otherwise(found)
-
-    return files.select(
-        part("file_id").cast("long").alias("file_id"),
-        part("year_be").cast("int").alias("year_be"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("body"),
-    )

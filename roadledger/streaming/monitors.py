@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,9 @@ from roadledger.schema import FACT_COLUMNS
 from roadledger.sources import deliveries
 from roadledger.sources.workspace import is_directory
 
+#: Digests after which a task starts to forget which rows it has seen.
+REMEMBERED = 500_000
+
 
 def row_digest() -> F.Column:
     """SHA-256 of the whole fact row: the deduplication key kept in stream state.
@@ -21,11 +27,34 @@ def row_digest() -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in FACT_COLUMNS])), 256)
 
 
-def cleaned_stream(raw_stream: DataFrame) -> DataFrame:
-    """Typed, filtered fact rows of a raw-record stream, with ``file_id`` and a row digest."""
-    typed = type_records(raw_stream, keep=("year_be", "file_id"))
-    kept = typed.where("passes_filters").select("file_id", *FACT_COLUMNS)
-    return kept.withColumn("_digest", row_digest())
+def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows that a task has lately seen with the same ``file_id`` and digest."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        fresh = []
+        for key in zip(batch["file_id"].to_pylist(), batch["_digest"].to_pylist(), strict=True):
+            fresh.append(key not in seen)
+            seen.add(key)
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        yield batch.filter(pa.array(fresh, pa.bool_()))
+
+
+def distinct_stream(raw_stream: DataFrame, keys: list[str], forget_after: str | None = None) -> DataFrame:
+    """Age and death date of each distinct fact row of a raw-record stream, repeats judged by ``keys``.
+
+    Tasks drop repeats before the shuffle, so a line repeated a million times does not fill the task
+    that keeps its digest.  By default digests are kept for ever.  With ``forget_after``, such as
+    ``30 days``, they go once the stream's ``landed_at`` has moved on by so much; a line that is
+    repeated later than that counts again.
+    """
+    kept = ("year_be", "file_id", "landed_at") if forget_after else ("year_be", "file_id")
+    typed = type_records(raw_stream, keep=kept).where("passes_filters").withColumn("_digest", row_digest())
+    rows = typed.select(*kept[1:], "age", "dead_date_final", "_digest")
+    rows = rows.mapInArrow(first_of_each, rows.schema)
+    if forget_after:
+        return rows.withWatermark("landed_at", forget_after).dropDuplicatesWithinWatermark(keys)
+    return rows.dropDuplicates(keys)
 
 
 def _overwrite_each_batch(path: str):
@@ -35,9 +64,11 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def daily_counts_stream(raw_stream: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
+def daily_counts_stream(
+    raw_stream: DataFrame, result_path: str, checkpoint: str, forget_after: str | None = None
+) -> StreamingQuery:
     """Running deaths per death date; repeats removed across all micro-batches."""
-    rows = cleaned_stream(raw_stream).dropDuplicates(["_digest"])
+    rows = distinct_stream(raw_stream, ["_digest"], forget_after)
     counts = rows.where(F.col("dead_date_final").isNotNull()).groupBy("dead_date_final").agg(
         F.count(F.lit(1)).alias("dead_count")
     )
@@ -50,10 +81,12 @@ def daily_counts_stream(raw_stream: DataFrame, result_path: str, checkpoint: str
     )
 
 
-def age_monitor_stream(raw_stream: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
+def age_monitor_stream(
+    raw_stream: DataFrame, result_path: str, checkpoint: str, forget_after: str | None = None
+) -> StreamingQuery:
     """Age rule per delivery: repeats removed within the delivery, then counts and success."""
     lo, hi = AGE_RANGE
-    rows = cleaned_stream(raw_stream).dropDuplicates(["file_id", "_digest"])
+    rows = distinct_stream(raw_stream, ["file_id", "_digest"], forget_after)
     age = F.col("age")
     per_file = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("element_count"),

@@ -9,6 +9,7 @@ import pytest
 from roadledger.jobs import loading
 from roadledger.plans.loads import Workspace, extract_deliveries, load_announced_files, load_periods, open_store
 from roadledger.sources import deliveries
+from roadledger.sources.delivery_files import read_delivered_files
 from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import new_run_dir, new_run_id
 from tests import brute
@@ -40,7 +41,7 @@ def test_raw_zone_round_trip(spark, data_root):
     assert got == _expected(spark, d)
 
 
-def test_invented_bodies(spark):
+def test_invented_bodies(spark, tmp_path):
     # Made-up deliveries: TIS-620 with quoted commas, quotes and a newline; reordered UTF-8 with BOM
     # and an alias; an extra column; a header without rows; one lacking a column.
     line = '7,2012,30,ชาย,1,2,5/1/2012,1/5/2555,1/5/2555 8:05,ต,อ,ภูเก็ต,7.8,98.3,"a, ""b""\nc", car '
@@ -61,6 +62,7 @@ def test_invented_bodies(spark):
     for i, y, b in bodies:
         expected.update(brute.delivery_records(i, y, b) or [])
     assert got == expected, diff(got, expected)
+    check_files(spark, tmp_path, bodies, df, expected)
     audit = {r["file_id"]: r for r in deliveries.audit(parsed).collect()}
     assert audit[1]["charset"] == "TIS-620" and audit[2]["charset"] == "UTF-8" and audit[2]["has_bom"]
     assert audit[2]["district_header"] == "acc_district_name" and audit[1]["district_header"] == "Acc Dist"
@@ -70,6 +72,16 @@ def test_invented_bodies(spark):
     assert audit[2]["data_rows"] == 2
 
 
+def check_files(spark, tmp_path, bodies, df, expected):
+    """The bodies read as files, beside an empty file that does not count; a CRLF inside quotes may come back as LF."""
+    write_files([{"file_id": i, "year_be": y, "file_name": f"[{i}] a.csv", "body": b} for i, y, b in bodies + [(99, 2555, b"")]], tmp_path)
+    files = read_delivered_files(spark, str(tmp_path))
+    plain = lambda rows: Counter(tuple(v.replace("\r\n", "\n") if isinstance(v, str) else v for v in row) for row in rows.elements())
+    assert plain(spark_rows(files.records(list(range(100))))) == plain(expected)
+    audited = spark_rows(deliveries.audit(deliveries.parse_bodies(df)))
+    assert spark_rows(files.audited) == audited
+
+
 def write_files(bodies, folder):
     for r in bodies:
         path = folder / f"year_be={r['year_be']}" / f"file_id={r['file_id']}" / r["file_name"]
@@ -81,10 +93,9 @@ def test_delivery_files_read_like_bodies(spark, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     bodies = read_table(spark, d, "source_files").collect()
     write_files(bodies, tmp_path)
-    files = deliveries.read_delivery_files(spark, str(tmp_path))
-    got = spark_rows(deliveries.records(deliveries.parse_bodies(files)))
-    assert got == _expected(spark, d)
-    assert files.count() == len(bodies)
+    files = read_delivered_files(spark, str(tmp_path))
+    assert spark_rows(files.records([r["file_id"] for r in bodies])) == _expected(spark, d)
+    assert spark_rows(files.audited) == spark_rows(deliveries.audit(deliveries.parse_bodies(read_table(spark, d, "source_files"))))
 
 
 def test_a_load_from_files_equals_one_from_the_table(spark, data_root, tmp_path):
@@ -106,8 +117,8 @@ def test_a_load_from_files_equals_one_from_the_table(spark, data_root, tmp_path)
     assert loaded and {r.status for r in again if r.file_id in loaded} == {"done"}
 
 
-def test_random_deliveries_round_trip(spark):
-    """Invented deliveries written by Python's csv module decode to the same records."""
+def test_random_deliveries_round_trip(spark, tmp_path):
+    """Invented deliveries written by Python's csv module decode to the same records, also from files."""
     import csv
     import io
     import random
@@ -149,6 +160,7 @@ def test_random_deliveries_round_trip(spark):
     for i, y, b in bodies:
         expected.update(brute.delivery_records(i, y, b) or [])
     assert got == expected, diff(got, expected)
+    check_files(spark, tmp_path, bodies, df, expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,24 @@ def test_upsert_stream_takes_deliveries_in_pieces(spark, data_root, tmp_path):
         store.read_before(upsert.STREAM_TAG, [2012])
 
 
+def test_repeats_go_before_the_shuffle_and_digests_can_expire(spark, data_root, tmp_path):
+    raw = read_table(spark, f"{data_root}/odd", "death_records").where("year_be = 2555")
+    arrivals = str(tmp_path / "death_records")
+    at = lambda text: raw.withColumn("landed_at", F.lit(text).cast("timestamp")).coalesce(1)
+    # The same lines arrive over and over, then again long after.
+    for rows in (at("2020-01-01").union(at("2020-01-01")).union(at("2020-01-01")).coalesce(1), at("2020-01-02"), at("2021-01-01")):
+        rows.write.mode("append").parquet(arrivals)
+        for name, forget_after in (("kept", None), ("expiring", "30 days")):
+            query = monitors.daily_counts_stream(
+                monitors.table_stream(spark, arrivals), str(tmp_path / name), str(tmp_path / f"{name}-progress"), forget_after)
+            query.awaitTermination()
+    once = clean_records(raw).where("dead_date_final is not null").count()
+    total = lambda name: spark.read.parquet(str(tmp_path / name)).agg(F.sum("dead_count")).first()[0]
+    assert (total("kept"), total("expiring")) == (once, 2 * once)
+    batch = pa.RecordBatch.from_pydict({"file_id": [1, 1, 2, None, None], "_digest": ["a", "a", "a", "b", "b"]})
+    assert [b.num_rows for b in monitors.first_of_each(iter([batch, batch]))] == [3, 0]
+
+
 def _split_table(data_dir: str, name: str, key: str):
     """A table's rows in two halves by ``key`` (first and second half of its sorted values)."""
     import pyarrow as pa
