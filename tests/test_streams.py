@@ -105,19 +105,20 @@ def test_upsert_stream_takes_deliveries_in_pieces(spark, data_root, tmp_path):
 
 
 def test_repeats_go_before_the_shuffle_and_digests_can_expire(spark, data_root, tmp_path):
-    raw = read_table(spark, f"{data_root}/odd", "death_records").where("year_be = 2555")
+    raw, other = (read_table(spark, f"{data_root}/odd", "death_records").where(F.col("year_be") == y) for y in (2555, 2556))
     arrivals = str(tmp_path / "death_records")
-    at = lambda text: raw.withColumn("landed_at", F.lit(text).cast("timestamp")).coalesce(1)
-    # The same lines arrive over and over, then again long after.
-    for rows in (at("2020-01-01").union(at("2020-01-01")).union(at("2020-01-01")).coalesce(1), at("2020-01-02"), at("2021-01-01")):
+    at = lambda text, rows=raw: rows.withColumn("landed_at", F.lit(text).cast("timestamp")).coalesce(1)
+    # The same lines arrive over and over, then again long after, when others have moved the time on.
+    first = at("2020-01-01")
+    for rows in (first.union(first).union(first).coalesce(1), at("2020-01-02"), at("2020-06-01", other), at("2021-01-01")):
         rows.write.mode("append").parquet(arrivals)
         for name, forget_after in (("kept", None), ("expiring", "30 days")):
             query = monitors.daily_counts_stream(
                 monitors.table_stream(spark, arrivals), str(tmp_path / name), str(tmp_path / f"{name}-progress"), forget_after)
             query.awaitTermination()
-    once = clean_records(raw).where("dead_date_final is not null").count()
+    once, others = (clean_records(rows).where("dead_date_final is not null").count() for rows in (raw, other))
     total = lambda name: spark.read.parquet(str(tmp_path / name)).agg(F.sum("dead_count")).first()[0]
-    assert (total("kept"), total("expiring")) == (once, 2 * once)
+    assert (total("kept"), total("expiring")) == (once + others, 2 * once + others)
     batch = pa.RecordBatch.from_pydict({"file_id": [1, 1, 2, None, None], "_digest": ["a", "a", "a", "b", "b"]})
     assert [b.num_rows for b in monitors.first_of_each(iter([batch, batch]))] == [3, 0]
 
