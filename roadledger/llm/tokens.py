@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, lru_cache
 from itertools import chain
+from threading import RLock, Timer
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from .ragged_bpe import RaggedBpe
 #: Distinct pieces that a worker remembers for good (about 450 bytes each); later ones are
 #: dropped again after use.  The first ones to come are mostly the frequent ones.
 REMEMBERED = 300_000
+#: Seconds after a task's end at which an unused table is emptied.
+IDLE_SECONDS = 3
 #: Pieces merged at once.
 BATCH = 20_000
 
@@ -58,6 +63,26 @@ class Remembered:
         self.known: dict = {}
         self.rules = RaggedBpe(path)
         self.passing: list[str] = []
+        self.lock, self.tasks = RLock(), 0
+
+    @contextmanager
+    def in_use(self) -> Iterator[Self]:
+        """The table for one task.  It is emptied when no other task has come for a while.
+
+        Spark keeps idle Python workers, and their tables would take the room of later stages.
+        """
+        with self.lock:
+            self.tasks += 1
+            yield self
+        timer = Timer(IDLE_SECONDS, self.forget, [self.tasks])
+        timer.daemon = True
+        timer.start()
+
+    def forget(self, tasks: int) -> None:
+        """Empty the table unless a task has used it since it had served `tasks` of them."""
+        with self.lock:
+            if self.tasks == tasks:
+                self.known, self.passing = {}, []
 
     def unknown(self, pieces: set[str]) -> list[str]:
         """The pieces to work out now, after forgetting those that came when the table was full."""
@@ -176,13 +201,12 @@ def token_ids(text: Column, vocabulary: str, end: int | None = None) -> Column:
     last = b"" if end is None else np.array([end], "<u4").tobytes()
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        table = _word_ids(vocabulary)
-        out = []
-        for group in _in_groups(texts):
-            words = [WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in group]
-            table.learn(set().union(*words))
-            out += (b"".join(map(table.known.__getitem__, own)) + last for own in words)
-        return pa.array(out, pa.binary())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Ids leave group by group: those of a whole batch would take more room than its texts.
+        with _word_ids(vocabulary).in_use() as table:
+            for group in filter(None, chain.from_iterable(map(_in_groups, batches))):
+                words = [WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in group]
+                table.learn(set().union(*words))
+                yield pa.array((b"".join(map(table.known.__getitem__, own)) + last for own in words), pa.binary())
 
     return encode(text)

@@ -164,3 +164,16 @@ def test_rule_ensemble_tells_held_out_documents_apart(spark):
     scores = df.where("doc_id >= 600").select("quality", model.score().alias("s")).collect()
     assert all((r.s > 0.5) == r.quality for r in scores)
     assert quality_classifier.fit_rules(df.limit(0), "quality", "doc_id").intercept == 0
+
+
+def test_a_word_table_is_emptied_only_when_idle():
+    table = tokens.WordIds(os.path.join(VOCABULARIES, "word_bpe_49k.json"))
+    with table.in_use():
+        table.learn({"tea", "kilowatt"})
+    first = table.tasks
+    with table.in_use():
+        assert set(table.known) == {"tea", "kilowatt"}
+    table.forget(first)
+    assert table.known
+    table.forget(table.tasks)
+    assert not table.known
