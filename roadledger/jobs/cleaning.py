@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators import approximate, audits, quality
+from roadledger.operators import approximate, audits, names, quality
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans.loads import Workspace, stage_batch as stage_into, transform_to_curated
 from roadledger.sources import zones
@@ -26,6 +26,11 @@ def transform_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform_to_curated(spark, _raw(spark, data_dir), ws, new_run_id())
 
 
+def locate_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for every cleaned record: as given, with swapped coordinates mended, or by its area."""
+    return names.locate_deaths(transform_year(spark, data_dir))
+
+
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch year: rows read, kept, written after dedup, and missing or suspicious values."""
     return audits.cleaning_counts(_raw(spark, data_dir))

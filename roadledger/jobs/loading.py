@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators import merge as merge_ops
-from roadledger.operators import history, periods
+from roadledger.operators import history, names, periods
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans import dashboard, loads, versions
 from roadledger.plans.loads import Workspace
@@ -138,3 +138,8 @@ def reload_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from the whole raw zone."""
     return loads.rebuild_fact(spark, data_dir, _ws(spark, "rebuild_fact"))
+
+
+def unify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the fact table with one spelling per province, district, vehicle, cause and sex."""
+    return loads.rebuild_fact(spark, data_dir, _ws(spark, "unify_names"), names.unify_names)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators import approximate, quality, reports, zones_of_risk
+from roadledger.operators import approximate, patterns, quality, reports, zones_of_risk
 from roadledger.plans.loads import published_fact
 
 
@@ -98,6 +98,11 @@ def crash_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones_of_risk.crash_zones(published_fact(spark, data_dir))
 
 
+def accident_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circumstances that at least one percent of all deaths share, and how much more often than by chance."""
+    return patterns.accident_patterns(spark, published_fact(spark, data_dir))
+
+
 def recording_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between death and record date per year."""
     return reports.recording_lag(published_fact(spark, data_dir))

@@ -19,7 +19,7 @@ lineage):
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -271,15 +271,20 @@ def load_latest_records(spark: SparkSession, data_dir: str, ws: Workspace) -> Da
     return store.read()
 
 
-def rebuild_fact(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
-    """Rebuild the fact store from the whole raw zone, replacing every year at once."""
+def rebuild_fact(
+    spark: SparkSession, data_dir: str, ws: Workspace, refine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Rebuild the fact store from the whole raw zone, replacing every year at once.
+
+    ``refine`` may change the cleaned rows, though not their years, before they are published.
+    """
     run_id = new_run_id()
     store = FactStore(spark, ws.store)
     raw = read_table(spark, data_dir, "death_records")
     curated = transform_to_curated(spark, raw, ws, run_id)
     new_years = _distinct_values(curated)
     old_years = store.years()
-    store.publish(curated, sorted(set(new_years) | set(old_years)), run_id=run_id)
+    store.publish(refine(curated), sorted(set(new_years) | set(old_years)), run_id=run_id)
     return store.read()
 
 
