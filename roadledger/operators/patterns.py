@@ -20,7 +20,7 @@ def accident_patterns(spark: SparkSession, fact: DataFrame, least_percent: int =
     """Every combination of two or more circumstances that `least_percent` of all deaths share.
 
     ``ratio`` says how many times more often they occur together than if they were independent.
-    Unknown (NULL) circumstances support no pattern.
+    Unknown (NULL) circumstances support no pattern, and an empty table has none.
 
     Frequent combinations come from FP-growth.  A death has nine circumstances, so it supports at
     most 512 sets, and no more than 51,200 sets can reach one percent, however many deaths there are.
