@@ -104,6 +104,44 @@ def test_upsert_stream_takes_deliveries_in_pieces(spark, data_root, tmp_path):
         store.read_before(upsert.STREAM_TAG, [2012])
 
 
+def test_later_deliveries_extend_a_year(spark, data_root, tmp_path, monkeypatch):
+    """Deliveries that land in turn are merged alone; one whose publish failed, and a late one, rebuild the year."""
+    d = f"{data_root}/odd"
+    records = read_table(spark, d, "death_records").where("year_be = 2555").withColumn(
+        "part", F.pmod(F.xxhash64("dead_conso_id", "age"), F.lit(5)))
+    # The real rows are dealt to invented deliveries; every one also brings a first part of the year again, changed.
+    again = records.where("part = 0").withColumn("age", F.lit("44"))
+    ws = Workspace(str(tmp_path / "workspace"))
+    store = open_store(spark, ws, d)
+    ways, chosen = [], upsert.years_to_extend
+    monkeypatch.setattr(upsert, "years_to_extend", lambda *a: ways.append(chosen(*a)) or ways[-1])
+    delivered = {}
+
+    def deliver(number):
+        rows = records.where(F.col("part") == number).union(again.withColumn("sex", F.lit(str(number)))).drop("part")
+        rows = rows.withColumn("file_id", F.lit(number).cast("long")).withColumn(
+            "landed_at", F.timestamp_seconds(F.lit(2_000_000_000 + number)).cast("timestamp"))
+        delivered[number] = list(spark_rows(clean_records(rows)).elements())
+        upsert.apply_micro_batch(spark, store, ws, rows)
+
+    def expected():
+        table = list(spark_rows(read_table(spark, d, "fact_accidents")).elements())
+        for number in sorted(delivered):
+            table = list(brute.merge(table, delivered[number]).elements())
+        return Counter(table)
+
+    deliver(1)
+    deliver(2)
+    assert spark_rows(store.read()) == expected()
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(store, "publish", lambda *a, **k: (_ for _ in ()).throw(OSError("storage is away")))
+        deliver(3)
+    deliver(4)
+    deliver(0)
+    assert ways == [[], [2012], [2012], [], []]
+    assert spark_rows(store.read()) == expected()
+
+
 def test_repeats_go_before_the_shuffle_and_digests_can_expire(spark, data_root, tmp_path):
     raw, other = (read_table(spark, f"{data_root}/odd", "death_records").where(F.col("year_be") == y) for y in (2555, 2556))
     arrivals = str(tmp_path / "death_records")
