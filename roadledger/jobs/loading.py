@@ -74,7 +74,7 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: what the upsert changes, or that it fails."""
-    return merge_ops.change_summary(loads.published_fact(spark, data_dir), _written_batches(spark, data_dir))
+    return merge_ops.change_summary(loads.published_fact(spark, data_dir), _batches(spark, data_dir))
 
 
 def merge_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,34 +162,22 @@ def as_one_batch(batches: DataFrame, failed: DataFrame) -> DataFrame:
 
 
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Per year: rows before, status, updated and inserted rows, rows after."""
-    failed = key_conflicts(target, source).select("dead_year").distinct().withColumn("_failed", F.lit(True))
-    t_rows = target.groupBy("dead_year").agg(F.count(F.lit(1)).alias("target_rows"))
-    s_rows = source.groupBy("dead_year").agg(F.count(F.lit(1)).alias("source_rows"))
-    src_keys = _keyed(source).select(*MERGE_KEY).distinct()
-    matched = (
-        _keyed(target).join(src_keys, MERGE_KEY, "left_semi").groupBy("dead_year").agg(F.count(F.lit(1)).alias("_upd"))
-    )
-    tgt_keys = _keyed(target).select(*MERGE_KEY).distinct()
-    unmatched_src = _keyed(source).join(tgt_keys, MERGE_KEY, "left_anti").unionByName(_unkeyed(source))
-    inserted = unmatched_src.groupBy("dead_year").agg(F.count(F.lit(1)).alias("_ins"))
-    years = t_rows.join(s_rows, "dead_year", "full_outer")
-    out = years.join(failed, "dead_year", "left").join(matched, "dead_year", "left").join(inserted, "dead_year", "left")
-    t = F.coalesce("target_rows", F.lit(0))
-    s = F.coalesce("source_rows", F.lit(0))
-    status = F.when(F.col("_failed"), F.lit("failed")).when(s > 0, F.lit("merged")).otherwise(F.lit("untouched"))
-    is_merged = status == "merged"
-    upd = F.when(is_merged, F.coalesce("_upd", F.lit(0))).otherwise(F.lit(0))
-    ins = F.when(is_merged, F.coalesce("_ins", F.lit(0))).otherwise(F.lit(0))
-    return out.select(
-        "dead_year",
-        t.cast("long").alias("target_rows"),
-        s.cast("long").alias("source_rows"),
-        status.alias("status"),
-        upd.cast("long").alias("updated_rows"),
-        ins.cast("long").alias("inserted_rows"),
-        (t + ins).cast("long").alias("result_rows"),
-    )
+    """Per year: rows before, status, updated and inserted rows, rows after.
+
+    Reads the merge key of both sides once; counts per key say all the rest.
+    """
+    sides = target.select(*MERGE_KEY, F.lit(False).alias("new")).unionByName(source.select(*MERGE_KEY, F.lit(True).alias("new")))
+    keys = sides.groupBy(*MERGE_KEY).agg(F.count_if(~F.col("new")).alias("old_n"), F.count_if("new").alias("new_n"))
+    old_n, new_n = F.col("old_n"), F.col("new_n")
+    matched = F.col("dead_id").isNotNull() & (old_n > 0) & (new_n > 0)
+    years = keys.groupBy("dead_year").agg(
+        F.sum(old_n).alias("target_rows"), F.sum(new_n).alias("source_rows"), F.bool_or(matched & (new_n > 1)).alias("failed"),
+        F.sum(F.when(matched, old_n).otherwise(0)).alias("updated"), F.sum(F.when(matched, 0).otherwise(new_n)).alias("inserted"))
+    status = F.when(F.col("failed"), "failed").when(F.col("source_rows") > 0, "merged").otherwise("untouched")
+    updated, inserted = (F.when(F.col("failed"), 0).otherwise(F.col(c)) for c in ("updated", "inserted"))
+    return years.select(
+        "dead_year", "target_rows", "source_rows", status.alias("status"), updated.alias("updated_rows"),
+        inserted.alias("inserted_rows"), (F.col("target_rows") + inserted).alias("result_rows"))
 
 
 def _value_text(c: str) -> Column:
