@@ -37,7 +37,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = monitors.table_stream(spark, table_path(data_dir, "death_records"))
     out = f"{ws.root}/daily_counts"
     _run(monitors.daily_counts_stream(raw, out, f"{ws.root}/checkpoints/daily_counts"))
-    return spark.read.parquet(out)
+    return read_snapshot(spark, out, monitors.DAILY_COUNTS)
 
 
 def stream_age_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_age_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = monitors.table_stream(spark, table_path(data_dir, "death_records"))
     out = f"{ws.root}/age_monitor"
     _run(monitors.age_monitor_stream(raw, out, f"{ws.root}/checkpoints/age_monitor"))
-    return spark.read.parquet(out)
+    return read_snapshot(spark, out, monitors.AGE_CHECKS)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

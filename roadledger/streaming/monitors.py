@@ -13,8 +13,12 @@ from roadledger.operators.cleaning import type_records
 from roadledger.operators.quality import AGE_RANGE
 from roadledger.schema import FACT_COLUMNS
 from roadledger.sources import deliveries
+from roadledger.sources.snapshots import replace_table
 from roadledger.sources.workspace import is_directory
 
+#: Columns of the monitors' result tables, which are replaced as a whole after each micro-batch.
+DAILY_COUNTS = "dead_date_final long, dead_count long"
+AGE_CHECKS = "file_id long, element_count long, missing_count long, unexpected_count long, success boolean"
 #: Digests after which a task starts to forget which rows it has seen.
 REMEMBERED = 500_000
 
@@ -57,13 +61,6 @@ def distinct_stream(raw_stream: DataFrame, keys: list[str], forget_after: str |
     return rows.dropDuplicates(keys)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def daily_counts_stream(
     raw_stream: DataFrame, result_path: str, checkpoint: str, forget_after: str | None = None
 ) -> StreamingQuery:
@@ -75,7 +72,7 @@ def daily_counts_stream(
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(result_path))
+        .foreachBatch(lambda batch, _: replace_table(batch, result_path))
         .trigger(availableNow=True)
         .start()
     )
@@ -97,7 +94,7 @@ def age_monitor_stream(
     return (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(result_path))
+        .foreachBatch(lambda batch, _: replace_table(batch, result_path))
         .trigger(availableNow=True)
         .start()
     )

@@ -12,6 +12,7 @@ from roadledger.jobs import loading, streams
 from roadledger.operators.cleaning import clean_records, type_records
 from roadledger.plans.loads import Workspace, open_store
 from roadledger.schema import FACT_COLUMNS
+from roadledger.sources.snapshots import read_snapshot
 from roadledger.sources.tables import read_table, table_path
 from roadledger.sources.workspace import new_run_dir
 from roadledger.streaming import monitors, upsert
@@ -155,7 +156,7 @@ def test_repeats_go_before_the_shuffle_and_digests_can_expire(spark, data_root,
                 monitors.table_stream(spark, arrivals), str(tmp_path / name), str(tmp_path / f"{name}-progress"), forget_after)
             query.awaitTermination()
     once, others = (clean_records(rows).where("dead_date_final is not null").count() for rows in (raw, other))
-    total = lambda name: spark.read.parquet(str(tmp_path / name)).agg(F.sum("dead_count")).first()[0]
+    total = lambda name: read_snapshot(spark, str(tmp_path / name), monitors.DAILY_COUNTS).agg(F.sum("dead_count")).first()[0]
     assert (total("kept"), total("expiring")) == (once + others, 2 * once + others)
     batch = pa.RecordBatch.from_pydict({"file_id": [1, 1, 2, None, None], "_digest": ["a", "a", "a", "b", "b"]})
     assert [b.num_rows for b in monitors.first_of_each(iter([batch, batch]))] == [3, 0]
@@ -202,8 +203,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
     raw = read_table(spark, d, "death_records")
     batch = clean_records(raw)
     expected = spark_rows(batch.where("dead_date_final IS NOT NULL").groupBy("dead_date_final").count())
-    assert spark_rows(spark.read.parquet(out_counts)) == expected
-    ages = {r["file_id"]: r["element_count"] for r in spark.read.parquet(out_age).collect()}
+    assert spark_rows(read_snapshot(spark, out_counts, monitors.DAILY_COUNTS)) == expected
+    ages = {r["file_id"]: r["element_count"] for r in read_snapshot(spark, out_age, monitors.AGE_CHECKS).collect()}
     per_file = {
         r["file_id"]: r["count"]
         for r in raw.select("file_id").distinct().collect()
