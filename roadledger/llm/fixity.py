@@ -9,6 +9,7 @@ so an audit of intact copies ends at the roots and damage is narrowed to records
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from .storage import saved
@@ -98,7 +99,8 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     `intact`, `damaged` (other bytes), `missing` (only in the original) or `extra`
     (only in the replica).  Both inputs have archive, offset and content; no record
     may lack its archive or offset, and such rows are ignored.  Only records under
-    differing leaves are compared one by one.
+    differing leaves are compared one by one.  If several records start at one offset, equal
+    ones are intact and the others are paired in the order of their hashes.
     """
     ours, theirs = (saved(record_hashes(r.dropna(subset=["archive", "offset"]))) for r in (original, replica))
     leaves = differing_leaves(hash_tree(ours), hash_tree(theirs))
@@ -108,9 +110,18 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         "archive", "offset", "length", "hash", F.col("length").alias("replica_length"),
         F.col("hash").alias("replica_hash"), F.lit("intact").alias("state"))
     ours, theirs = (t.withColumn("node", leaf).join(leaves, keys, "left_semi").drop("node") for t in (ours, theirs))
-    compared = ours.join(
-        theirs.withColumnsRenamed({"length": "replica_length", "hash": "replica_hash"}),
-        ["archive", "offset"], "full")
+    turn = F.row_number().over(W.partitionBy("archive", "offset", "unequal").orderBy("hash"))
+    exact = ["archive", "offset", "hash"]
+
+    def numbered(own: DataFrame, other: DataFrame) -> DataFrame:
+        """`own` with the hash where `other` has the same record, and else the record's turn at its offset."""
+        found = own.join(other.select(*exact, F.lit(False).alias("unequal")), exact, "left")
+        found = found.withColumn("unequal", F.coalesce("unequal", F.lit(True)))
+        return found.withColumn("pair", F.when(F.col("unequal"), turn.cast("string")).otherwise(F.col("hash"))).drop("unequal")
+
+    compared = numbered(ours, theirs).join(
+        numbered(theirs, ours).withColumnsRenamed({"length": "replica_length", "hash": "replica_hash"}),
+        ["archive", "offset", "pair"], "full")
     state = (F.when(F.col("replica_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra")
              .when(F.col("hash") == F.col("replica_hash"), "intact").otherwise("damaged"))
     return intact.unionByName(compared.select(

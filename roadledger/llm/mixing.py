@@ -20,6 +20,8 @@ from .storage import saved
 
 #: Words taken by one slot.
 BLOCK = 1024
+#: Columns that the mix adds to the documents.
+ADDED = ("source_no", "source_size", "target", "taken")
 #: Rows summed within one window; larger groups are summed in buckets first.
 WINDOW_ROWS = 4096
 
@@ -71,11 +73,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float = 1.
     row per source comes to Spark's driver.
 
     Returns `docs` with source_size, target and taken (all words of it in the mix, repeats
-    counted), and the schedule: slot, row (of the document), first and last word (exclusive)
+    counted; columns of these names are replaced), and the schedule: slot, row (of the document), first and last word (exclusive)
     to take.  The result depends only on the rows and the seed.  Equal rows may swap places.
     """
     docs = saved(
-        docs.withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
+        docs.drop(*ADDED).withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
         .withColumn("row", F.monotonically_increasing_id()))
     found = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))

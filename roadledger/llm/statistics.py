@@ -48,6 +48,10 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     holds twice or more, the first occurrence included.  `n_dup_lines` counts the
     lines with a word that equal an earlier line.
     """
+    # Columns of the steps below begin with an underscore; the caller's wait under other names.
+    own = {c: f"own{c}" if c.startswith("_") else c for c in docs.columns}
+    columns, text = docs.columns, own.get(text, text)
+    docs = docs.withColumnsRenamed(own)
     value = F.coalesce(F.col(text), F.lit(""))
     steps = docs.withColumns({
         "_words": words(F.col(text)),
@@ -82,5 +86,5 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_upper": F.col("_upper"),
     }
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in counts]
+    kept = [F.col(f"`{own[c]}`").alias(c) for c in columns if c not in counts]
     return steps.select(*kept, *(c.cast("long").alias(name) for name, c in counts.items()))

@@ -75,7 +75,7 @@ def test_targets_respect_the_ceiling():
 
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, None if i % 7 == 0 else f"s{i % 3}", i % 50 * 40) for i in range(600)] + [(600, "tiny", 1), (600, "tiny", None)]
-    df = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    df = spark.createDataFrame(rows, "doc_id long, source string, size int").withColumn("target", F.lit("the caller's"))
     runs = [mixing.mix(df.repartition(n))[0].collect() for n in (2, 5)]
     assert sorted((r.doc_id, r.size, r.taken) for r in runs[0]) == sorted((r.doc_id, r.size, r.taken) for r in runs[1])
     taken = defaultdict(int)
@@ -108,6 +108,14 @@ def test_audit_locates_damage(spark):
     assert {k: v for k, v in found.items() if v != "intact"} == {(1, 90_000): "damaged", (2, 600_000): "missing", (2, 5): "extra"}
 
 
+def test_audit_pairs_records_of_one_offset(spark):
+    columns = "archive int, offset long, content binary"
+    original = spark.createDataFrame([(1, 0, b"a"), (1, 0, b"b"), (1, 0, b"c"), (1, 9, b"d")], columns)
+    replica = spark.createDataFrame([(1, 0, b"b"), (1, 0, b"changed"), (1, 9, b"d")], columns)
+    states = sorted((r.offset, r.state) for r in fixity.audit(original, replica).collect())
+    assert states == [(0, "damaged"), (0, "intact"), (0, "missing"), (9, "intact")]
+
+
 def test_pipeline_drops_a_copy_with_a_fifth_appended(spark, tmp_path):
     words = [f"w{i}" for i in range(600)]
     docs = spark.createDataFrame([(1, " ".join(words[:500])), (2, " ".join(words))], "doc_id long, text string")

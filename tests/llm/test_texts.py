@@ -43,6 +43,11 @@ def test_statistics_match_a_plain_count(texts):
         assert found == counted(ODD[row.doc_id] or "")
 
 
+def test_statistics_leave_other_columns_alone(texts):
+    found = with_statistics(texts.select("text", F.lit("mine").alias("_words"), F.lit(7).alias("_hashes"))).first()
+    assert (found["_words"], found["_hashes"], found.n_words) == ("mine", 7, 0)
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in rng.integers(0, 10**6, 1200)]
