@@ -7,6 +7,8 @@ All stages but the last return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,21 @@ from roadledger.llm.storage import saved, shared_folder
 COPY_PERCENT, SHINGLE_WORDS = 80, 5
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def own_columns(stage: Stage) -> Stage:
+    """`stage`, with columns that begin with an underscore, as its helper columns do, renamed while it runs."""
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"own{c}" for c in docs.columns if c.startswith("_")}
+        kept = stage(spark, docs.withColumnsRenamed(names), sf_dir)
+        return kept.withColumnsRenamed({other: c for c, other in names.items()})
+
+    return apart
+
+
+@own_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     document = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document")
@@ -30,6 +47,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.select("*", document).join(good, "_document", "left_semi").select(docs.columns)
 
 
+@own_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; different texts of one doc_id count apart."""
     known = docs.where("doc_id is not null").withColumn("_number", F.col("doc_id"))
@@ -46,11 +64,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
+@own_columns
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     return personal_data.without_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@own_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources come near their target weights."""
     sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))

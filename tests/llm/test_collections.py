@@ -130,6 +130,15 @@ def test_pipeline_keeps_different_texts_of_one_id(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (2, b), (3, c)]
 
 
+def test_pipeline_stages_leave_other_columns_alone(spark, tmp_path):
+    rows = [(i, " ".join(f"{i}w{k}" for k in range(60)), "s", "mine", i) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _number string, _copies long")
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.collect()} <= set(rows) and not kept.isEmpty()
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(4)
     clean = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(100)) for _ in range(40)]
