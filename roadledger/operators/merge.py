@@ -161,6 +161,27 @@ def as_one_batch(batches: DataFrame, failed: DataFrame) -> DataFrame:
     return keyed.select(*FACT_COLUMNS).unionByName(_unkeyed(applied).select(*FACT_COLUMNS))
 
 
+def row_spans(target: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every row that some state of the table holds while ``batches`` are merged in turn, each once.
+
+    A row counts ``copies`` times from turn ``since`` on, before turn ``until`` (NULL: to the end).  The
+    target is turn 0.  ``batches`` must not hold failed ones (see ``failed_batches``).
+    """
+    sides = target.select(*FACT_COLUMNS, F.lit(0).alias("since")).unionByName(
+        batches.select(*FACT_COLUMNS, F.col("turn").cast("int").alias("since")))
+    folded = sides.groupBy(*FACT_COLUMNS, "since").agg(F.count(F.lit(1)).alias("copies"))
+    # Rows without an id are never replaced, so they need not meet.
+    folded = folded.withColumn("apart", F.when(F.col("dead_id").isNull(), F.xxhash64("since", *PAYLOAD_COLUMNS)))
+    key = W.partitionBy(*MERGE_KEY, "apart")
+    later = key.orderBy(F.desc("since")).rangeBetween(W.unboundedPreceding, -1)
+    met = folded.withColumns({"until": F.min("since").over(later), "first": F.min("since").over(key)})
+    brought_in = F.sum(F.when(F.col("since") == F.col("first"), F.col("copies"))).over(key)
+    keyed = F.col("dead_id").isNotNull()
+    return met.select(
+        *FACT_COLUMNS, "since", F.when(keyed, F.col("until")).alias("until"),
+        F.when(keyed & (F.col("since") > F.col("first")), brought_in).otherwise(F.col("copies")).alias("copies"))
+
+
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per year: rows before, status, updated and inserted rows, rows after.
 

@@ -153,3 +153,14 @@ def test_batches_in_turn_equal_merges_one_after_another(spark):
         failed = M.failed_batches(target, batches)
         got = spark_rows(M.apply_merge(target, M.as_one_batch(batches, failed)))
         assert got == Counter(expected), diff(got, Counter(expected))
+        # The spans of all rows give the last state too, and the one before each batch.
+        spans = M.row_spans(target, batches.join(failed, ["dead_year", "turn"], "left_anti")).collect()
+        state = list(spark_rows(target).elements())
+        for number in range(5):
+            if number:
+                state = list(brute.merge(state, list(spark_rows(turns[number - 1]).elements())).elements())
+            held = Counter()
+            for r in spans:
+                if r["since"] <= number and (r["until"] is None or r["until"] > number):
+                    held[r["dead_id"], r["dead_year"], r["age"]] += r["copies"]
+            assert held == Counter(row[:3] for row in state)

@@ -11,6 +11,7 @@ from roadledger.jobs import loading, reports, streams
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans.loads import Workspace, open_store
 from roadledger.schema import FACT_COLUMNS, RAW_SCHEMA
+from roadledger.sources.fact_store import FactStore
 from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import WORKSPACE_SETTING, path_exists
 from roadledger.streaming import release
@@ -93,6 +94,26 @@ def test_versions_of_the_last_two_deliveries_are_kept(spark, data_root, workspac
     assert [path_exists(spark, r.location) for r in place if not r.is_current] == [False] * (len(place) - 1)
 
 
+def test_versions_are_written_once_however_many_deliveries_land(spark, data_root, workspace, tmp_path, monkeypatch):
+    d = str(tmp_path)
+    in_three_deliveries(spark, f"{data_root}/odd").write.parquet(f"{d}/death_records.parquet")
+    read_table(spark, f"{data_root}/odd", "fact_accidents").limit(0).write.parquet(f"{d}/fact_accidents.parquet")
+    written, shown = [], []
+    write, show = FactStore._write, FactStore.create_view
+    monkeypatch.setattr(FactStore, "_write", lambda self, *a: written.append(write(self, *a)) or written[-1])
+
+    def show_and_count(self, *a, **named):
+        show(self, *a, **named)
+        shown.append(spark.table("fact_accidents").count())
+
+    monkeypatch.setattr(FactStore, "create_view", show_and_count)
+    kept = loading.keep_fact_versions(spark, d).collect()
+    assert len(written) == 2
+    # The SQL name shows the table before the run, after each turn and after the publish.
+    assert len(shown) == 5 and shown == sorted(shown) and shown[1] < shown[2] < shown[3]
+    assert shown[0] == 0 and shown[3] == shown[4] == sum(r.row_count for r in kept if r.is_current)
+
+
 RAW = {1: 3, 2: 2, 3: 4, 4: 1, 5: 2}
 RECEIPTS = {1: 3, 2: 5, 3: 3, 5: 2, 6: 0, 7: 1}
 
