@@ -2,7 +2,7 @@
 
 No file becomes one row.  A first pass over the lines, in parallel also within a file, finds each
 file's charset and header.  The records then come from Spark's CSV reader, one scan for all files
-that share a charset and an order of columns, so columns are matched by name without a join.
+that share a charset, however many orders of columns they have.
 
 In files whose lines end in CRLF, a CRLF inside quotes is read as LF; everything else is as in
 ``deliveries``.  The path of a file below the folder says what it is:
@@ -41,21 +41,29 @@ def _names(path: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """The deliveries of a folder: ``audited``, one row each as ``deliveries.audit`` gives it, and their records."""
+    """The deliveries of a folder: ``audited``, one row each as ``deliveries.audit`` gives it, and their records.
+
+    ``positions`` says where each file has the source columns.  ``complete`` lists, by charset, the files that
+    have them all, and the most columns that one has.
+    """
 
     audited: DataFrame
-    layouts: list[tuple[list[str], str, list[int], int]]
+    positions: DataFrame
+    complete: dict[str, tuple[list[str], int]]
 
     def records(self, file_ids: list[int]) -> DataFrame:
         """The data records of the accepted deliveries among ``file_ids``: sixteen raw text columns, ``year_be``, ``file_id``."""
         spark, wanted = self.audited.sparkSession, set(file_ids)
         parts = [spark.createDataFrame([], RAW_ZONE_SCHEMA)]
-        for paths, charset, positions, width in self.layouts:
+        for charset, (paths, width) in self.complete.items():
             own = [p for p in paths if int(p.rsplit("/file_id=", 1)[1].split("/")[0]) in wanted]
-            if own and all(positions):
-                rows = _scan(spark, own, charset, width)
+            if own:
+                rows = _scan(spark, own, charset, width).join(F.broadcast(self.positions), ["file_id", "year_be"])
+                fields = F.array(*(f"c{i + 1}" for i in range(width)))
                 letters = (lambda c: c) if charset == "UTF-8" else tis620_letters
-                values = [letters(F.nullif(F.col(f"c{at}"), F.lit(""))).alias(name) for name, at in zip(RAW_COLUMNS, positions, strict=True)]
+                values = [
+                    letters(F.nullif(F.get(fields, F.col("positions")[i] - 1), F.lit(""))).alias(name)
+                    for i, name in enumerate(RAW_COLUMNS)]
                 parts.append(rows.select(*values, "year_be", "file_id"))
         return reduce(DataFrame.unionByName, parts)
 
@@ -88,11 +96,13 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DeliveredFiles:
         "path", "file_id", "year_be", F.when(utf8, "UTF-8").otherwise("TIS-620").alias("charset"), has_bom.alias("has_bom"),
         F.when(header == "", F.array().cast("array<string>")).otherwise(F.transform(split_fields(header), unquote)).alias("raw_header"))
     described = with_positions(described).checkpoint()
-    layouts = [
-        (r["paths"], r["charset"], r["positions"], r["width"])
-        for r in described.groupBy("charset", "positions", F.size("raw_header").alias("width")).agg(F.collect_list("path").alias("paths")).collect()]
+    whole = F.forall("positions", lambda p: p > 0)
+    groups = described.groupBy("charset", whole.alias("whole")).agg(
+        F.collect_list("path").alias("paths"), F.max(F.size("raw_header")).alias("width")).collect()
     counted = reduce(DataFrame.unionByName, (
-        [_scan(spark, paths, charset, 1).groupBy("file_id", "year_be").count() for paths, charset, _, _ in layouts]
+        [_scan(spark, r["paths"], r["charset"], 1).groupBy("file_id", "year_be").count() for r in groups]
         or [spark.createDataFrame([], "file_id long, year_be int, count long")]))
     audited = audit(described.join(counted, ["file_id", "year_be"], "left"), F.coalesce("count", F.lit(0)))
-    return DeliveredFiles(audited.checkpoint(), layouts)
+    positions = described.select("file_id", "year_be", "positions").dropDuplicates(["file_id", "year_be"])
+    complete = {r["charset"]: (r["paths"], r["width"]) for r in groups if r["whole"]}
+    return DeliveredFiles(audited.checkpoint(), positions, complete)
