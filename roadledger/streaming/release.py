@@ -27,9 +27,13 @@ ZONE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "file_id"]
 
 
 def hold_lines(raw_stream: DataFrame, held: str, checkpoint: str) -> StreamingQuery:
-    """Put arriving lines aside under ``held``, each once."""
+    """Put arriving lines aside under ``held``, each once.
+
+    Lines are brought together by delivery first, so that a delivery is one file and not one per task.
+    A very large delivery is still split, by person.
+    """
     return (
-        raw_stream.select(*ZONE_SCHEMA.names).writeStream.format("parquet").partitionBy("file_id")
+        raw_stream.select(*ZONE_SCHEMA.names).repartitionByRange("file_id", "dead_conso_id").writeStream.format("parquet").partitionBy("file_id")
         .option("path", held).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -143,6 +143,20 @@ def test_deliveries_are_released_once_whatever_the_order(spark, workspace, tmp_p
     assert spark_rows(released) == spark_rows(lines.where("file_id in (1, 5)").select(*names))
 
 
+def test_a_delivery_put_aside_is_one_file(spark, tmp_path):
+    """Made-up lines of three deliveries, each in all files that arrive."""
+    names = [n for n in RAW_SCHEMA.names if n not in ("file_id", "landed_at", "year_be")]
+    lines = spark.range(600).select(
+        *(F.col("id").cast("string").alias(n) for n in names), F.lit(2555).alias("year_be"), (F.col("id") % 3).alias("file_id"),
+        F.lit("2020-01-01").cast("timestamp").alias("landed_at")).select(*RAW_SCHEMA.names)
+    lines.repartition(12).write.parquet(f"{tmp_path}/lines")
+    stream = spark.readStream.schema(RAW_SCHEMA).parquet(f"{tmp_path}/lines")
+    release.hold_lines(stream, f"{tmp_path}/held", f"{tmp_path}/progress").awaitTermination()
+    assert spark_rows(release.released_rows(spark, f"{tmp_path}/held")) == spark_rows(lines)
+    # A task takes a range of the lines, so only deliveries at the edges are split.
+    assert len(list(tmp_path.glob("held/file_id=*/*.parquet"))) <= 3 + 8 - 1
+
+
 def test_streams_resume_in_a_kept_workspace(spark, data_root, workspace, tmp_path):
     d = str(tmp_path)
     raw = in_three_deliveries(spark, f"{data_root}/odd")
