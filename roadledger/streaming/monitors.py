@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from roadledger.sources.workspace import is_directory
 #: Columns of the monitors' result tables, which are replaced as a whole after each micro-batch.
 DAILY_COUNTS = "dead_date_final long, dead_count long"
 AGE_CHECKS = "file_id long, element_count long, missing_count long, unexpected_count long, success boolean"
-#: Digests after which a task starts to forget which rows it has seen.
+#: Rows that a task remembers, and odd factors that deal them to their places.
 REMEMBERED = 500_000
+WEIGHTS = np.arange(1, 21, 2, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
 
 
 def row_digest() -> F.Column:
@@ -32,16 +34,24 @@ def row_digest() -> F.Column:
 
 
 def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop rows that a task has lately seen with the same ``file_id`` and digest."""
-    seen: set[tuple] = set()
+    """Drop rows that a task has lately seen with the same ``file_id`` and digest.
+
+    The task remembers one row per place of a table of fixed size, so its memory does not grow.
+    """
+    kind = np.dtype([("digest", "S64"), ("file_id", "i8"), ("no_file", "i8")])
+    seen = np.zeros(REMEMBERED, kind)
     for batch in batches:
-        fresh = []
-        for key in zip(batch["file_id"].to_pylist(), batch["_digest"].to_pylist(), strict=True):
-            fresh.append(key not in seen)
-            seen.add(key)
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        yield batch.filter(pa.array(fresh, pa.bool_()))
+        rows = np.empty(batch.num_rows, kind)
+        rows["digest"] = batch["_digest"].to_pylist()
+        rows["file_id"] = batch["file_id"].fill_null(0).to_numpy(zero_copy_only=False)
+        rows["no_file"] = batch["file_id"].is_null().to_numpy(zero_copy_only=False)
+        words = rows.view("u8").reshape(len(rows), -1)
+        places = (words * WEIGHTS).sum(axis=1) % np.uint64(REMEMBERED)
+        _, first = np.unique(rows.view(f"V{kind.itemsize}"), return_index=True)
+        fresh = np.zeros(len(rows), bool)
+        fresh[first] = seen[places[first]] != rows[first]
+        seen[places[fresh]] = rows[fresh]
+        yield batch.filter(pa.array(fresh))
 
 
 def distinct_stream(raw_stream: DataFrame, keys: list[str], forget_after: str | None = None) -> DataFrame:

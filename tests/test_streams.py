@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -162,6 +163,19 @@ def test_repeats_go_before_the_shuffle_and_digests_can_expire(spark, data_root,
     assert [b.num_rows for b in monitors.first_of_each(iter([batch, batch]))] == [3, 0]
 
 
+def test_memory_of_repeats_is_bounded():
+    """A task that sees ever new rows keeps no more than its table of remembered ones."""
+    batches = (
+        pa.RecordBatch.from_pydict({"file_id": [1] * 10_000, "_digest": [f"{i:064x}" for i in range(n, n + 10_000)]})
+        for n in range(0, 450_000, 10_000))
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in monitors.first_of_each(batches)) == 450_000
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def _split_table(data_dir: str, name: str, key: str):
     """A table's rows in two halves by ``key`` (first and second half of its sorted values)."""
     import pyarrow as pa
