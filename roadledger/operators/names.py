@@ -28,6 +28,8 @@ NAME_COLUMNS = ("sex", "cause", "vehicle_merge_final", "sub_district", "district
 LATITUDES, LONGITUDES = (5, 21), (97, 106)
 AREAS = ("sub_district", "district", "province")
 CELLS_PER_DEGREE = 100
+#: A key with at least one in so many rows is frequent.
+OFTEN = 1000
 
 
 @F.pandas_udf(StringType())
@@ -40,9 +42,9 @@ def _stripped(text: Column) -> Column:
 
 
 def respellings(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """(column, stored, spelling) for every stored value that is not its name's usual spelling.
+    """(column, stored, spelling) for every stored value that is frequent or not its name's usual spelling.
 
-    Ties go to the smallest spelling by code point, and blank text has the spelling NULL.  Rows are
+    Adds ``often`` and ``spread`` for ``look_up``.  Ties go to the smallest spelling by code point, and blank text has the spelling NULL.  Rows are
     counted per stored value first, so names are normalised once each.  The result is a written
     table: Spark knows its true size and broadcasts it only if it is small.
     """
@@ -56,18 +58,45 @@ def respellings(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     usual = (
         values.groupBy("column", "name", "spelling").agg(F.sum("n").alias("n"))
         .groupBy("column", "name").agg(F.min(F.struct(-F.col("n"), "spelling")).getField("spelling").alias("usual")))
-    changed = values.join(usual, ["column", "name"]).where("stored <> usual or usual = ''")
-    changed.select("column", "stored", F.expr("nullif(usual, '')").alias("spelling")).write.parquet(f"{folder}/changed")
+    totals = values.groupBy("column").agg(F.sum("n").alias("total"))
+    named = values.join(usual, ["column", "name"]).join(F.broadcast(totals), "column").withColumn("often", is_often("n", "total"))
+    named.where("often or stored <> usual or usual = ''").select(
+        "column", "stored", F.expr("nullif(usual, '')").alias("spelling"), "often", F.lit(0).cast("long").alias("spread"),
+    ).write.parquet(f"{folder}/changed")
     return spark.read.parquet(f"{folder}/changed")
 
 
+def is_often(n: str, total: str) -> Column:
+    """Whether a key has so many of the rows that one task should not get them all; few keys can."""
+    return F.col(n) * OFTEN >= F.col(total)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """`rows` with the column `value` of `table`, which has at most one row per key; NULL if there is none.
+
+    `table` also says which keys are had `often`, at most OFTEN of them: these are broadcast.  Their rows,
+    and those with a NULL key, are then spread over all tasks, while the others meet the rest of the table
+    by key.  For that, its written column `spread` is 0 throughout.
+    """
+    often = table.where("often").select(*keys, F.col("often").alias("_often"), F.col(value).alias("_first"))
+    rest = table.where("not often").select(*keys, F.col("spread").alias("_spread"), F.col(value).alias("_second"))
+    settled = F.col("_often").isNotNull()
+    for key in keys:
+        settled = settled | F.col(key).isNull()
+    found = rows.join(F.broadcast(often), keys, "left").withColumn(
+        "_spread", F.when(settled, F.xxhash64(*rows.columns)).otherwise(F.lit(0).cast("long")))
+    found = found.join(rest, [*keys, "_spread"], "left")
+    return found.select(*rows.columns, F.when(F.col("_often"), F.col("_first")).otherwise(F.col("_second")).alias(value))
+
+
 def respell(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """`rows` with the usual spelling of every name in `columns`, each column on its own."""
     changed = respellings(rows, columns)
     for c in columns:
-        mine = changed.where(F.col("column") == c).select(F.col("stored").alias("_stored"), F.col("spelling").alias("_spelling"))
-        spelled = F.when(F.col("_stored").isNull(), F.col(c)).otherwise(F.col("_spelling"))
-        rows = rows.join(mine, F.col(c) == F.col("_stored"), "left").withColumn(c, spelled).drop("_stored", "_spelling")
+        mine = changed.where(F.col("column") == c).select(
+            F.col("stored").alias(c), F.struct("spelling").alias("_found"), "often", "spread")
+        rows = look_up(rows, mine, [c], "_found")
+        rows = rows.withColumn(c, F.when(F.col("_found").isNull(), F.col(c)).otherwise(F.col("_found.spelling"))).drop("_found")
     return rows
 
 
@@ -142,11 +171,16 @@ def locate_deaths(fact: DataFrame) -> DataFrame:
     middles = medians(located.unpivot(area, ["latitude", "longitude"], "axis", "value"), [*area, "axis"])
     centres = middles.groupBy(*area).agg(
         *(F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("latitude", "longitude")))
-    wanted = rows.where("located_by is null").select(*names).distinct().select(*names, _areas())
-    wanted.join(centres, area).groupBy(*names).agg(
-        F.min(F.struct("size", "latitude", "longitude")).alias("centre")).write.parquet(folder)
-    filled = rows.join(spark.read.parquet(folder), list(names), "left")
     missing = F.col("located_by").isNull()
+    wanted = rows.where(missing).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    found = wanted.select(*names, _areas()).join(centres, area).groupBy(*names).agg(
+        F.min(F.struct("size", "latitude", "longitude")).alias("centre"))
+    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    wanted.join(found, list(names), "left").crossJoin(F.broadcast(total)).select(
+        *names, "centre", is_often("n", "total").alias("often"), F.lit(0).cast("long").alias("spread")).write.parquet(folder)
+    # Located rows look nothing up.
+    filled = look_up(
+        rows.withColumns({n: F.when(missing, F.col(n)) for n in names}), spark.read.parquet(folder), list(names), "centre")
     area_name = F.coalesce(*(F.when(F.col("centre.size") == i, a) for i, a in enumerate(AREAS)))
     return filled.select(
         "dead_id", "dead_year", "dead_date_final", *AREAS,

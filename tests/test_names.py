@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger.jobs import cleaning, loading
 from roadledger.operators import names
@@ -81,6 +82,22 @@ def test_usual_spelling(spark):
     assert names.unify_names(fact_rows(spark)).count() == 0
 
 
+def test_rows_of_a_frequent_name_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(4000).selectExpr("id", "if(id % 4 = 0, null, if(id % 40 = 1, 'm ', 'M')) AS sex")
+        found = names.respell(rows, ("sex",)).groupBy(F.spark_partition_id()).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("sex") == "M").alias("named")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.n for r in found) == 4000 and sum(r.named for r in found) == 3000
+    assert max(r.n for r in found) < 1000
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_names_of_the_fact_table(spark, data_root, folder):
     cleaned = cleaning.transform_year(spark, f"{data_root}/{folder}").select(*FACT_COLUMNS)
