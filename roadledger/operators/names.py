@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -163,12 +164,16 @@ def locate_deaths(fact: DataFrame) -> DataFrame:
         *(F.col(f"location.{a}").alias(f"{a}_name") for a in AREAS),
         F.when(given, lat).when(swapped, lon).alias("latitude"), F.when(given, lon).when(swapped, lat).alias("longitude"),
         F.when(given, "given").when(swapped, "swapped").alias("located_by"))
-    rows = respell(rows, names).withColumns(
-        {n: F.when(F.col(n).rlike(r"\p{L}"), F.col(n)).otherwise("") for n in names})
+    respell(rows, names).withColumns(
+        {n: F.when(F.col(n).rlike(r"\p{L}"), F.col(n)).otherwise("") for n in names}).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
 
     area = ["size", "in_sub", "in_district", "in_province"]
     located = rows.where("located_by is not null").select(_areas(), "latitude", "longitude")
-    middles = medians(located.unpivot(area, ["latitude", "longitude"], "axis", "value"), [*area, "axis"])
+    values = located.unpivot(area, ["latitude", "longitude"], "axis", "value")
+    # One size of area at a time, as a task keeps the different values that it has seen.
+    middles = reduce(DataFrame.unionByName, (
+        medians(values.where(F.col("size") == size), [*area, "axis"]) for size in range(len(AREAS))))
     centres = middles.groupBy(*area).agg(
         *(F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("latitude", "longitude")))
     missing = F.col("located_by").isNull()
@@ -177,10 +182,10 @@ def locate_deaths(fact: DataFrame) -> DataFrame:
         F.min(F.struct("size", "latitude", "longitude")).alias("centre"))
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     wanted.join(found, list(names), "left").crossJoin(F.broadcast(total)).select(
-        *names, "centre", is_often("n", "total").alias("often"), F.lit(0).cast("long").alias("spread")).write.parquet(folder)
+        *names, "centre", is_often("n", "total").alias("often"), F.lit(0).cast("long").alias("spread")).write.parquet(f"{folder}/places")
     # Located rows look nothing up.
     filled = look_up(
-        rows.withColumns({n: F.when(missing, F.col(n)) for n in names}), spark.read.parquet(folder), list(names), "centre")
+        rows.withColumns({n: F.when(missing, F.col(n)) for n in names}), spark.read.parquet(f"{folder}/places"), list(names), "centre")
     area_name = F.coalesce(*(F.when(F.col("centre.size") == i, a) for i, a in enumerate(AREAS)))
     return filled.select(
         "dead_id", "dead_year", "dead_date_final", *AREAS,
