@@ -105,9 +105,8 @@ def test_files_with_many_orders_of_columns_are_one_scan(spark, tmp_path):
         {"file_id": i, "year_be": 2555, "file_name": "a.csv", "body": "\n".join([",".join(o), ",".join(f"{h}!" for h in o)]).encode()}
         for i, o in enumerate(orders)], tmp_path)
     files = read_delivered_files(spark, str(tmp_path))
-    records = files.records(list(range(6)))
-    assert spark_rows(records) == Counter((*(f"{h}!" for h in brute.SOURCE_HEADERS), 2555, i) for i in range(6))
-    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    assert spark_rows(files.records(list(range(6)))) == Counter((*(f"{h}!" for h in brute.SOURCE_HEADERS), 2555, i) for i in range(6))
+    assert files.records(list(range(6)))._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
 
 
 def test_a_load_from_files_equals_one_from_the_table(spark, data_root, tmp_path):
