@@ -10,10 +10,11 @@ Semantics follow SQL MERGE, one ``dead_year`` at a time:
   source row's values, NULLs included; unmatched source rows are inserted
   once each; unmatched target rows stay.
 
-Both sides are read once: ``merge_rows`` puts them together, folds equal rows
-into one with a count before anything is shuffled, and then brings the rows of
-a key together.  What is left of a key are its different rows, a handful, even if
-the key is very frequent.  Rows with a NULL id are dealt out by their values.
+Both sides are read once and shuffled once: their rows are put together and
+ranged by year and key.  Then each task folds equal rows into one with a count, so
+that what is left of a key are its different rows, a handful, even if the key is
+very frequent.  Rows with a NULL id are dealt out by their values.  As the result is
+still ranged by year, it can be written by year without another shuffle.
 """
 
 from __future__ import annotations
@@ -52,6 +53,17 @@ def failed_years(target: DataFrame, source: DataFrame) -> list[int]:
     return sorted(int(r["dead_year"]) for r in rows)
 
 
+def _folded(sides: DataFrame, side: str) -> DataFrame:
+    """Equal rows of a ``side`` as one with ``copies``; a key's rows share a partition, and years follow each other.
+
+    Adds ``apart``, which tells rows without an id from each other, as they need not meet.
+    """
+    apart = F.when(F.col("dead_id").isNull(), F.xxhash64(side, *PAYLOAD_COLUMNS))
+    return (
+        sides.withColumn("apart", apart).repartitionByRange("dead_year", "dead_id", "apart")
+        .groupBy(*FACT_COLUMNS, side, "apart").agg(F.count(F.lit(1)).alias("copies")))
+
+
 def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Every row of the merge of ``source`` into ``target``, and the keys that forbid it, in one pass.
 
@@ -61,10 +73,8 @@ def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     payload = F.struct(*PAYLOAD_COLUMNS)
     sides = target.select(*FACT_COLUMNS, F.lit(False).alias("new")).unionByName(
         source.select(*FACT_COLUMNS, F.lit(True).alias("new")))
-    folded = sides.groupBy(*FACT_COLUMNS, "new").agg(F.count(F.lit(1)).alias("copies"))
-    apart = F.when(F.col("dead_id").isNull(), F.xxhash64("new", *PAYLOAD_COLUMNS))
     key = W.partitionBy(*MERGE_KEY, "apart")
-    met = folded.withColumn("apart", apart).select(
+    met = _folded(sides, "new").select(
         *MERGE_KEY, "new", "copies", payload.alias("own"),
         F.max(F.when(F.col("new"), payload)).over(key).alias("update"),
         F.sum(F.when(F.col("new"), 0).otherwise(F.col("copies"))).over(key).alias("target_rows"),
@@ -111,18 +121,23 @@ def failed_batches(target: DataFrame, batches: DataFrame) -> DataFrame:
     """Batches that change nothing when all are merged one after another: ``dead_year``, ``turn``.
 
     ``batches`` holds fact rows with ``turn``, the number of their batch in its year.  A batch
-    fails if it carries a key twice that the target, or an earlier batch that did not fail
-    itself, has brought in.  Only keys decide that, so no batch is merged to find out.
+    fails if it has different rows of a key that the target, or an earlier batch that did not
+    fail itself, has brought in.  Keys and a digest of the rows decide that, and only they are
+    shuffled: no batch is merged to find out.
     """
-    uses = _keyed(batches).groupBy(*MERGE_KEY, "turn").agg(F.count(F.lit(1)).alias("n"))
+    values = [F.col(c) for c in PAYLOAD_COLUMNS if c != "location"] + [F.col(f"location.{f}") for f in LOCATION_FIELDS]
+    # A hash skips NULLs, so it also takes in where they are.
+    digest = F.xxhash64(*[part for value in values for part in (value, value.isNull())])
+    rows = _keyed(batches).select(*MERGE_KEY, "turn", digest.alias("digest")).repartition(*MERGE_KEY)
+    uses = rows.groupBy(*MERGE_KEY, "turn").agg((F.min("digest") < F.max("digest")).alias("differ"))
     repeated = (
-        uses.groupBy(*MERGE_KEY).agg(F.max("n").alias("most"), F.collect_list(F.struct("turn", "n")).alias("uses"))
-        .where("most >= 2")
+        uses.groupBy(*MERGE_KEY).agg(F.bool_or("differ").alias("any"), F.collect_list(F.struct("turn", "differ")).alias("uses"))
+        .where("any")
     )
     old_keys = _keyed(target).select(*MERGE_KEY).distinct().withColumn("old", F.lit(True))
     doubtful = (
         repeated.join(old_keys, MERGE_KEY, "left")
-        .select("dead_year", "old", "uses", F.explode(F.filter("uses", lambda u: u["n"] >= 2)).alias("use"))
+        .select("dead_year", "old", "uses", F.explode(F.filter("uses", lambda u: u["differ"])).alias("use"))
         .select(
             "dead_year", F.col("use.turn").alias("turn"), F.coalesce("old", F.lit(False)).alias("old"),
             F.explode_outer(F.expr("transform(filter(uses, u -> u.turn < use.turn), u -> u.turn)")).alias("earlier"),
@@ -165,13 +180,12 @@ def row_spans(target: DataFrame, batches: DataFrame) -> DataFrame:
     """Every row that some state of the table holds while ``batches`` are merged in turn, each once.
 
     A row counts ``copies`` times from turn ``since`` on, before turn ``until`` (NULL: to the end).  The
-    target is turn 0.  ``batches`` must not hold failed ones (see ``failed_batches``).
+    target is turn 0.  ``batches`` must not hold failed ones (see ``failed_batches``); equal rows of a
+    batch count once.
     """
     sides = target.select(*FACT_COLUMNS, F.lit(0).alias("since")).unionByName(
         batches.select(*FACT_COLUMNS, F.col("turn").cast("int").alias("since")))
-    folded = sides.groupBy(*FACT_COLUMNS, "since").agg(F.count(F.lit(1)).alias("copies"))
-    # Rows without an id are never replaced, so they need not meet.
-    folded = folded.withColumn("apart", F.when(F.col("dead_id").isNull(), F.xxhash64("since", *PAYLOAD_COLUMNS)))
+    folded = _folded(sides, "since").withColumn("copies", F.when(F.col("since") == 0, F.col("copies")).otherwise(1))
     key = W.partitionBy(*MERGE_KEY, "apart")
     later = key.orderBy(F.desc("since")).rangeBetween(W.unboundedPreceding, -1)
     met = folded.withColumns({"until": F.min("since").over(later), "first": F.min("since").over(key)})
@@ -182,6 +196,12 @@ def row_spans(target: DataFrame, batches: DataFrame) -> DataFrame:
         F.when(keyed & (F.col("since") > F.col("first")), brought_in).otherwise(F.col("copies")).alias("copies"))
 
 
+def merge_in_turn(target: DataFrame, batches: DataFrame) -> DataFrame:
+    """The table after merging ``batches`` one after another, from one pass over all rows (see ``row_spans``)."""
+    last = row_spans(target, batches).where("until IS NULL")
+    return last.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*FACT_COLUMNS)
+
+
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per year: rows before, status, updated and inserted rows, rows after.
 

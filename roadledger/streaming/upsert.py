@@ -14,7 +14,8 @@ micro-batch adds its rows, then publishes the years it touches in one of two way
   deliveries so far.  That is so for late or split deliveries, and for a replayed
   micro-batch, which changes nothing then, rows without an id included.
 
-Either way all deliveries are folded into one merge, so a year is written once.
+Either way all deliveries are folded into one merge, so a year is written once, and
+every row is shuffled once.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.cleaning import type_records
-from roadledger.operators.merge import apply_merge, as_one_batch, failed_batches
+from roadledger.operators.merge import failed_batches, merge_in_turn
 from roadledger.operators.periods import FAILED, SUCCESS
 from roadledger.plans.loads import Workspace
-from roadledger.schema import BE_OFFSET, FACT_COLUMNS, FACT_SCHEMA
+from roadledger.schema import BE_OFFSET, COMPRESSION, FACT_COLUMNS, FACT_SCHEMA
 from roadledger.sources import zones
 from roadledger.sources.fact_store import FactStore
 from roadledger.sources.load_log import append_log
-from roadledger.sources.workspace import new_run_id, path_exists, remove_own_path
+from roadledger.sources.workspace import new_run_id, path_exists
 
 #: Marks the store's versions that the stream published.
 STREAM_TAG = "stream_upsert"
@@ -54,7 +55,10 @@ def arrivals(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def keep_rows(ws: Workspace, raw: DataFrame, attempt: int, run_id: int) -> list[int]:
-    """Add a micro-batch to the workspace's streamed deliveries; returns the years it touches."""
+    """Add a micro-batch to the workspace's streamed deliveries; returns the years it touches.
+
+    Each task writes its rows by year as it reads them; equal rows are only told apart by the merge.
+    """
     dead_year = (F.col("year_be") - BE_OFFSET).cast("long").alias("dead_year")
     arrived = raw.groupBy(F.col("file_id").cast("long").alias("file_id"), dead_year).agg(
         F.min(F.col("landed_at").cast("timestamp")).alias("landed_at"))
@@ -63,8 +67,7 @@ def keep_rows(ws: Workspace, raw: DataFrame, attempt: int, run_id: int) -> list[
     rows = type_records(raw, keep=("year_be", "file_id")).where("passes_filters")
     (
         rows.select(*FACT_COLUMNS, F.col("file_id").cast("long")).withColumn("year_part", F.col("dead_year"))
-        .hint("rebalance", "year_part")
-        .write.mode("append").partitionBy("year_part").parquet(f"{ws.streamed}/rows")
+        .write.mode("append").option("compression", COMPRESSION).partitionBy("year_part").parquet(f"{ws.streamed}/rows")
     )
     return sorted(int(r["dead_year"]) for r in raw.select(dead_year).distinct().collect())
 
@@ -92,7 +95,7 @@ def years_to_extend(store: FactStore, arrived: DataFrame, attempt: int) -> list[
 def streamed_batches(
     spark: SparkSession, ws: Workspace, rebuilt: list[int], extended: list[int], attempt: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Deliveries to merge, with their ``turn`` in the year, and their distinct rows.
+    """Deliveries to merge, with their ``turn`` in the year, and their rows, some of which may be repeated.
 
     Those are all deliveries of the years ``rebuilt``, and those of this attempt in the years ``extended``.
     """
@@ -110,8 +113,8 @@ def streamed_batches(
         # The ids are literals, so that Parquet skips the files of earlier deliveries.
         new = [r["file_id"] for r in deliveries.where(F.col("dead_year").isin(extended)).select("file_id").distinct().collect()]
         rows = rows.unionByName(kept.where(F.col("year_part").isin(extended) & F.col("file_id").isin(new)))
-    distinct = rows.select(*FACT_COLUMNS, "file_id").dropDuplicates()
-    return deliveries, distinct.join(deliveries, ["dead_year", "file_id"]).select(*FACT_COLUMNS, "turn")
+    # There are few deliveries, so they go to the rows.
+    return deliveries, rows.join(F.broadcast(deliveries), ["dead_year", "file_id"]).select(*FACT_COLUMNS, "turn")
 
 
 def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw: DataFrame) -> None:
@@ -126,16 +129,11 @@ def apply_micro_batch(spark: SparkSession, store: FactStore, ws: Workspace, raw:
     extended = years_to_extend(store, arrivals(spark, ws), attempt)
     rebuilt = [y for y in years if y not in extended]
     deliveries, batches = streamed_batches(spark, ws, rebuilt, extended, attempt)
-    batches.write.parquet(ws.staging(run_id))
-    try:
-        staged = spark.read.schema(batches.schema).parquet(ws.staging(run_id))
-        target = before.where(F.col("dead_year").isin(rebuilt)).unionByName(store.read(extended))
-        zones.write_report(failed_batches(target, staged), ws.report("failed_deliveries", run_id))
-        failed = spark.read.schema("dead_year long, turn int").parquet(ws.report("failed_deliveries", run_id))
-        merged = apply_merge(target, as_one_batch(staged, failed))
-        store.publish(merged, years, run_id=run_id, batch_tag=STREAM_TAG)
-    finally:
-        remove_own_path(spark, ws.staging(run_id))
+    target = before.where(F.col("dead_year").isin(rebuilt)).unionByName(store.read(extended))
+    zones.write_report(failed_batches(target, batches), ws.report("failed_deliveries", run_id))
+    failed = spark.read.schema("dead_year long, turn int").parquet(ws.report("failed_deliveries", run_id))
+    applied = batches.join(F.broadcast(failed), ["dead_year", "turn"], "left_anti")
+    store.publish(merge_in_turn(target, applied), years, run_id=run_id, batch_tag=STREAM_TAG, ranged=True)
     status = F.when(F.col("failed"), FAILED).otherwise(SUCCESS)
     outcomes = deliveries.join(failed.withColumn("failed", F.lit(True)), ["dead_year", "turn"], "left").select(
         "file_id", (F.col("dead_year") + BE_OFFSET).alias("year_be"), status.alias("status"))

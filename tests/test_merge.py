@@ -153,6 +153,8 @@ def test_batches_in_turn_equal_merges_one_after_another(spark):
         failed = M.failed_batches(target, batches)
         got = spark_rows(M.apply_merge(target, M.as_one_batch(batches, failed)))
         assert got == Counter(expected), diff(got, Counter(expected))
+        in_turn = M.merge_in_turn(target, batches.join(failed, ["dead_year", "turn"], "left_anti"))
+        assert spark_rows(in_turn) == got
         # The spans of all rows give the last state too, and the one before each batch.
         spans = M.row_spans(target, batches.join(failed, ["dead_year", "turn"], "left_anti")).collect()
         state = list(spark_rows(target).elements())
@@ -164,3 +166,35 @@ def test_batches_in_turn_equal_merges_one_after_another(spark):
                 if r["since"] <= number and (r["until"] is None or r["until"] > number):
                     held[r["dead_id"], r["dead_year"], r["age"]] += r["copies"]
             assert held == Counter(row[:3] for row in state)
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_merges_shuffle_every_row_once(spark):
+    """However many steps a merge has, they all use one shuffle, and its rows are ranged by year for the writer."""
+    # Invented rows.
+    target = _fact_rows(spark, [(f"k{i}", 2011 + i % 4, i) for i in range(40)])
+    source = _fact_rows(spark, [(f"k{i}", 2011 + i % 4, -i) for i in range(20, 60)])
+    assert _shuffles(M.merge_rows(target, source)) == 1
+    batches = source.withColumn("turn", F.lit(1))
+    assert _shuffles(M.merge_in_turn(target, batches)) == 1
+    in_order = M.merge_rows(target, source).select(F.spark_partition_id().alias("part"), "dead_year").groupBy("part").agg(
+        F.min("dead_year").alias("first"), F.max("dead_year").alias("last")).orderBy("part").collect()
+    assert all(before["last"] <= after["first"] for before, after in zip(in_order, in_order[1:]))
+
+
+def test_a_batch_fails_by_different_rows_only(spark):
+    """Equal rows of a delivery are one row; rows that differ in where a value is missing are two."""
+    # Invented rows: "a" comes twice and equal, "b" with its one place name in different fields.
+    target = _fact_rows(spark, [("a", 2012, 1), ("b", 2013, 1)])
+    twice = _fact_rows(spark, [("a", 2012, 2), ("a", 2012, 2), ("n", 2012, 3), (None, 2012, 4), (None, 2012, 4)])
+    moved = [F.struct(F.lit(a).alias("sub_district"), F.lit(b).alias("district"), "location.province", "location.latitude", "location.longitude")
+             for a, b in (("x", None), (None, "x"))]
+    other = _fact_rows(spark, [("b", 2013, 2)])
+    batches = twice.unionByName(other.withColumn("location", moved[0])).unionByName(other.withColumn("location", moved[1])).withColumn("turn", F.lit(1))
+    failed = M.failed_batches(target, batches)
+    assert [tuple(r) for r in failed.collect()] == [(2013, 1)]
+    merged = M.merge_in_turn(target, batches.join(failed, ["dead_year", "turn"], "left_anti"))
+    assert Counter(r[:3] for r in merged.collect()) == Counter([("a", 2012, 2), ("n", 2012, 3), (None, 2012, 4), ("b", 2013, 1)])
