@@ -36,6 +36,10 @@ from roadledger.functions.dates import key_of_parts, slash_parts
 from roadledger.schema import BE_OFFSET, FACT_COLUMNS, RAW_COLUMNS
 
 
+#: Rows of a year that ``clean_years`` puts into one partition, and so into one file, at most on average.
+ROWS_PER_PART = 500_000
+
+
 def present(raw_column: str) -> Column:
     """A raw column with missing-value tokens turned into NULL."""
     return null_if_missing(F.col(raw_column))
@@ -144,6 +148,31 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return to_fact(typed.where("passes_filters")).dropDuplicates()
 
 
+def rows_per_year(raw: DataFrame) -> dict[int, int]:
+    """Raw rows of every batch year (``year_be``): a number per year, collected as metadata."""
+    return {int(r["year_be"]): int(r["n"]) for r in raw.groupBy("year_be").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def clean_years(raw: DataFrame, rows_in_year: dict[int, int]) -> DataFrame:
+    """The rows of ``clean_records``, each partition with rows of one year only, to be written by year.
+
+    ``rows_in_year`` is what ``rows_per_year`` says of ``raw``; it decides how many partitions a year
+    gets.  So the shuffle in which equal rows meet also brings the years apart.
+    """
+    require_raw_columns(raw)
+    places, total = [], 0
+    for year_be, rows in sorted(rows_in_year.items()):
+        parts = -(-rows // ROWS_PER_PART)
+        places += [F.lit(year_be - BE_OFFSET).cast("long"), F.struct(F.lit(total).alias("first"), F.lit(parts).alias("parts"))]
+        total += parts
+    if not total:
+        return clean_records(raw)
+    place = F.create_map(*places)[F.col("dead_year")]
+    part = (place["first"] + F.pmod(F.xxhash64(*FACT_COLUMNS), place["parts"])).cast("int")
+    rows = to_fact(type_records(raw).where("passes_filters")).withColumn("part", part)
+    return rows.repartitionById(total, "part").dropDuplicates().drop("part")
+
+
 def require_raw_columns(raw: DataFrame) -> None:
     missing = [c for c in RAW_COLUMNS + ["year_be"] if c not in raw.columns]
     if missing:

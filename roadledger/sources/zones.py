@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadledger.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
+from roadledger.schema import COMPRESSION, FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from roadledger.sources.workspace import path_exists
 
 CSV_OPTIONS = {
@@ -69,11 +69,11 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_curated(batch: DataFrame, path: str) -> None:
-    """Write cleaned batches partitioned by ``dead_year``, replacing only the years present."""
+    """Write the batches of ``clean_years`` by ``dead_year``, replacing only the years present."""
     (
         batch.select(*FACT_COLUMNS)
-        .hint("rebalance", "dead_year")
         .write.mode("overwrite")
+        .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dead_year")
         .parquet(path)
@@ -109,7 +109,7 @@ def write_staging(batch: DataFrame, path: str) -> None:
     """Replace the staging folder with the batch, after the schema checks pass."""
     conformed = conform_to_fact_schema(batch)
     check_required_location(conformed)
-    conformed.write.mode("overwrite").parquet(path)
+    conformed.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from roadledger.jobs import reports
+from roadledger.operators import cleaning
 from roadledger.operators.cleaning import clean_records
 from roadledger.plans.loads import Workspace, open_store
 from roadledger.sources.tables import read_table
 from roadledger.sources.workspace import new_run_dir
+from tests.helpers import spark_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -45,3 +47,16 @@ def test_batch_year_filter_reaches_the_scan(spark, data_root):
     raw = read_table(spark, f"{data_root}/sf0.01", "death_records").where(F.col("year_be") == 2555)
     plan = _plan(clean_records(raw))
     assert "PushedFilters: [IsNotNull(year_be), EqualTo(year_be,2555)]" in plan
+
+
+def test_years_are_cleaned_and_brought_apart_in_one_shuffle(spark, data_root, monkeypatch):
+    """Each partition has one year, so writing by year needs no other shuffle; large years get several partitions."""
+    raw = read_table(spark, f"{data_root}/odd", "death_records")
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 300)
+    counts = cleaning.rows_per_year(raw)
+    years = cleaning.clean_years(raw, counts)
+    assert _plan(years).count("Exchange ") == 1
+    assert spark_rows(years) == spark_rows(clean_records(raw))
+    parts = years.groupBy(F.spark_partition_id().alias("part")).agg(F.count_distinct("dead_year").alias("years")).collect()
+    assert {r["years"] for r in parts} == {1}
+    assert max(counts.values()) > 300 and len(parts) > len(counts)
