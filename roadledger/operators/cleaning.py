@@ -33,11 +33,12 @@ from roadledger.functions import (
     tristate,
 )
 from roadledger.functions.dates import key_of_parts, slash_parts
+from roadledger.operators.parts import part_of_year
 from roadledger.schema import BE_OFFSET, FACT_COLUMNS, RAW_COLUMNS
 
 
 #: Rows of a year that ``clean_years`` puts into one partition, and so into one file, at most on average.
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 250_000
 
 
 def present(raw_column: str) -> Column:
@@ -160,17 +161,13 @@ def clean_years(raw: DataFrame, rows_in_year: dict[int, int]) -> DataFrame:
     gets.  So the shuffle in which equal rows meet also brings the years apart.
     """
     require_raw_columns(raw)
-    places, total = [], 0
-    for year_be, rows in sorted(rows_in_year.items()):
-        parts = -(-rows // ROWS_PER_PART)
-        places += [F.lit(year_be - BE_OFFSET).cast("long"), F.struct(F.lit(total).alias("first"), F.lit(parts).alias("parts"))]
-        total += parts
-    if not total:
+    if not rows_in_year:
         return clean_records(raw)
-    place = F.create_map(*places)[F.col("dead_year")]
-    part = (place["first"] + F.pmod(F.xxhash64(*FACT_COLUMNS), place["parts"])).cast("int")
-    rows = to_fact(type_records(raw).where("passes_filters")).withColumn("part", part)
-    return rows.repartitionById(total, "part").dropDuplicates().drop("part")
+    # The person id stands for its key, which is eight times as long, until the rows have moved.
+    columns = ["person_id", *[c for c in FACT_COLUMNS if c != "dead_id"]]
+    part, parts = part_of_year({y - BE_OFFSET: n for y, n in rows_in_year.items()}, ROWS_PER_PART, *columns)
+    rows = type_records(raw).where("passes_filters").select(*columns, part.alias("part"))
+    return to_fact(rows.repartitionById(parts, "part").dropDuplicates().withColumn("dead_id", person_key(F.col("person_id"))))
 
 
 def require_raw_columns(raw: DataFrame) -> None:

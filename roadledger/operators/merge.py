@@ -10,11 +10,11 @@ Semantics follow SQL MERGE, one ``dead_year`` at a time:
   source row's values, NULLs included; unmatched source rows are inserted
   once each; unmatched target rows stay.
 
-Both sides are read once and shuffled once: their rows are put together and
-ranged by year and key.  Then each task folds equal rows into one with a count, so
-that what is left of a key are its different rows, a handful, even if the key is
-very frequent.  Rows with a NULL id are dealt out by their values.  As the result is
-still ranged by year, it can be written by year without another shuffle.
+Both sides are shuffled once: their rows are put together and dealt out by year and
+key, to as many partitions as keep each of them small.  Then each task folds equal
+rows into one with a count, so that what is left of a key are its different rows, a
+handful, even if the key is very frequent.  Rows with a NULL id are dealt out by their
+values.  As a partition has one year, the result can be written by year as it lies.
 """
 
 from __future__ import annotations
@@ -23,8 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from roadledger.operators.parts import part_of_year
 from roadledger.schema import FACT_COLUMNS, LOCATION_FIELDS, MERGE_KEY, PAYLOAD_COLUMNS
 
+#: Rows of both sides that meet in one task, on average at most.  It holds them several times over.
+ROWS_PER_PART = 250_000
+#: What the rows of a key are equal in after ``_folded``.
+_SAME_KEY = [*MERGE_KEY, "apart", "part"]
+
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("dead_id").isNotNull())
@@ -56,12 +62,15 @@ def failed_years(target: DataFrame, source: DataFrame) -> list[int]:
 def _folded(sides: DataFrame, side: str) -> DataFrame:
     """Equal rows of a ``side`` as one with ``copies``; a key's rows share a partition, and years follow each other.
 
-    Adds ``apart``, which tells rows without an id from each other, as they need not meet.
+    Adds ``apart``, which tells rows without an id from each other, as they need not meet, and ``part``,
+    the partition.  The rows of each year are counted first, to give it enough partitions.
     """
     apart = F.when(F.col("dead_id").isNull(), F.xxhash64(side, *PAYLOAD_COLUMNS))
+    counts = sides.where("dead_year IS NOT NULL").groupBy("dead_year").agg(F.count(F.lit(1)).alias("n")).collect()
+    part, parts = part_of_year({int(r["dead_year"]): int(r["n"]) for r in counts}, ROWS_PER_PART, "dead_id", "apart")
     return (
-        sides.withColumn("apart", apart).repartitionByRange("dead_year", "dead_id", "apart")
-        .groupBy(*FACT_COLUMNS, side, "apart").agg(F.count(F.lit(1)).alias("copies")))
+        sides.withColumn("apart", apart).withColumn("part", part).repartitionById(parts, "part")
+        .groupBy(*FACT_COLUMNS, side, "apart", "part").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     payload = F.struct(*PAYLOAD_COLUMNS)
     sides = target.select(*FACT_COLUMNS, F.lit(False).alias("new")).unionByName(
         source.select(*FACT_COLUMNS, F.lit(True).alias("new")))
-    key = W.partitionBy(*MERGE_KEY, "apart")
+    key = W.partitionBy(*_SAME_KEY)
     met = _folded(sides, "new").select(
         *MERGE_KEY, "new", "copies", payload.alias("own"),
         F.max(F.when(F.col("new"), payload)).over(key).alias("update"),
@@ -186,7 +195,7 @@ def row_spans(target: DataFrame, batches: DataFrame) -> DataFrame:
     sides = target.select(*FACT_COLUMNS, F.lit(0).alias("since")).unionByName(
         batches.select(*FACT_COLUMNS, F.col("turn").cast("int").alias("since")))
     folded = _folded(sides, "since").withColumn("copies", F.when(F.col("since") == 0, F.col("copies")).otherwise(1))
-    key = W.partitionBy(*MERGE_KEY, "apart")
+    key = W.partitionBy(*_SAME_KEY)
     later = key.orderBy(F.desc("since")).rangeBetween(W.unboundedPreceding, -1)
     met = folded.withColumns({"until": F.min("since").over(later), "first": F.min("since").over(key)})
     brought_in = F.sum(F.when(F.col("since") == F.col("first"), F.col("copies"))).over(key)

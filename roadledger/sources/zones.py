@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadledger.schema import COMPRESSION, FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
+from roadledger.schema import COMPRESSION, FACT_COLUMNS, FACT_SCHEMA, PLACE_ORDER, RAW_COLUMNS
 from roadledger.sources.workspace import path_exists
 
 CSV_OPTIONS = {
@@ -72,6 +72,7 @@ def write_curated(batch: DataFrame, path: str) -> None:
     """Write the batches of ``clean_years`` by ``dead_year``, replacing only the years present."""
     (
         batch.select(*FACT_COLUMNS)
+        .sortWithinPartitions("dead_year", *PLACE_ORDER)
         .write.mode("overwrite")
         .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")

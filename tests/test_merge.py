@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from roadledger.operators import merge as M
 from roadledger.operators.cleaning import clean_records
 from roadledger.schema import FACT_SCHEMA
+from roadledger.sources import zones
+from roadledger.sources.fact_store import FactStore
 from roadledger.sources.tables import read_table
 from tests import brute
 from tests.helpers import diff, spark_rows
@@ -198,3 +200,30 @@ def test_a_batch_fails_by_different_rows_only(spark):
     assert [tuple(r) for r in failed.collect()] == [(2013, 1)]
     merged = M.merge_in_turn(target, batches.join(failed, ["dead_year", "turn"], "left_anti"))
     assert Counter(r[:3] for r in merged.collect()) == Counter([("a", 2012, 2), ("n", 2012, 3), (None, 2012, 4), ("b", 2013, 1)])
+
+
+def test_a_merge_gets_as_many_partitions_as_its_rows_need(spark, monkeypatch):
+    """A task's share of the rows stays the same however many there are, whatever the session's settings."""
+    monkeypatch.setattr(M, "ROWS_PER_PART", 50, raising=False)
+    # Invented rows.
+    target = _fact_rows(spark, [(f"k{i}", 2011 + i % 2, i) for i in range(400)])
+    source = _fact_rows(spark, [(f"k{i}", 2011 + i % 2, -i) for i in range(200, 600)] + [(None, 2011, i) for i in range(200)])
+    for merged in (M.merge_rows(target, source), M.merge_in_turn(target, source.withColumn("turn", F.lit(1)))):
+        parts = merged.groupBy(F.spark_partition_id().alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("dead_year").alias("years")).collect()
+        assert sum(r["n"] for r in parts) == 800
+        assert max(r["n"] for r in parts) < 100 and {r["years"] for r in parts} == {1}
+
+
+def test_written_rows_of_a_year_lie_by_place(spark, tmp_path):
+    """Like names lie together, which keeps files and the shuffles that read them small."""
+    # Invented rows.
+    place = F.struct(*[F.concat(F.lit(f"{part} "), F.col("age") % n).alias(name) for part, name, n in (
+        ("s", "sub_district", 7), ("d", "district", 5), ("p", "province", 3))], *[F.lit(1.0).alias(c) for c in ("latitude", "longitude")])
+    rows = _fact_rows(spark, [(f"k{i}", 2012, i) for i in range(200)]).withColumn("location", place).coalesce(1)
+    zones.write_curated(rows, f"{tmp_path}/curated")
+    store = FactStore(spark, f"{tmp_path}/fact")
+    store.publish(rows, [2012])
+    for folder in (f"{tmp_path}/curated/dead_year=2012", store.current_pointers()[0]["location"]):
+        places = [tuple(r) for r in spark.read.parquet(folder).select("location.province", "location.district", "location.sub_district").collect()]
+        assert len(places) == 200 and places == sorted(places)
